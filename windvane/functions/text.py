@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _SPACES = re.compile(r"\s+")
 
@@ -18,7 +19,7 @@ def _normalize(text: str | None) -> str | None:
     return _SPACES.sub(" ", unicodedata.normalize("NFC", text).strip()).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalize_name(texts: pd.Series) -> pd.Series:
     """Unicode NFC, trimmed, runs of white space made one space, lower-cased.
 

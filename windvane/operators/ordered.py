@@ -27,19 +27,22 @@ def time_bucket(ts: Column, seconds: int = 3600) -> Column:
 
 
 def with_previous(df: DataFrame, group: list[str], order: list[str], bucket: Column,
-                  values: list[str], prefix: str = "prev_") -> DataFrame:
+                  values: list[str], prefix: str = "prev_", descending: bool = False) -> DataFrame:
     """Add ``prev_<v>`` for each value: the values of the previous row in ``order`` within ``group``.
 
-    ``bucket`` must not decrease along ``order`` within a group.
+    With ``descending`` the order is reversed, so the columns hold the next
+    row's values instead. ``bucket`` must not decrease along the order used.
     """
     b = "_bucket"
-    df = df.withColumn(b, bucket)
-    inner = Window.partitionBy(*group, b).orderBy(*order)
+    df = df.withColumn(b, -bucket if descending else bucket)
+    sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    inner = Window.partitionBy(*group, b).orderBy(*sort)
     packed = F.struct(*[F.col(v) for v in values])
     local = df.withColumn("_prev", F.lag(packed).over(inner)).withColumn(
         "_first", F.row_number().over(inner) == 1)
+    pick = F.min_by if descending else F.max_by
     last = (df.groupBy(*group, b)
-            .agg(F.max_by(packed, F.struct(*order)).alias("_last")))
+            .agg(pick(packed, F.struct(*order)).alias("_last")))
     carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*group).orderBy(b))) \
         .select(*group, b, "_carry")
     joined = local.join(carry, on=[*group, b], how="left")

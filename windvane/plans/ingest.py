@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windvane.functions.clock import utc_day
 from windvane.functions.observation import encode_observation, message_key, minute_stamp
 from windvane.operators.responses import body_number, flatten
 from windvane.schemas import OBSERVATION_FIELDS, RAW_TOPIC, RESPONSE_PATHS
@@ -17,11 +18,6 @@ from windvane.sources.topics import append_messages
 FIELDS7 = [name for name, _, _ in RESPONSE_PATHS]
 
 
-def utc_day(ts) -> F.Column:
-    """UTC calendar date of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def _distinct_responses(spark: SparkSession, folder: str) -> DataFrame:
     return tables.provider_responses(spark, folder).dropDuplicates(["response_id"])
 

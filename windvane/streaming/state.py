@@ -1,0 +1,41 @@
+"""Versioned tables kept beside a stream's checkpoint.
+
+A micro-batch reads the latest complete version, writes the next one and
+only then finishes; a replayed batch id rewrites its own version, so a
+restart after a failure neither loses nor doubles rows.
+"""
+
+from __future__ import annotations
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    fs, path = _fs(spark, table)
+    if not fs.exists(path):
+        return []
+    found = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def read_latest(spark: SparkSession, table: str, schema, before: int | None = None) -> DataFrame:
+    """The latest complete version (below ``before`` if given), or an empty frame."""
+    found = [v for v in versions(spark, table) if before is None or v < before]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(posixpath.join(table, f"v={found[-1]}"))
+
+
+def write_version(df: DataFrame, table: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(posixpath.join(table, f"v={version}"))
