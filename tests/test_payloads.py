@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from brute import load, value_class
 from windvane.functions.observation import parse_observation
-from windvane.functions.payloads import payload_check
+from windvane.functions.payloads import with_payload_check
 from windvane.plans.relay import classify_payloads
 from windvane.schemas import OBSERVATION_SCHEMA
 
@@ -25,7 +25,7 @@ EDGE = [
 
 def test_payload_classes_on_edge_cases(spark):
     df = spark.createDataFrame([(v,) for v, _, _ in EDGE], "value binary")
-    got = [(r.c.value_class, r.c.json_type) for r in df.select(payload_check(F.col("value")).alias("c")).collect()]
+    got = [(r.value_class, r.json_type) for r in with_payload_check(df, "value").collect()]
     assert got == [(c, t) for _, c, t in EDGE]
 
 

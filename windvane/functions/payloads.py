@@ -9,9 +9,10 @@ before it forwards a record.
 
 The check runs on the JVM. Spark's JSON parser stops after the first value,
 so the text is parsed twice, wrapped as ``[text]`` and as ``{"k": text}``:
-it holds exactly one value only if both parse and each wrapper holds exactly
-one element (text after the value would have to start with ``]`` to fool the
-first wrapper and with ``}`` to fool the second). Spark's parser rejects
+it holds exactly one value only if both parse and the array holds exactly
+one element. Text after the value would have to start with ``,`` or ``]`` to
+get past the array wrapper (a second element, or the wrapper closed early),
+and ``]`` breaks the object wrapper. Spark's parser rejects
 ``NaN`` and repeated names, which the rule accepts, so the few texts that fail
 the JVM check are decided by Python's ``json`` module in an Arrow batch UDF;
 every other row passes a null to it.
@@ -23,7 +24,7 @@ import json
 import math
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -100,42 +101,55 @@ def _python_json(texts: pd.Series) -> pd.DataFrame:
 
 
 def _kind_from_first_char(text: Column) -> Column:
-    first = F.regexp_extract(text, f"^{_WS}(.)", 1)
+    first = F.substring(F.ltrim(text, F.lit(" \t\n\r")), 1, 1)
     return (F.when(first == "{", "object").when(first == "[", "array")
             .when(first == '"', "string").when(first.isin("t", "f"), "boolean")
             .when(first == "n", "null").otherwise("number"))
 
 
-def payload_check(value: Column, with_variant: bool = False) -> Column:
-    """Struct of ``value_class``, ``json_type`` and, if asked, ``variant`` for a binary payload.
+def strict_parse(df: DataFrame, text: Column, prefix: str) -> DataFrame:
+    """Add ``<prefix>ok`` (text is exactly one JSON value by Spark's parser) and ``<prefix>doc``.
+
+    Each wrapper is parsed once, in its own projection, so later expressions
+    read the parsed values instead of parsing again.
+    """
+    arr, ok, doc = f"{prefix}arr", f"{prefix}ok", f"{prefix}doc"
+    staged = df.withColumn(arr, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))).withColumn(
+        f"{prefix}mem", F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull())
+    staged = staged.withColumn(doc, F.try_variant_get(F.col(arr), "$[0]", "variant")).withColumn(
+        ok, F.col(doc).isNotNull() & F.try_variant_get(F.col(arr), "$[1]", "variant").isNull()
+        & F.col(f"{prefix}mem"))
+    return staged.drop(arr, f"{prefix}mem")
+
+
+def with_payload_check(df: DataFrame, value: str = "value", with_variant: bool = False) -> DataFrame:
+    """Add ``value_class`` and ``json_type`` (and ``variant`` if asked) for a binary payload column.
 
     ``json_type`` is object, array, string, number or boolean for valid values
     and null otherwise. ``variant`` is the parsed value of valid payloads
     (non-finite numbers read as 0, repeated names keep the last value).
     """
-    text = value.cast("string")
-    empty = is_empty_payload(value)
-    bad_utf8 = ~F.is_valid_utf8(text)
-    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    jvm_ok = (F.coalesce(F.size(F.try_variant_get(as_array, "$", "array<variant>")), F.lit(0)) == 1) & (
-        F.coalesce(F.size(F.try_variant_get(as_member, "$", "map<string,variant>")), F.lit(0)) == 1)
-    undecided = ~empty & ~bad_utf8 & ~jvm_ok
-    fallback = _python_json(F.when(undecided, text))
-    fb_kind = fallback["kind"]
-    value_class = (F.when(empty, F.lit(EMPTY)).when(bad_utf8, F.lit(MALFORMED))
-                   .when(jvm_ok, F.lit(VALID))
+    text = F.col("_pc_text")
+    staged = df.withColumn("_pc_text", F.col(value).cast("string"))
+    staged = strict_parse(staged, text, "_pc_")
+    staged = staged.withColumn("_pc_empty", is_empty_payload(F.col(value))).withColumn(
+        "_pc_bad", ~F.is_valid_utf8(text)).withColumn("_pc_kind", _kind_from_first_char(text))
+    undecided = ~F.col("_pc_empty") & ~F.col("_pc_bad") & ~F.col("_pc_ok")
+    staged = staged.withColumn("_pc_fb", _python_json(F.when(undecided, text)))
+    fb_kind = F.col("_pc_fb.kind")
+    value_class = (F.when(F.col("_pc_empty"), F.lit(EMPTY)).when(F.col("_pc_bad"), F.lit(MALFORMED))
+                   .when(F.col("_pc_ok"), F.lit(VALID))
                    .when(fb_kind == MALFORMED, F.lit(MALFORMED))
                    .when(fb_kind == "null", F.lit(EMPTY))
                    .otherwise(F.lit(VALID)))
-    json_type = F.when(value_class == VALID,
-                       F.when(jvm_ok, _kind_from_first_char(text)).otherwise(fb_kind))
-    fields = [value_class.alias("value_class"), json_type.alias("json_type")]
+    staged = staged.withColumn("value_class", value_class)
+    valid = F.col("value_class") == VALID
+    staged = staged.withColumn("json_type", F.when(valid, F.when(F.col("_pc_ok"), F.col("_pc_kind"))
+                                                   .otherwise(fb_kind)))
     if with_variant:
-        variant = F.when(jvm_ok, F.try_variant_get(as_array, "$[0]", "variant")).otherwise(
-            F.try_parse_json(fallback["canonical"]))
-        fields.append(F.when(value_class == VALID, variant).alias("variant"))
-    return F.struct(*fields)
+        staged = staged.withColumn("variant", F.when(valid, F.when(F.col("_pc_ok"), F.col("_pc_doc")).otherwise(
+            F.try_parse_json(F.col("_pc_fb.canonical")))))
+    return staged.drop("_pc_text", "_pc_ok", "_pc_doc", "_pc_empty", "_pc_bad", "_pc_fb", "_pc_kind")
 
 
 def malformed_reason(value: Column, value_class: Column) -> Column:

@@ -1,9 +1,12 @@
 """Stored records: distinct records and typed observations.
 
 A record is identified by (topic, partition, offset); rows equal there are
-copies of one record. Removing copies is a hash aggregate with a map-side
-partial step, so even a record copied a huge number of times is collapsed
-within each task before the shuffle.
+copies of one record, equal in every column. Copies are therefore removed
+with ``distinct()`` over the columns a job needs: a hash aggregate on the
+whole row with a map-side partial step, so even a record copied a huge
+number of times is collapsed within each task before the shuffle. (Keeping
+one row per id with ``dropDuplicates`` would need ``first()`` of binary and
+text columns, which Spark runs as a sort-based aggregate.)
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 
 def distinct_records(envelopes: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset)."""
-    return envelopes.dropDuplicates(RECORD_ID)
+    """One row per (topic, partition, offset); the frame holds the id and columns of the record only."""
+    return envelopes.distinct()
 
 
 def of_topic(envelopes: DataFrame, topic: str) -> DataFrame:
@@ -49,7 +52,7 @@ def observations(envelopes: DataFrame, topic: str = RELAY_TOPIC,
             .select("partition", "offset", key_text(F.col("key")).alias("location"),
                     F.col("timestamp").alias("record_time"),
                     *[parsed[f].alias(f) for f in fields]))
-    return rows.dropDuplicates(["partition", "offset"])
+    return rows.distinct()
 
 
 def finite(c: Column) -> Column:

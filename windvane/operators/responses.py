@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from windvane.functions.payloads import strict_parse, with_payload_check
 from windvane.schemas import RESPONSE_PATHS
 
 TRANSPORT_ERROR, HTTP_ERROR, NOT_JSON, MISSING_PATH = (
@@ -77,37 +78,40 @@ def _is_json_number(v: Column) -> Column:
     return (kind == "BIGINT") | (kind == "DOUBLE") | (kind == "FLOAT") | kind.startswith("DECIMAL")
 
 
-def flatten_body(body: Column) -> Column:
-    """Struct of ``body_class`` ('ok', 'not_json', 'missing_path') and the seven fields."""
-    as_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), body, F.lit("}")))
-    jvm_ok = (F.coalesce(F.size(F.try_variant_get(as_array, "$", "array<variant>")), F.lit(0)) == 1) & (
-        F.coalesce(F.size(F.try_variant_get(as_member, "$", "map<string,variant>")), F.lit(0)) == 1)
-    doc = F.try_variant_get(as_array, "$[0]", "variant")
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
-    leaves = {name: F.try_variant_get(doc, _json_path(path), "variant") for name, path, _ in RESPONSE_PATHS}
+def with_flat_body(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``_flat``: struct of ``body_class`` ('ok', 'not_json', 'missing_path') and the seven fields."""
+    staged = strict_parse(df, F.col(body), "_rb_")
+    is_object = F.regexp_extract(F.col(body), r"^[ \t\n\r]*(.)", 1) == "{"
+    staged = staged.withColumn("_rb_obj", F.col("_rb_ok") & is_object)
+    staged = staged.select("*", *[F.try_variant_get(F.col("_rb_doc"), _json_path(path), "variant").alias(f"_rb_{name}")
+                                  for name, path, _ in RESPONSE_PATHS])
     all_present = F.lit(True)
-    for leaf in leaves.values():
-        all_present = all_present & leaf.isNotNull()
-    jvm_class = (F.when(~is_object, F.lit(NOT_JSON)).when(~all_present, F.lit(MISSING_PATH))
+    for name, _, _ in RESPONSE_PATHS:
+        all_present = all_present & F.col(f"_rb_{name}").isNotNull()
+    jvm_class = (F.when(~F.col("_rb_obj"), F.lit(NOT_JSON)).when(~all_present, F.lit(MISSING_PATH))
                  .otherwise(F.lit("ok")))
+    staged = staged.withColumn("_rb_class", jvm_class)
     jvm_values = []
-    for name, path, kind in RESPONSE_PATHS:
-        leaf = leaves[name]
+    for name, _, kind in RESPONSE_PATHS:
+        leaf = F.col(f"_rb_{name}")
         if kind == "number":
             val = F.when(_is_json_number(leaf), F.try_variant_get(leaf, "$", "double"))
         else:
             val = F.try_variant_get(leaf, "$", "string")
-        jvm_values.append(F.when(jvm_class == "ok", val).alias(name))
-    jvm = F.struct(jvm_class.alias("body_class"), *jvm_values)
-    py = _python_flatten(F.when(body.isNotNull() & ~jvm_ok, body))
+        jvm_values.append(F.when(F.col("_rb_class") == "ok", val).alias(name))
+    jvm = F.struct(F.col("_rb_class").alias("body_class"), *jvm_values)
+    staged = staged.withColumn("_rb_py", _python_flatten(F.when(F.col(body).isNotNull() & ~F.col("_rb_ok"),
+                                                                F.col(body))))
+    py = F.col("_rb_py")
     fallback = F.struct(py["body_class"].alias("body_class"), *[
         (py[name].try_cast("double") if kind == "number" else py[name]).alias(name)
         for name, _, kind in RESPONSE_PATHS])
-    return F.when(body.isNull(), F.struct(F.lit(NOT_JSON).alias("body_class"),
-                                          *[F.lit(None).cast("double" if kind == "number" else "string")
-                                            .alias(name) for name, _, kind in RESPONSE_PATHS])
-                  ).when(jvm_ok, jvm).otherwise(fallback)
+    missing = F.struct(F.lit(NOT_JSON).alias("body_class"),
+                       *[F.lit(None).cast("double" if kind == "number" else "string").alias(name)
+                         for name, _, kind in RESPONSE_PATHS])
+    flat = F.when(F.col(body).isNull(), missing).when(F.col("_rb_ok"), jvm).otherwise(fallback)
+    temps = ["_rb_ok", "_rb_doc", "_rb_obj", "_rb_class", "_rb_py", *[f"_rb_{n}" for n, _, _ in RESPONSE_PATHS]]
+    return staged.withColumn("_flat", flat).drop(*temps)
 
 
 def drop_reason(status: Column, body_class: Column) -> Column:
@@ -119,7 +123,7 @@ def drop_reason(status: Column, body_class: Column) -> Column:
 
 def flatten(responses: DataFrame) -> DataFrame:
     """Every response row with ``reason`` and the seven fields (null unless kept)."""
-    flat = responses.withColumn("_flat", flatten_body(F.col("body")))
+    flat = with_flat_body(responses)
     reason = drop_reason(F.col("status"), F.col("_flat.body_class"))
     cols = [c for c in responses.columns if c != "body"]
     return flat.select(*cols, reason.alias("reason"),
@@ -127,8 +131,17 @@ def flatten(responses: DataFrame) -> DataFrame:
                          for name, _, _ in RESPONSE_PATHS])
 
 
-def body_number(body: Column, path: tuple[str, ...]) -> Column:
-    """A JSON number at ``path`` of a body that is exactly one JSON object, as double; else null."""
-    flat_doc = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$[0]", "variant")
-    leaf = F.try_variant_get(flat_doc, _json_path(path), "variant")
-    return F.when(_is_json_number(leaf), F.try_variant_get(leaf, "$", "double"))
+def with_body_number(df: DataFrame, path: tuple[str, ...], name: str, body: str = "body") -> DataFrame:
+    """Add ``name``: the JSON number at ``path`` of a body that is exactly one JSON object, as double.
+
+    Bodies Spark's strict parser rejects are re-read by Python's ``json``
+    (NaN, repeated names) through the shared payload check.
+    """
+    staged = with_payload_check(df.withColumn("_bn_bytes", F.col(body).cast("binary")), "_bn_bytes",
+                                with_variant=True)
+    leaf = F.try_variant_get(F.col("variant"), _json_path(path), "variant")
+    is_obj = F.col("json_type") == "object"
+    staged = staged.withColumn("_bn_leaf", F.when(is_obj, leaf))
+    return staged.withColumn(name, F.when(_is_json_number(F.col("_bn_leaf")),
+                                          F.try_variant_get(F.col("_bn_leaf"), "$", "double"))).drop(
+        "_bn_bytes", "_bn_leaf", "value_class", "json_type", "variant")

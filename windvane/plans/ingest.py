@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from windvane.functions.clock import utc_day
 from windvane.functions.observation import encode_observation, message_key, minute_stamp
-from windvane.operators.responses import body_number, flatten
+from windvane.operators.responses import flatten, with_body_number
 from windvane.schemas import OBSERVATION_FIELDS, RAW_TOPIC, RESPONSE_PATHS
 from windvane.session import job_folder, use_utc
 from windvane.sources import tables
@@ -19,7 +19,8 @@ FIELDS7 = [name for name, _, _ in RESPONSE_PATHS]
 
 
 def _distinct_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.provider_responses(spark, folder).dropDuplicates(["response_id"])
+    """One row per response id: rows written twice are equal in every column."""
+    return tables.provider_responses(spark, folder).distinct()
 
 
 def flatten_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +63,9 @@ def retry_failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
 def provider_observation_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How old the provider's reading is when fetched, per location and UTC day."""
     resp = _distinct_responses(spark, folder).filter(F.col("status") < 400)
-    epoch = body_number(F.col("body"), ("current", "last_updated_epoch"))
-    lag = resp.select("location_id", "fetched_at", epoch.alias("epoch")).filter(F.col("epoch").isNotNull()) \
+    epoch = with_body_number(resp.select("location_id", "fetched_at", "body"), ("current", "last_updated_epoch"),
+                             "epoch")
+    lag = epoch.filter(F.col("epoch").isNotNull()) \
         .withColumn("lag", F.unix_micros("fetched_at") / F.lit(1e6) - F.col("epoch"))
     return (lag.groupBy("location_id", utc_day(F.col("fetched_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("responses"), F.avg("lag").alias("mean_lag_seconds"),

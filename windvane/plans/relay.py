@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from windvane.functions.payloads import MALFORMED, VALID, key_text, malformed_reason, payload_check
+from windvane.functions.payloads import MALFORMED, VALID, key_text, malformed_reason, with_payload_check
 from windvane.operators.records import RECORD_ID, distinct_records, of_topic
 from windvane.schemas import DLQ_TOPIC, RAW_TOPIC, RELAY_TOPIC
 from windvane.session import job_folder, use_utc
@@ -63,9 +63,7 @@ def forwarding_target(source: str, target: str | None) -> tuple[str | None, str
 
 def classify(records: DataFrame) -> DataFrame:
     """Records with ``value_class`` and ``json_type`` added."""
-    return records.withColumn("_check", payload_check(F.col("value"))).select(
-        *records.columns, F.col("_check.value_class").alias("value_class"),
-        F.col("_check.json_type").alias("json_type"))
+    return with_payload_check(records, "value")
 
 
 def audit_rows(checked: DataFrame, target: str | None) -> DataFrame:
@@ -221,8 +219,8 @@ def dlq_replay(spark: SparkSession, folder: str, dlq_topic: str = DLQ_TOPIC,
 
     def replay_batch(batch: DataFrame, epoch_id: int) -> None:
         records = distinct_records(of_topic(batch, dlq_topic))
-        checked = records.withColumn("_c", payload_check(F.col("value")))
-        replay = checked.filter((F.col("_c.value_class") == VALID) & (F.col("_c.json_type") == "object"))
+        checked = with_payload_check(records, "value")
+        replay = checked.filter((F.col("value_class") == VALID) & (F.col("json_type") == "object"))
         rows = replay.select("key", "value", F.lit(target_topic).alias("topic"),
                              F.col("partition").alias("source_partition"),
                              F.col("offset").alias("source_offset"), "timestamp")

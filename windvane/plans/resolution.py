@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.functions.payloads import VALID, payload_check
+from windvane.functions.payloads import VALID, with_payload_check
 from windvane.functions.text import normalize_name
 from windvane.operators.graph import bipartite_components
 from windvane.plans.ingest import location_queries_normalized
@@ -26,12 +26,12 @@ def location_resolution_groups(spark: SparkSession, folder: str) -> DataFrame:
     """
     resp = tables.provider_responses(spark, folder).select("query", "status", "body")
     queries = resp.select("query").distinct().withColumn("query_norm", normalize_name(F.col("query")))
-    checked = resp.filter(F.col("status") < 400).select(
-        "query", payload_check(F.col("body").cast("binary"), with_variant=True).alias("c")).filter(
-        (F.col("c.value_class") == VALID) & (F.col("c.json_type") == "object"))
-    name = F.try_variant_get("c.variant", "$.location.name", "variant")
-    country = F.try_variant_get("c.variant", "$.location.country", "variant")
-    region = F.try_variant_get("c.variant", "$.location.region", "string")
+    checked = with_payload_check(resp.filter(F.col("status") < 400).select(
+        "query", F.col("body").cast("binary").alias("body")), "body", with_variant=True).filter(
+        (F.col("value_class") == VALID) & (F.col("json_type") == "object"))
+    name = F.try_variant_get("variant", "$.location.name", "variant")
+    country = F.try_variant_get("variant", "$.location.country", "variant")
+    region = F.try_variant_get("variant", "$.location.region", "string")
     places = checked.filter((F.schema_of_variant(name) == "STRING") & (F.schema_of_variant(country) == "STRING")) \
         .select("query", F.to_json(F.struct(F.try_variant_get(name, "$", "string").alias("n"),
                                             region.alias("r"),

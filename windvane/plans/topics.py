@@ -176,3 +176,64 @@ def topic_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed:
     u = (F.xxhash64(F.col("topic"), F.col("partition"), F.col("offset"), F.lit(seed))
          .bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53)))
     return distinct_records(tables.envelopes(spark, folder).filter(u < F.lit(fraction)))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+DEDUPE_ENVELOPES_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", "timestamp", timestampType FROM envelopes
+"""
+
+DEDUPE_OBSERVATION_MESSAGES_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", key, value, "timestamp" FROM envelopes),
+g AS (SELECT *, row_number() OVER (PARTITION BY topic, key, value ORDER BY partition, "offset") AS rn,
+             count(*) OVER (PARTITION BY topic, key, value) AS copies FROM r)
+SELECT topic, key, value, partition, "offset", "timestamp", copies FROM g WHERE rn = 1
+"""
+
+COMPACT_TOPIC_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, key, "offset", value, "timestamp" FROM envelopes WHERE key IS NOT NULL),
+l AS (SELECT *, row_number() OVER (PARTITION BY topic, partition, key ORDER BY "offset" DESC) AS rn FROM r)
+SELECT topic, partition, key, "offset", value, "timestamp" FROM l WHERE rn = 1 AND value IS NOT NULL
+"""
+
+APPLY_RETENTION_SQL = """
+SELECT key, value, topic, partition, "offset", "timestamp", timestampType FROM envelopes
+WHERE "timestamp" > (SELECT max("timestamp") FROM envelopes) - INTERVAL 168 HOUR
+"""
+
+TOPIC_PATTERN_READ_SQL = """
+SELECT key, value, topic, partition, "offset", "timestamp", timestampType FROM envelopes
+WHERE regexp_full_match(topic, 'weather-spark-topic')
+"""
+
+REPLAY_OFFSET_RANGE_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", "timestamp", timestampType FROM envelopes
+WHERE topic = 'weather-topic'
+"""
+
+READ_BY_TIME_RANGE_SQL = """
+WITH t AS (SELECT DISTINCT key, value, topic, partition, "offset", "timestamp", timestampType
+           FROM envelopes WHERE topic = 'weather-topic'),
+b AS (SELECT partition,
+             min(CASE WHEN "timestamp" >= TIMESTAMPTZ '2026-03-05 00:00:00+00' THEN "offset" END) AS s,
+             min(CASE WHEN "timestamp" >= TIMESTAMPTZ '2026-03-06 00:00:00+00' THEN "offset" END) AS e
+      FROM t GROUP BY partition)
+SELECT t.key, t.value, t.topic, t.partition, t."offset", t."timestamp", t.timestampType
+FROM t JOIN b ON t.partition = b.partition
+WHERE t."offset" >= b.s AND (b.e IS NULL OR t."offset" < b.e)
+"""
+
+READ_FROM_COMMITTED_OFFSETS_SQL = """
+WITH lc AS (SELECT topic, partition, committed_offset FROM (
+              SELECT *, row_number() OVER (PARTITION BY topic, partition
+                                           ORDER BY committed_at DESC, committed_offset DESC) AS rn
+              FROM group_offsets WHERE group_id = 'weather-group') WHERE rn = 1),
+e AS (SELECT * FROM envelopes WHERE topic IN (SELECT topic FROM group_offsets WHERE group_id = 'weather-group')),
+b AS (SELECT topic, partition, min("offset") AS first_o, max("offset") + 1 AS end_o FROM e GROUP BY topic, partition),
+s AS (SELECT b.topic, b.partition,
+             coalesce(CASE WHEN lc.committed_offset <= b.end_o THEN lc.committed_offset END, b.first_o) AS start_o
+      FROM b LEFT JOIN lc ON lc.topic = b.topic AND lc.partition = b.partition)
+SELECT 'weather-group' AS group_id, e.key, e.value, e.topic, e.partition, e."offset", e."timestamp", e.timestampType
+FROM e JOIN s ON e.topic = s.topic AND e.partition = s.partition WHERE e."offset" >= s.start_o
+"""

@@ -272,3 +272,15 @@ def write_current(merged: DataFrame, table: str) -> DataFrame:
     path = posixpath.join(table, f"v={versions[-1] + 1 if versions else 0}")
     merged.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+STALE_LOCATIONS_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", key, "timestamp" FROM envelopes
+           WHERE topic = 'weather-spark-topic' AND key IS NOT NULL),
+ls AS (SELECT key, max("timestamp") AS last_seen FROM r GROUP BY key)
+SELECT l.location_id, l.query, ls.last_seen
+FROM locations l LEFT JOIN ls ON ls.key = encode('weather-' || l.query)
+WHERE l.active AND (ls.last_seen IS NULL OR ls.last_seen <= (SELECT max("timestamp") FROM r) - INTERVAL 6 HOUR)
+"""

@@ -113,7 +113,7 @@ def stream_windowed_averages(spark: SparkSession, folder: str, window_minutes: i
     close_after = F.make_dt_interval(mins=F.lit(window_minutes + lateness_minutes))
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.dropDuplicates(["partition", "offset"]).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             carried = read_latest(spark, paths["partmax"], _PARTMAX, before=epoch_id)
             kept = drop_late(rows, lateness_minutes, carried)
@@ -157,7 +157,7 @@ def stream_dedupe_messages(spark: SparkSession, folder: str, topic: str = RAW_TO
 
     def step(batch: DataFrame, epoch_id: int) -> None:
         recent = read_latest(spark, state, _RECENT, before=epoch_id)
-        fresh = of_topic(batch, topic).dropDuplicates(["partition", "offset"]).join(
+        fresh = of_topic(batch, topic).distinct().join(
             recent.select("partition", "offset"), ["partition", "offset"], "left_anti")
         both = recent.withColumn("_new", F.lit(False)).unionByName(fresh.withColumn("_new", F.lit(True)))
         checked = resent_copies(both, horizon_minutes).persist(StorageLevel.MEMORY_AND_DISK)
@@ -193,7 +193,7 @@ def stream_stale_alerts(spark: SparkSession, folder: str, gap_hours: int = 2) ->
 
     def step(batch: DataFrame, epoch_id: int) -> None:
         last = read_latest(spark, last_path, _LAST, before=epoch_id)
-        times = batch.dropDuplicates(["partition", "offset"]).select("location", "record_time") \
+        times = batch.distinct().select("location", "record_time") \
             .unionByName(last).distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             end = times.agg(F.max("record_time")).scalar()
@@ -229,7 +229,7 @@ def idempotent_observation_sink(spark: SparkSession, folder: str, bucket_width:
     schema = rows.schema
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        fresh = batch.dropDuplicates(["partition", "offset"])
+        fresh = batch.distinct()
         if _has_rows(spark, table):
             existing = spark.read.schema(schema).parquet(table).select("partition", "offset_range", "offset")
             fresh = fresh.join(existing, ["partition", "offset_range", "offset"], "left_anti")
