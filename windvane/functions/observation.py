@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,19 @@ def parse_observation(value: Column, schema: StructType = OBSERVATION_SCHEMA) ->
     return F.from_json(value.cast("string"), schema)
 
 
+def select_parsed(df: DataFrame, columns: list, value: Column, fields: list[str],
+                  schema: StructType = OBSERVATION_SCHEMA) -> DataFrame:
+    """``columns`` plus the observation ``fields`` parsed from ``value``, with one parse per row.
+
+    The struct is built in its own projection and expanded in the next, so
+    the optimizer keeps a single ``from_json`` over just the wanted fields
+    instead of one parse per extracted field.
+    """
+    wanted = StructType([schema[f] for f in fields])
+    staged = df.select(*columns, parse_observation(value, wanted).alias("_parsed"))
+    return staged.select(*staged.columns[:len(columns)], *[F.col("_parsed")[f].alias(f) for f in fields])
+
+
 def message_key(query: Column, prefix: str = KEY_PREFIX) -> Column:
     """Message key for a requested location: the prefix then the text exactly as requested."""
     return F.concat(F.lit(prefix), query)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windvane.functions.observation import parse_observation
+from windvane.functions.observation import select_parsed
 from windvane.functions.payloads import key_text
 from windvane.schemas import OBSERVATION_FIELDS, RELAY_TOPIC
 
@@ -46,12 +46,9 @@ def observations(envelopes: DataFrame, topic: str = RELAY_TOPIC,
     fields a caller uses travel through the shuffle.
     """
     fields = fields or OBSERVATION_FIELDS
-    parsed = parse_observation(F.col("value"))
-    rows = (of_topic(envelopes, topic)
-            .filter(F.col("key").isNotNull() & (F.length("key") > 0))
-            .select("partition", "offset", key_text(F.col("key")).alias("location"),
-                    F.col("timestamp").alias("record_time"),
-                    *[parsed[f].alias(f) for f in fields]))
+    rows = of_topic(envelopes, topic).filter(F.col("key").isNotNull() & (F.length("key") > 0))
+    rows = select_parsed(rows, ["partition", "offset", key_text(F.col("key")).alias("location"),
+                                F.col("timestamp").alias("record_time")], F.col("value"), fields)
     return rows.distinct()
 
 

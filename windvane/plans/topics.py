@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.functions.observation import parse_observation
+from windvane.functions.observation import select_parsed
 from windvane.functions.payloads import key_text
 from windvane.operators.records import RECORD_ID, distinct_records, of_topic, topic_matches
 from windvane.functions.clock import utc_day
@@ -79,12 +79,10 @@ def archive_topic_by_hour(spark: SparkSession, folder: str, out: str | None = No
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
-    parsed = parse_observation(F.col("value"))
-    return records.select(
+    return select_parsed(records, [
         "topic", "partition", "offset", F.col("timestamp").alias("record_time"),
         utc_day(F.col("timestamp")).alias("record_date"),
-        key_text(F.col("key"), empty_as_null=False).alias("key"),
-        *[parsed[f].alias(f) for f in OBSERVATION_FIELDS])
+        key_text(F.col("key"), empty_as_null=False).alias("key")], F.col("value"), OBSERVATION_FIELDS)
 
 
 def backfill_parsed_observations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from windvane.functions.clock import utc_minute
-from windvane.functions.observation import parse_observation
+from windvane.functions.observation import select_parsed
 from windvane.functions.payloads import key_text
 from windvane.operators.records import of_topic
 from windvane.operators.streams import (drop_late, finish_windows, merge_partials, resent_copies,
@@ -37,10 +37,9 @@ def envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def observation_stream(records: DataFrame, topic: str = RELAY_TOPIC) -> DataFrame:
     """Typed observations of one topic: records whose key is neither null nor empty."""
-    parsed = parse_observation(F.col("value"))
-    return (of_topic(records, topic).filter(F.col("key").isNotNull() & (F.length("key") > 0))
-            .select("partition", "offset", key_text(F.col("key")).alias("location"),
-                    F.col("timestamp").alias("record_time"), *[parsed[f].alias(f) for f in OBSERVATION_FIELDS]))
+    rows = of_topic(records, topic).filter(F.col("key").isNotNull() & (F.length("key") > 0))
+    return select_parsed(rows, ["partition", "offset", key_text(F.col("key")).alias("location"),
+                                F.col("timestamp").alias("record_time")], F.col("value"), OBSERVATION_FIELDS)
 
 
 def _run(df: DataFrame, step, checkpoint: str, mode: str = "append") -> None:
@@ -221,11 +220,11 @@ def idempotent_observation_sink(spark: SparkSession, folder: str, bucket_width:
     use_utc(spark)
     out = job_folder(spark, "observation_sink")
     table = posixpath.join(out, "table")
-    parsed = parse_observation(F.col("value"))
-    rows = of_topic(envelope_stream(spark, folder), RELAY_TOPIC).select(
+    rows = select_parsed(of_topic(envelope_stream(spark, folder), RELAY_TOPIC), [
         "partition", "offset", F.col("timestamp").alias("record_time"),
-        key_text(F.col("key"), empty_as_null=False).alias("key"), *[parsed[f].alias(f) for f in OBSERVATION_FIELDS],
-        F.floor(F.col("offset") / F.lit(bucket_width)).cast("long").alias("offset_range"))
+        key_text(F.col("key"), empty_as_null=False).alias("key"),
+        F.floor(F.col("offset") / F.lit(bucket_width)).cast("long").alias("offset_range")],
+        F.col("value"), OBSERVATION_FIELDS)
     schema = rows.schema
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:

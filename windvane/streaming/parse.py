@@ -13,7 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.functions.observation import parse_observation
+from windvane.functions.observation import select_parsed
 from windvane.functions.payloads import key_text
 from windvane.operators.records import topic_matches
 from windvane.schemas import ENVELOPE_SCHEMA, OBSERVATION_FIELDS, RELAY_TOPIC
@@ -25,9 +25,8 @@ from windvane.streaming.positions import after_snapshot, latest_snapshot
 
 def parse_records(records: DataFrame) -> DataFrame:
     """``key`` (text; zero bytes give '') and the eight parsed observation columns."""
-    parsed = parse_observation(F.col("value"))
-    return records.select(key_text(F.col("key"), empty_as_null=False).alias("key"),
-                          *[parsed[f].alias(f) for f in OBSERVATION_FIELDS])
+    return select_parsed(records, [key_text(F.col("key"), empty_as_null=False).alias("key")], F.col("value"),
+                         OBSERVATION_FIELDS)
 
 
 def start_parse_stream(records: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
