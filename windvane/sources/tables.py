@@ -16,12 +16,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread a scan over the session's cores when it has fewer partitions than that.
+
+    A large table scans into many splits and is returned unchanged. A small
+    one stored as a single row group would otherwise run every narrow step
+    (JSON checks and parsing) in one task. Spreading by the record's
+    identity also satisfies the later aggregate that removes copies, so that
+    step needs no second shuffle; filters and column pruning still reach the
+    scan below it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "envelopes")
+    return spread(read_table(spark, folder, "envelopes"), ["partition", "offset"])
 
 
 def provider_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "provider_responses")
+    return spread(read_table(spark, folder, "provider_responses"), ["response_id"])
 
 
 def locations(spark: SparkSession, folder: str) -> DataFrame:
