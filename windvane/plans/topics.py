@@ -96,6 +96,25 @@ def backfill_parsed_observations(spark: SparkSession, folder: str, out: str | No
     return spark.read.parquet(out).select(*cols)
 
 
+def topic_read(spark: SparkSession, folder: str, topic: str = RAW_TOPIC) -> DataFrame:
+    """Every stored row of one named topic, as a consumer of that topic receives it."""
+    return of_topic(tables.envelopes(spark, folder), topic)
+
+
+def start_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a new reader of each topic partition starts: at the oldest record or past the newest.
+
+    ``earliest_offset`` is the smallest stored offset, ``latest_offset`` one
+    past the largest; a reader with no saved position starts at the first
+    with ``earliest`` and at the second with ``latest`` (reading only new
+    records). ``records_skipped_by_latest`` is what the latter never sees.
+    """
+    offsets = tables.envelopes(spark, folder).select("topic", "partition", "offset").distinct()
+    return offsets.groupBy("topic", "partition").agg(
+        F.min("offset").alias("earliest_offset"), (F.max("offset") + 1).alias("latest_offset"),
+        F.count(F.lit(1)).alias("records_skipped_by_latest"))
+
+
 def topic_pattern_read(spark: SparkSession, folder: str, pattern: str = RELAY_TOPIC) -> DataFrame:
     """Every row of the topics whose whole name matches ``pattern`` (not escaped, case-sensitive)."""
     return tables.envelopes(spark, folder).filter(topic_matches(pattern))
