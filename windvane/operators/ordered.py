@@ -8,6 +8,9 @@ the state across buckets with a small per-bucket summary: one row per
 non-empty bucket, whose own window is tiny. The big side is already
 partitioned by (group, bucket) when the summary is joined back, so the join
 adds no second shuffle of it.
+
+The input is read twice (rows and summary), so each helper first writes it
+once to the checkpoint folder: upstream scans and parses run once.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windvane.session import materialize
+
 
 def offset_bucket(offset: Column, width: int = 1 << 20) -> Column:
     """Range of ``width`` consecutive offsets."""
@@ -34,7 +39,7 @@ def with_previous(df: DataFrame, group: list[str], order: list[str], bucket: Col
     row's values instead. ``bucket`` must not decrease along the order used.
     """
     b = "_bucket"
-    df = df.withColumn(b, -bucket if descending else bucket)
+    df = materialize(df.withColumn(b, -bucket if descending else bucket))
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     inner = Window.partitionBy(*group, b).orderBy(*sort)
     packed = F.struct(*[F.col(v) for v in values])
@@ -54,7 +59,7 @@ def with_running_max(df: DataFrame, group: list[str], order: list[str], bucket:
                      value: str, name: str) -> DataFrame:
     """Add ``name``: the largest ``value`` over the rows strictly before each row within ``group``."""
     b = "_bucket"
-    df = df.withColumn(b, bucket)
+    df = materialize(df.withColumn(b, bucket))
     inner = Window.partitionBy(*group, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumn("_local", F.max(value).over(inner))
     per_bucket = df.groupBy(*group, b).agg(F.max(value).alias("_bmax"))
@@ -69,7 +74,7 @@ def with_running_sum(df: DataFrame, group: list[str], order: list[str], bucket:
                      value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows up to and including each row within ``group``."""
     b = "_bucket"
-    df = df.withColumn(b, bucket)
+    df = materialize(df.withColumn(b, bucket))
     inner = Window.partitionBy(*group, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = df.withColumn("_local", F.sum(value).over(inner))
     per_bucket = df.groupBy(*group, b).agg(F.sum(value).alias("_bsum"))

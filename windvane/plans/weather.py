@@ -12,7 +12,7 @@ from windvane.functions.text import normalize_name, squeeze_lower, trim_lower
 from windvane.operators.ordered import time_bucket, top_k, with_previous, with_running_sum
 from windvane.operators.records import RECORD_ID, distinct_records, finite, not_nan, observations, of_topic
 from windvane.schemas import KEY_PREFIX, MEASURES, OBSERVATION_FIELDS, RELAY_TOPIC
-from windvane.session import job_folder, use_utc
+from windvane.session import job_folder, materialize, use_utc
 from windvane.sources import tables
 
 _HOUR = 3600
@@ -64,8 +64,8 @@ def condition_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_resample_ffill(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's temperature on a regular UTC hourly grid, last reading carried forward."""
     obs = _obs(spark, folder, ["temperature_c"]).filter(not_nan(F.col("temperature_c")).isNotNull())
-    hourly = obs.groupBy("location", utc_hour(F.col("record_time")).alias("hour")).agg(
-        F.max_by("temperature_c", F.struct("record_time", "offset")).alias("_t"))
+    hourly = materialize(obs.groupBy("location", utc_hour(F.col("record_time")).alias("hour")).agg(
+        F.max_by("temperature_c", F.struct("record_time", "offset")).alias("_t")))
     span = hourly.groupBy("location").agg(F.min("hour").alias("_lo"), F.max("hour").alias("_hi"))
     grid = span.select("location", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     filled = grid.join(hourly, ["location", "hour"], "left")
@@ -104,8 +104,8 @@ def heat_wave_runs(spark: SparkSession, folder: str, threshold: float = 25.0, mi
 
 def temperature_anomalies(spark: SparkSession, folder: str, z_limit: float = 3.0, min_values: int = 10) -> DataFrame:
     """Observations more than ``z_limit`` population deviations from their location's mean temperature."""
-    obs = _obs(spark, folder, ["temperature_c"]).withColumn("t", finite(F.col("temperature_c"))) \
-        .filter(F.col("t").isNotNull())
+    obs = materialize(_obs(spark, folder, ["temperature_c"]).withColumn("t", finite(F.col("temperature_c")))
+                      .filter(F.col("t").isNotNull()))
     stats = obs.groupBy("location").agg(F.count(F.lit(1)).alias("_n"), F.avg("t").alias("_mean"),
                                         F.stddev_pop("t").alias("_sd")).filter(
         (F.col("_n") >= min_values) & (F.col("_sd") > 0))

@@ -6,7 +6,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "windvane", master: str | None = None,
@@ -23,6 +23,7 @@ def build_session(app: str = "windvane", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -57,6 +58,17 @@ def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     return posixpath.join(checkpoint_root(spark), "windvane", job, run or uuid.uuid4().hex)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    For frames a job reads more than once: the upstream scan and JSON parse
+    then run once, the lineage is cut, and a lost executor costs a re-read of
+    the written blocks rather than a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC: days, hours and minute stamps of the jobs are UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
