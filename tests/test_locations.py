@@ -84,3 +84,38 @@ def test_relay_audit_actions(spark, folder):
     want = Counter((r["partition"], r["offset"], action[value_class(r["value"])[0]]) for r in rows)
     got = Counter((r.partition, r.offset, r.action) for r in relay.envelope_audit(spark, folder).collect())
     assert got == want
+
+
+def test_schema_drift_matches_python(spark, folder):
+    from windvane.plans import health
+    kinds = {"city": "string", "region": "string", "country": "string", "condition": "string",
+             "timestamp": "string", "temperature_c": "number", "humidity": "number", "wind_kph": "number"}
+
+    def kind(v):
+        return ("null" if v is None else "boolean" if isinstance(v, bool) else "number"
+                if isinstance(v, (int, float)) else "string" if isinstance(v, str) else "array"
+                if isinstance(v, list) else "object")
+
+    seen, objects, present, wrong = set(), {}, {}, {}
+    for r in load(folder, "envelopes"):
+        rid = (r["topic"], r["partition"], r["offset"])
+        if rid in seen or r["value"] is None:
+            continue
+        seen.add(rid)
+        try:
+            obj = json.loads(r["value"].decode("utf-8"))
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        objects[r["topic"]] = objects.get(r["topic"], 0) + 1
+        for k, v in obj.items():
+            present[(r["topic"], k)] = present.get((r["topic"], k), 0) + 1
+            if k in kinds and v is not None and kind(v) != kinds[k]:
+                wrong[(r["topic"], k)] = wrong.get((r["topic"], k), 0) + 1
+    want = {(t, f): (True, present.get((t, f), 0), wrong.get((t, f), 0), n - present.get((t, f), 0))
+            for t, n in objects.items() for f in kinds}
+    want.update({k: (False, n, None, None) for k, n in present.items() if k[1] not in kinds})
+    got = {(r.topic, r.field): (r.expected, r.present, r.wrong_type, r.missing)
+           for r in health.schema_drift_report(spark, folder).collect()}
+    assert got == want

@@ -100,6 +100,12 @@ def _python_json(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"kind": kinds, "canonical": canon})
 
 
+# Declared non-deterministic only so that the optimizer never pushes a filter
+# on its result below it: that would evaluate the UDF, and the JSON parses
+# feeding it, a second time per row.
+_python_json = _python_json.asNondeterministic()
+
+
 def _kind_from_first_char(text: Column) -> Column:
     first = F.substring(F.ltrim(text, F.lit(" \t\n\r")), 1, 1)
     return (F.when(first == "{", "object").when(first == "[", "array")
@@ -127,7 +133,8 @@ def with_payload_check(df: DataFrame, value: str = "value", with_variant: bool =
 
     ``json_type`` is object, array, string, number or boolean for valid values
     and null otherwise. ``variant`` is the parsed value of valid payloads
-    (non-finite numbers read as 0, repeated names keep the last value).
+    (non-finite numbers read as 0, repeated names keep the last value) and
+    ``json_text`` a standard JSON text of it.
     """
     text = F.col("_pc_text")
     staged = df.withColumn("_pc_text", F.col(value).cast("string"))
@@ -148,7 +155,8 @@ def with_payload_check(df: DataFrame, value: str = "value", with_variant: bool =
                                                    .otherwise(fb_kind)))
     if with_variant:
         staged = staged.withColumn("variant", F.when(valid, F.when(F.col("_pc_ok"), F.col("_pc_doc")).otherwise(
-            F.try_parse_json(F.col("_pc_fb.canonical")))))
+            F.try_parse_json(F.col("_pc_fb.canonical"))))).withColumn(
+            "json_text", F.when(valid, F.when(F.col("_pc_ok"), text).otherwise(F.col("_pc_fb.canonical"))))
     return staged.drop("_pc_text", "_pc_ok", "_pc_doc", "_pc_empty", "_pc_bad", "_pc_fb", "_pc_kind")
 
 

@@ -69,6 +69,11 @@ def _python_flatten(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_py_flatten(b) for b in bodies], columns=[f.name for f in _FLAT_FIELDS])
 
 
+# Non-deterministic only to keep filters on its result from being pushed below
+# it, which would run it and the body parses twice per row.
+_python_flatten = _python_flatten.asNondeterministic()
+
+
 def _json_path(path: tuple[str, ...]) -> str:
     return "$" + "".join(f"['{step}']" for step in path)
 
