@@ -172,3 +172,13 @@ def test_relay_loop_guard_and_forwarding(spark, tmp_path, folder):
     start_relay(read_records_stream(spark, folder, file_name="envelopes.parquet"), out2).awaitTermination()
     fwd = read_epochs(spark, relay_paths(out2, "weather-spark-topic")["target"], FORWARDED_SCHEMA)
     assert fwd.count() == sum(want.values())
+
+
+def test_archive_and_backfill_reruns_add_nothing(spark, tmp_path, folder):
+    from windvane.plans import topics
+    out_a, out_b = str(tmp_path / "archive"), str(tmp_path / "backfill")
+    first = topics.archive_topic_by_hour(spark, folder, out_a).count()
+    assert topics.archive_topic_by_hour(spark, folder, out_a).count() == first
+    assert first == len({(r["topic"], r["partition"], r["offset"]) for r in load(folder, "envelopes")})
+    once = topics.backfill_parsed_observations(spark, folder, out_b).count()
+    assert topics.backfill_parsed_observations(spark, folder, out_b).count() == once == first

@@ -5,8 +5,8 @@ quarantined, valid ones are forwarded with their key and value bytes
 unchanged. Forwarding is off when no target is given or the target equals the
 source, so a relay never feeds itself. The relay is one stateless streaming
 query with no shuffle: each micro-batch is checked once, cached, and written
-to the three outputs, each write keyed by the batch id so that a replayed
-batch overwrites instead of adding rows. The checkpoint is the consumer
+to the three outputs, each written once per batch id so that a replayed
+batch adds no rows. The checkpoint is the consumer
 group's saved position: a restart resumes after it.
 """
 

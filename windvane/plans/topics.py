@@ -15,6 +15,7 @@ from windvane.functions.clock import utc_day
 from windvane.schemas import ENVELOPE_COLUMNS, OBSERVATION_FIELDS, RAW_TOPIC, RELAY_TOPIC
 from windvane.session import checkpoint_root, job_folder, use_utc
 from windvane.sources import tables
+from windvane.sources.keyed import insert_missing
 
 
 def _stable_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -65,16 +66,15 @@ def apply_retention(spark: SparkSession, folder: str, hours: int = 168, now=None
 def archive_topic_by_hour(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Archive every distinct record into folders by topic, UTC date and hour.
 
-    Partitions present in the input are overwritten, so a rerun leaves the
-    same content instead of doubling rows.
+    Only records the archive does not hold yet are added, so a rerun on the
+    same input leaves the same content instead of doubling rows.
     """
     use_utc(spark)
     out = out or _stable_folder(spark, "archive", folder)
     records = distinct_records(tables.envelopes(spark, folder)).withColumn(
         "record_date", utc_day(F.col("timestamp"))).withColumn("record_hour", F.hour("timestamp"))
-    (records.repartition("topic", "record_date", "record_hour").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("topic", "record_date", "record_hour").parquet(out))
+    part = ["topic", "record_date", "record_hour"]
+    insert_missing(records, out, [*part, "partition", "offset"], part)
     return spark.read.parquet(out).select(*ENVELOPE_COLUMNS, "record_date", "record_hour")
 
 
@@ -86,12 +86,14 @@ def parsed_records(records: DataFrame) -> DataFrame:
 
 
 def backfill_parsed_observations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Parse every distinct stored record into a typed table partitioned by topic and day."""
+    """Parse every distinct stored record into a typed table partitioned by topic and day.
+
+    Records already in the table are not added again, so a rerun leaves it unchanged.
+    """
     use_utc(spark)
     out = out or _stable_folder(spark, "backfill", folder)
     typed = parsed_records(distinct_records(tables.envelopes(spark, folder)))
-    (typed.repartition("topic", "record_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("topic", "record_date").parquet(out))
+    insert_missing(typed, out, ["topic", "record_date", "partition", "offset"], ["topic", "record_date"])
     cols = ["topic", "partition", "offset", "record_time", "record_date", "key", *OBSERVATION_FIELDS]
     return spark.read.parquet(out).select(*cols)
 

@@ -79,9 +79,19 @@ def append_messages(df: DataFrame, path: str, topic: str) -> None:
     df.withColumn("topic", F.lit(topic)).write.mode("append").parquet(path)
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    """Write one micro-batch's rows so that a replayed batch overwrites instead of adding rows."""
-    df.write.mode("overwrite").parquet(posixpath.join(path, f"epoch={epoch_id}"))
+    """Write one micro-batch's rows once: a replayed batch whose output is committed writes nothing.
+
+    Only an uncommitted attempt of the same batch (no ``_SUCCESS``) is replaced.
+    """
+    target = posixpath.join(path, f"epoch={epoch_id}")
+    if not _committed(df.sparkSession, target):
+        df.write.mode("overwrite").parquet(target)
 
 
 def read_epochs(spark: SparkSession, path: str, schema) -> DataFrame:

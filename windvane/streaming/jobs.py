@@ -26,6 +26,7 @@ from windvane.operators.streams import (drop_late, finish_windows, merge_partial
 from windvane.plans.weather import merge_current
 from windvane.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, OBSERVATION_FIELDS, RAW_TOPIC, RELAY_TOPIC
 from windvane.session import job_folder, use_utc
+from windvane.sources.keyed import has_table, insert_missing
 from windvane.sources.topics import read_epochs, read_records_stream, write_epoch
 from windvane.streaming.state import read_latest, write_version
 
@@ -131,7 +132,7 @@ def stream_windowed_averages(spark: SparkSession, folder: str, window_minutes: i
     _run(obs, step, posixpath.join(out, "checkpoint"))
     emitted_schema = finish_windows(probe, window_minutes).schema
     still_open = read_latest(spark, paths["open"], open_schema)
-    finish_windows(still_open, window_minutes).write.mode("overwrite").parquet(paths["flushed"])
+    finish_windows(still_open, window_minutes).write.parquet(paths["flushed"])
     return read_epochs(spark, paths["emitted"], emitted_schema).unionByName(
         spark.read.schema(emitted_schema).parquet(paths["flushed"]))
 
@@ -180,42 +181,40 @@ def stream_stale_alerts(spark: SparkSession, folder: str, gap_hours: int = 2) ->
 
     State per location is the time of its latest observation (its timer),
     plus the topic's latest record time, which is the clock timers fire on.
+    Each batch appends the alerts it raises; an alert is identified by
+    (location, last_seen), and one raised twice is the same row.
     """
     use_utc(spark)
     out = job_folder(spark, "stale_alerts")
     last_path, alerts_path = posixpath.join(out, "last_seen"), posixpath.join(out, "alerts")
-    alert_schema = StructType([StructField("location", _LAST["location"].dataType),
-                               StructField("last_seen", TimestampType()), StructField("alert_at", TimestampType())])
+    alert_schema = StructType([StructField("location", StringType()), StructField("last_seen", TimestampType()),
+                               StructField("alert_at", TimestampType())])
     records = of_topic(envelope_stream(spark, folder), RELAY_TOPIC).filter(
         F.col("key").isNotNull() & (F.length("key") > 0)).select(
         "partition", "offset", key_text(F.col("key")).alias("location"), F.col("timestamp").alias("record_time"))
 
     def step(batch: DataFrame, epoch_id: int) -> None:
         last = read_latest(spark, last_path, _LAST, before=epoch_id)
-        times = batch.distinct().select("location", "record_time") \
-            .unionByName(last).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        times = batch.distinct().select("location", "record_time").unionByName(last).distinct() \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         try:
             end = times.agg(F.max("record_time")).scalar()
-            fresh = silence_alerts(times, end, gap_hours)
-            previous = read_latest(spark, alerts_path, alert_schema, before=epoch_id)
-            merged = previous.join(fresh.select("location", "last_seen"), ["location", "last_seen"], "left_anti") \
-                .unionByName(fresh)
-            write_version(merged, alerts_path, epoch_id)
+            write_epoch(silence_alerts(times, end, gap_hours), alerts_path, epoch_id)
             write_version(times.groupBy("location").agg(F.max("record_time").alias("record_time")), last_path, epoch_id)
         finally:
             times.unpersist()
 
     _run(records, step, posixpath.join(out, "checkpoint"))
-    return read_latest(spark, alerts_path, alert_schema)
+    return read_epochs(spark, alerts_path, alert_schema).distinct()
 
 
 def idempotent_observation_sink(spark: SparkSession, folder: str, bucket_width: int = 1 << 20) -> DataFrame:
     """Parsed relay-topic observations upserted into a table keyed by (partition, offset).
 
     The table is stored by partition and offset range; each micro-batch keeps
-    only positions absent from the ranges it touches (dynamic partition
-    pruning reads just those) and appends them, so repeats, replayed batches
-    and restarts never add a second row for a position.
+    only positions absent from the ranges it touches (only those are read)
+    and appends them, so repeats, replayed batches and restarts never add a
+    second row for a position.
     """
     use_utc(spark)
     out = job_folder(spark, "observation_sink")
@@ -228,20 +227,10 @@ def idempotent_observation_sink(spark: SparkSession, folder: str, bucket_width:
     schema = rows.schema
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        fresh = batch.distinct()
-        if _has_rows(spark, table):
-            existing = spark.read.schema(schema).parquet(table).select("partition", "offset_range", "offset")
-            fresh = fresh.join(existing, ["partition", "offset_range", "offset"], "left_anti")
-        fresh.write.mode("append").partitionBy("partition", "offset_range").parquet(table)
+        insert_missing(batch.distinct(), table, ["partition", "offset_range", "offset"], ["partition", "offset_range"])
 
     _run(rows, upsert, posixpath.join(out, "checkpoint"))
     cols = ["partition", "offset", "record_time", "key", *OBSERVATION_FIELDS]
-    if not _has_rows(spark, table):
+    if not has_table(spark, table):
         return spark.createDataFrame([], schema).select(*cols)
     return spark.read.schema(schema).parquet(table).select(*cols)
-
-
-def _has_rows(spark: SparkSession, path: str) -> bool:
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath.suffix("/_SUCCESS"))

@@ -1,8 +1,9 @@
 """Versioned tables kept beside a stream's checkpoint.
 
-A micro-batch reads the latest complete version, writes the next one and
-only then finishes; a replayed batch id rewrites its own version, so a
-restart after a failure neither loses nor doubles rows.
+A micro-batch reads the latest complete version before its own batch id and
+writes the version of its batch id once; a replayed batch finds its version
+committed and keeps it, so a restart after a failure neither loses nor
+doubles rows.
 """
 
 from __future__ import annotations
@@ -38,4 +39,8 @@ def read_latest(spark: SparkSession, table: str, schema, before: int | None = No
 
 
 def write_version(df: DataFrame, table: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(posixpath.join(table, f"v={version}"))
+    """Write a version once; a committed version of a replayed batch is kept as it is."""
+    target = posixpath.join(table, f"v={version}")
+    fs, path = _fs(df.sparkSession, target)
+    if not fs.exists(path.suffix("/_SUCCESS")):
+        df.write.mode("overwrite").parquet(target)
