@@ -168,3 +168,98 @@ def test_current_conditions_match_latest(spark, case):
     latest = obs.sort_values(["record_time", "offset"]).groupby("location").tail(1)
     got = weather.current_conditions_upsert(spark, folder).toPandas()
     assert sorted(zip(got["location"], got["offset"])) == sorted(zip(latest["location"], latest["offset"]))
+
+
+def test_country_hourly_summary(spark, case):
+    folder, obs = case
+    o = obs.copy()
+    o["hour"] = o["record_time"].dt.floor("h")
+    o["country"] = o["country"].fillna("\0")
+    g = o.groupby(["country", "hour"])
+    want = pd.DataFrame({"observations": g.size(), "locations": g["location"].nunique(),
+                         "avg_temperature_c": g["temperature_c"].mean(), "avg_humidity": g["humidity"].mean(),
+                         "avg_wind_kph": g["wind_kph"].mean()}).reset_index()
+    got = weather.country_hourly_summary(spark, folder).toPandas()
+    got["country"] = got["country"].fillna("\0")
+    _same(got, want, ["country", "hour"])
+
+
+def test_condition_daily_counts(spark, case):
+    folder, obs = case
+    o = obs[obs["condition"].notna()].copy()
+    o["day"] = o["record_time"].dt.date
+    o["condition_norm"] = (o["condition"].str.replace(r"^\s+|\s+$", "", regex=True)
+                           .str.replace(r"\s+", " ", regex=True).str.lower())
+    o["country"] = o["country"].fillna("\0")
+    want = o.groupby(["country", "day", "condition_norm"]).size().rename("observations").reset_index()
+    got = weather.condition_daily_counts(spark, folder).toPandas()
+    got["country"] = got["country"].fillna("\0")
+    _same(got, want, ["country", "day", "condition_norm"])
+
+
+def test_null_field_rates(spark, case):
+    # pandas holds a null double as NaN, so the measure columns are checked for totals only.
+    folder, obs = case
+    o = obs.copy()
+    o["day"] = o["record_time"].dt.date
+    text_fields = ["city", "region", "country", "condition", "timestamp"]
+    g = o.groupby("day")
+    want = pd.DataFrame({"observations": g.size(),
+                         **{f"null_{f}": g[f].apply(lambda c: c.isna().mean()) for f in text_fields}}).reset_index()
+    got = weather.null_field_rates(spark, folder).toPandas()
+    _same(got[["day", "observations", *[f"null_{f}" for f in text_fields]]], want, ["day"])
+    for f in ["temperature_c", "humidity", "wind_kph"]:
+        assert ((got[f"null_{f}"] >= 0) & (got[f"null_{f}"] <= 1)).all()
+
+
+def test_range_checks(spark, case):
+    # Null and NaN both read as NaN in pandas, so only finite out-of-range values are compared.
+    folder, obs = case
+    ranges = {"temperature_c": (-90, 60), "humidity": (0, 100), "wind_kph": (0, 400)}
+    want = set()
+    for r in obs.itertuples():
+        for f, (lo, hi) in ranges.items():
+            v = getattr(r, f)
+            if not pd.isna(v) and (v < lo or v > hi):
+                want.add((r.partition, r.offset, f))
+    rows = weather.range_check_observations(spark, folder).collect()
+    assert {(r.partition, r.offset, r.field) for r in rows if not math.isnan(r.value)} == want
+
+
+def test_key_city_mismatch(spark, case):
+    import re
+    import unicodedata
+    folder, obs = case
+
+    def norm(t):
+        return re.sub(r"\s+", " ", unicodedata.normalize("NFC", t).strip()).lower()
+
+    o = obs[obs["city"].notna()]
+    want = {}
+    for (loc, city), g in o.groupby(["location", "city"]):
+        req = loc[len("weather-"):] if loc.startswith("weather-") else loc
+        want[(loc, city)] = (len(g), norm(req) == norm(city))
+    got = {(r.location, r.city): (r.observations, r.same_name)
+           for r in weather.key_city_mismatch(spark, folder).collect()}
+    assert got == want
+
+
+def test_late_arrival_report(spark, case):
+    from datetime import datetime, timedelta, timezone
+    folder, obs = case
+    want = {}
+    for r in obs.itertuples():
+        if not isinstance(r.timestamp, str) or not re_stamp.fullmatch(r.timestamp):
+            continue
+        try:
+            stamp = datetime.strptime(r.timestamp, "%Y-%m-%d %H:%M").replace(tzinfo=timezone(timedelta(hours=-5)))
+        except ValueError:
+            continue
+        lag = (r.record_time.to_pydatetime() - stamp).total_seconds() / 60
+        if lag > 60 or lag < -5:
+            want[(r.partition, r.offset)] = round(lag, 6)
+    got = {(r.partition, r.offset): round(r.lag_minutes, 6) for r in weather.late_arrival_report(spark, folder).collect()}
+    assert got == want
+
+
+re_stamp = __import__("re").compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}")

@@ -14,6 +14,7 @@ from windvane.operators.records import RECORD_ID, distinct_records, finite, not_
 from windvane.schemas import KEY_PREFIX, MEASURES, OBSERVATION_FIELDS, RELAY_TOPIC
 from windvane.session import job_folder, materialize, use_utc
 from windvane.sources import tables
+from windvane.streaming.state import versions, write_version
 
 _HOUR = 3600
 
@@ -248,30 +249,19 @@ def current_conditions_upsert(spark: SparkSession, folder: str, table: str | Non
     return write_current(merged, table)
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(path)]
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and
-                  fs.exists(jvm.org.apache.hadoop.fs.Path(posixpath.join(table, n, "_SUCCESS"))))
-
-
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     """The latest complete version of a current-conditions table, or None."""
-    versions = _versions(spark, table)
-    return spark.read.parquet(posixpath.join(table, f"v={versions[-1]}")) if versions else None
+    found = versions(spark, table)
+    return spark.read.parquet(posixpath.join(table, f"v={found[-1]}")) if found else None
 
 
 def write_current(merged: DataFrame, table: str) -> DataFrame:
     """Write the next version of the table and return it."""
     spark = merged.sparkSession
-    versions = _versions(spark, table)
-    path = posixpath.join(table, f"v={versions[-1] + 1 if versions else 0}")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    found = versions(spark, table)
+    version = found[-1] + 1 if found else 0
+    write_version(merged, table, version)
+    return spark.read.parquet(posixpath.join(table, f"v={version}"))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).
