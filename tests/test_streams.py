@@ -58,30 +58,39 @@ def _observations(folder):
 
 
 def test_stream_windowed_averages_matches_brute_force(spark, folder):
-    import json
-    rows = _observations(folder)
-    by_part = {}
-    for r in rows:
-        by_part.setdefault(r["partition"], []).append(r)
+    import math
+    from windvane.operators.records import observations
+    from windvane.sources import tables
+    obs = observations(tables.envelopes(spark, folder)).toPandas()
+    obs["record_time"] = pd.to_datetime(obs["record_time"], utc=True)
     kept = []
-    for part in by_part.values():
-        part.sort(key=lambda r: r["offset"])
+    for _, part in obs.sort_values("offset").groupby("partition"):
         top = None
-        for r in part:
-            if top is None or top - r["timestamp"] <= timedelta(minutes=30):
+        for r in part.itertuples():
+            if top is None or top - r.record_time <= pd.Timedelta(minutes=30):
                 kept.append(r)
-            top = r["timestamp"] if top is None else max(top, r["timestamp"])
-    got = {(r.location, r.window_start.replace(tzinfo=None) if r.window_start.tzinfo else r.window_start): r.observations
-           for r in jobs.stream_windowed_averages(spark, folder).collect()}
-    want = Counter()
+            top = r.record_time if top is None else max(top, r.record_time)
+    want = {}
     for r in kept:
-        ts = pd.Timestamp(r["timestamp"]).tz_convert("UTC").tz_localize(None)
-        want[(r["key"].decode(), ts.floor("10min").to_pydatetime())] += 1
-    got_utc = Counter()
-    for (loc, start), n in got.items():
-        got_utc[(loc, pd.Timestamp(start).to_pydatetime())] += n
-    assert sum(want.values()) == sum(got_utc.values())
-    assert len(want) == len(got_utc)
+        w = want.setdefault((r.location, r.record_time.floor("10min")), {"n": 0, "t": [], "h": [], "w": []})
+        w["n"] += 1
+        for k, v in (("t", r.temperature_c), ("h", r.humidity), ("w", r.wind_kph)):
+            if not pd.isna(v):
+                w[k].append(v)
+
+    def same(a, b):
+        return (a is None and b is None) or (a is not None and b is not None and abs(a - b) < 1e-9)
+
+    got = jobs.stream_windowed_averages(spark, folder).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[(r.location, pd.Timestamp(r.window_start).tz_localize("UTC")
+                  if pd.Timestamp(r.window_start).tzinfo is None else pd.Timestamp(r.window_start))]
+        assert r.observations == w["n"]
+        assert same(r.avg_temperature_c, sum(w["t"]) / len(w["t"]) if w["t"] else None)
+        assert same(r.avg_humidity, sum(w["h"]) / len(w["h"]) if w["h"] else None)
+        assert same(r.max_wind_kph, max(w["w"]) if w["w"] else None)
+        assert not math.isnan(r.observations)
 
 
 def test_stream_stale_alerts_matches_brute_force(spark, folder):
