@@ -14,6 +14,7 @@ from windvane.functions.clock import hour_of_day, utc_hour
 from windvane.functions.text import trim_lower
 from windvane.operators.records import finite, observations
 from windvane.schemas import MEASURES, RELAY_TOPIC
+from windvane.session import materialize
 from windvane.sources import tables
 
 SPLIT = "2026-03-12 00:00:00"
@@ -117,7 +118,7 @@ def temperature_forecast(spark: SparkSession, folder: str, seed: int = 3) -> Dat
     that hour of day over the training period. Trained on hours before the
     split instant; rows are later hours whose previous hour has a mean.
     """
-    hourly = hourly_means(_obs(spark, folder, ["temperature_c"]))
+    hourly = materialize(hourly_means(_obs(spark, folder, ["temperature_c"])))
     lags = {1: "lag1", 2: "lag2", 3: "lag3", 24: "lag24"}
     feats = hourly
     for h, name in lags.items():
