@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from brute import load, value_class
 from windvane.plans.relay import FORWARDED_SCHEMA, relay_paths, start_relay
-from windvane.schemas import ENVELOPE_SCHEMA
 from windvane.sources.topics import read_epochs, read_records_stream
 from windvane.streaming import jobs
 from windvane.streaming.parse import start_parse_stream, stream_topic

@@ -54,7 +54,7 @@ def drop_late(obs: DataFrame, lateness_minutes: int = 30, carried: DataFrame | N
     scanned = with_running_max(obs, ["partition"], ["offset"], offset_bucket(F.col("offset")),
                                "record_time", "_max_before")
     if carried is not None:
-        scanned = scanned.join(F.broadcast(carried), "partition", "left").withColumn(
+        scanned = scanned.join(carried, "partition", "left").withColumn(
             "_max_before", F.greatest("_max_before", "max_time")).drop("max_time")
     late = F.col("_max_before") > F.col("record_time") + F.make_dt_interval(mins=F.lit(lateness_minutes))
     return scanned.filter(F.col("_max_before").isNull() | ~late).drop("_max_before")

@@ -13,7 +13,7 @@ from windvane.functions.payloads import key_text
 from windvane.operators.records import RECORD_ID, distinct_records, of_topic, topic_matches
 from windvane.functions.clock import utc_day
 from windvane.schemas import ENVELOPE_COLUMNS, OBSERVATION_FIELDS, RAW_TOPIC, RELAY_TOPIC
-from windvane.session import checkpoint_root, job_folder, use_utc
+from windvane.session import bounded_broadcast, checkpoint_root, job_folder, use_utc
 from windvane.sources import tables
 from windvane.sources.keyed import insert_missing
 
@@ -148,7 +148,7 @@ def read_by_time_range(spark: SparkSession, folder: str, topic: str = RAW_TOPIC,
         F.min(F.when(F.col("timestamp") >= lo, F.col("offset"))).alias("_start"),
         F.min(F.when(F.col("timestamp") >= hi, F.col("offset"))).alias("_end"))
     # One row per partition of one topic: small whatever the data volume.
-    joined = rows.join(F.broadcast(bounds), "partition")
+    joined = rows.join(bounded_broadcast(bounds), "partition")
     kept = joined.filter((F.col("offset") >= F.col("_start")) &
                          (F.col("_end").isNull() | (F.col("offset") < F.col("_end"))))
     return distinct_records(kept.select(*ENVELOPE_COLUMNS))
@@ -172,7 +172,7 @@ def read_from_committed_offsets(spark: SparkSession, folder: str, group: str = "
         raise ValueError("reset must be 'earliest' or 'latest'")
     commits = latest_commits(tables.group_offsets(spark, folder).filter(F.col("group_id") == group))
     topics = commits.select("topic").distinct()
-    env = tables.envelopes(spark, folder).join(F.broadcast(topics), "topic", "left_semi")
+    env = tables.envelopes(spark, folder).join(bounded_broadcast(topics), "topic", "left_semi")
     ends = env.groupBy("topic", "partition").agg(F.min("offset").alias("_first"),
                                                  (F.max("offset") + 1).alias("_end"))
     starts = ends.join(commits, ["topic", "partition"], "left").select(
@@ -181,7 +181,7 @@ def read_from_committed_offsets(spark: SparkSession, folder: str, group: str = "
     starts = starts.select("topic", "partition", (
         F.coalesce("_pos", F.col("_first")) if reset == "earliest" else F.col("_pos")).alias("_start"))
     # One row per topic partition: broadcast so the big side is not shuffled onto a few keys.
-    rows = env.join(F.broadcast(starts), ["topic", "partition"]).filter(F.col("offset") >= F.col("_start"))
+    rows = env.join(bounded_broadcast(starts), ["topic", "partition"]).filter(F.col("offset") >= F.col("_start"))
     return rows.select(F.lit(group).alias("group_id"), *ENVELOPE_COLUMNS)
 
 

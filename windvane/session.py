@@ -69,6 +69,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Largest side, in rows, that a job broadcasts to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, stored: bool = False) -> DataFrame:
+    """The side of a join, hinted for broadcast only after its row count is checked.
+
+    The side is written once first (unless ``stored``: already read from
+    files) so that counting it does not compute it twice. Over the limit it
+    is returned without the hint, and the join is left to the optimizer:
+    AQE then broadcasts it if it turns out small, or runs a sort-merge join
+    with skewed partitions split.
+    """
+    from pyspark.sql import functions as F
+    side = df if stored else materialize(df)
+    return F.broadcast(side) if side.count() <= max_rows else side
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC: days, hours and minute stamps of the jobs are UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":

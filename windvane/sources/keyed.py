@@ -4,14 +4,14 @@ A write adds only the rows whose key the table does not hold yet, so running
 a job again on the same input, or replaying a micro-batch, leaves the table
 as it was. Nothing is deleted. The existing rows are looked up only in the
 table partitions the new rows fall into: those partitions are listed from the
-new rows (one row each) and joined to the table on its partition columns, so
-dynamic partition pruning skips the rest.
+new rows (one row each) and joined to the table on its partition columns;
+AQE broadcasts that short list and dynamic partition pruning skips the
+other partitions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
@@ -29,6 +29,6 @@ def insert_missing(rows: DataFrame, path: str, keys: list[str], partition_by: li
     if has_table(spark, path):
         existing = spark.read.schema(rows.schema).parquet(path).select(*keys)
         touched = rows.select(*partition_by).distinct()
-        existing = existing.join(F.broadcast(touched), partition_by, "left_semi")
+        existing = existing.join(touched, partition_by, "left_semi")
         rows = rows.join(existing, keys, "left_anti")
     rows.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)

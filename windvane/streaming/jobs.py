@@ -122,7 +122,7 @@ def stream_windowed_averages(spark: SparkSession, folder: str, window_minutes: i
             new_max = carried.unionByName(rows.groupBy("partition").agg(F.max("record_time").alias("max_time"))) \
                 .groupBy("partition").agg(F.max("max_time").alias("max_time"))
             write_version(new_max, paths["partmax"], epoch_id)
-            marked = partials.join(F.broadcast(read_latest(spark, paths["partmax"], _PARTMAX)), "partition", "left") \
+            marked = partials.join(read_latest(spark, paths["partmax"], _PARTMAX), "partition", "left") \
                 .withColumn("_closed", F.col("max_time") >= F.col("window_start") + close_after).drop("max_time")
             write_epoch(finish_windows(marked.filter("_closed"), window_minutes), paths["emitted"], epoch_id)
             write_version(marked.filter(~F.col("_closed")).drop("_closed"), paths["open"], epoch_id)
@@ -164,7 +164,7 @@ def stream_dedupe_messages(spark: SparkSession, folder: str, topic: str = RAW_TO
         try:
             write_epoch(checked.filter(F.col("_new") & ~F.col("resent")).select(*ENVELOPE_COLUMNS), emitted, epoch_id)
             ends = checked.groupBy("partition").agg(F.max("timestamp").alias("_end"))
-            keep = checked.join(F.broadcast(ends), "partition").filter(F.col("timestamp") >= F.col("_end") - horizon)
+            keep = checked.join(ends, "partition").filter(F.col("timestamp") >= F.col("_end") - horizon)
             write_version(keep.select(*ENVELOPE_COLUMNS), state, epoch_id)
         finally:
             checked.unpersist()

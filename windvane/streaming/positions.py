@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from windvane.session import bounded_broadcast
+
 SNAPSHOT_SCHEMA = StructType([StructField("topic", StringType()), StructField("partition", IntegerType()),
                               StructField("start_after", LongType())])
 
@@ -38,7 +40,7 @@ def latest_snapshot(spark: SparkSession, stored: DataFrame, checkpoint: str) ->
 
 def after_snapshot(stream: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Stream rows past the saved end-of-log offsets of their partition."""
-    joined = stream.join(F.broadcast(snapshot), ["topic", "partition"], "left")
+    joined = stream.join(bounded_broadcast(snapshot, stored=True), ["topic", "partition"], "left")
     return joined.filter(F.col("start_after").isNull() | (F.col("offset") > F.col("start_after"))) \
         .drop("start_after")
 
