@@ -120,3 +120,31 @@ def location_queries_normalized(spark: SparkSession, folder: str) -> DataFrame:
         F.min("location_id").alias("location_id"),
         F.sort_array(F.collect_list("location_id")).alias("location_ids"),
         F.coalesce(F.bool_or(F.col("active")), F.lit(False)).alias("any_active"))
+
+
+def ingest_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered location, how far its data gets: lookups, kept lookups, raw and relay records.
+
+    One row per ``locations`` row. Lookups are distinct responses for its id;
+    records are distinct records whose key is ``weather-`` plus its query
+    exactly, on the raw topic and on the relay topic. Each side is reduced
+    to one row per location or key before the joins.
+    """
+    from windvane.operators.records import RECORD_ID, distinct_records
+    from windvane.schemas import KEY_PREFIX, RELAY_TOPIC
+    flat = flatten(_distinct_responses(spark, folder).select("response_id", "location_id", "status", "body"))
+    lookups = flat.groupBy("location_id").agg(F.count(F.lit(1)).alias("lookups"),
+                                              F.count(F.when(F.col("reason").isNull(), 1)).alias("kept_lookups"))
+    env = tables.envelopes(spark, folder).filter(F.col("topic").isin(RAW_TOPIC, RELAY_TOPIC)
+                                                 & F.col("key").isNotNull())
+    records = distinct_records(env.select(*RECORD_ID, "key", "timestamp")).groupBy("key").agg(
+        F.count(F.when(F.col("topic") == RAW_TOPIC, 1)).alias("raw_records"),
+        F.count(F.when(F.col("topic") == RELAY_TOPIC, 1)).alias("relayed_records"),
+        F.max(F.when(F.col("topic") == RELAY_TOPIC, F.col("timestamp"))).alias("last_relayed_at"))
+    locs = tables.locations(spark, folder).select(
+        "location_id", "query", F.concat(F.lit(KEY_PREFIX), F.col("query")).cast("binary").alias("key"))
+    out = locs.join(lookups, "location_id", "left").join(records, "key", "left")
+    return out.select("location_id", "query", F.coalesce("lookups", F.lit(0)).alias("lookups"),
+                      F.coalesce("kept_lookups", F.lit(0)).alias("kept_lookups"),
+                      F.coalesce("raw_records", F.lit(0)).alias("raw_records"),
+                      F.coalesce("relayed_records", F.lit(0)).alias("relayed_records"), "last_relayed_at")
