@@ -190,3 +190,16 @@ def test_archive_and_backfill_reruns_add_nothing(spark, tmp_path, folder):
     assert first == len({(r["topic"], r["partition"], r["offset"]) for r in load(folder, "envelopes")})
     once = topics.backfill_parsed_observations(spark, folder, out_b).count()
     assert topics.backfill_parsed_observations(spark, folder, out_b).count() == once == first
+
+
+def test_observation_sink_survives_a_full_replay(spark, tmp_path, folder):
+    import shutil
+    out = str(tmp_path / "sink")
+    jobs.start_observation_sink(jobs.envelope_stream(spark, folder), out).awaitTermination()
+    first = jobs.read_observation_sink(spark, out).count()
+    # Losing the checkpoint makes the next run read everything again; the table must not grow.
+    shutil.move(os.path.join(out, "checkpoint"), str(tmp_path / "old-checkpoint"))
+    jobs.start_observation_sink(jobs.envelope_stream(spark, folder), out).awaitTermination()
+    again = jobs.read_observation_sink(spark, out)
+    assert again.count() == first
+    assert again.select("partition", "offset").distinct().count() == first

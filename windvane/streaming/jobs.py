@@ -1,11 +1,14 @@
-"""Stateful stream jobs over the stored topics.
-
-Every job reads the envelope records as a file stream, keeps its state in
-versioned tables beside its checkpoint (``windvane.streaming.state``), and
-applies the exact batch rule of ``windvane.operators.streams`` to each
-micro-batch together with the carried state. The query functions run the
-stream to the end of the stored input (``availableNow``) and return the
-job's final output table.
+"""Stateful stream jobs over topics.
+
+Each job has two halves. ``start_<job>(records, out)`` starts a streaming
+query over any stream of envelope records (a topic folder through the file
+source, or a Kafka subscription) and returns the ``StreamingQuery``; its
+state lives in versioned tables below ``out`` beside the checkpoint
+(``windvane.streaming.state``), and each micro-batch applies the exact batch
+rule of ``windvane.operators.streams`` to the batch together with the
+carried state. ``read_<job>(spark, out)`` reads the job's output. The
+``<job>(spark, folder)`` functions run a job over a stored envelope table to
+the end of its input (``availableNow``) and return that output.
 """
 
 from __future__ import annotations
@@ -15,7 +18,9 @@ import posixpath
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from windvane.functions.clock import utc_minute
 from windvane.functions.observation import select_parsed
@@ -24,7 +29,8 @@ from windvane.operators.records import of_topic
 from windvane.operators.streams import (drop_late, finish_windows, merge_partials, resent_copies,
                                         silence_alerts, window_partials)
 from windvane.plans.weather import merge_current
-from windvane.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, OBSERVATION_FIELDS, RAW_TOPIC, RELAY_TOPIC
+from windvane.schemas import (ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, OBSERVATION_FIELDS, OBSERVATION_SCHEMA,
+                              RAW_TOPIC, RELAY_TOPIC)
 from windvane.session import job_folder, use_utc
 from windvane.sources.keyed import has_table, insert_missing
 from windvane.sources.topics import read_epochs, read_records_stream, write_epoch
@@ -43,73 +49,119 @@ def observation_stream(records: DataFrame, topic: str = RELAY_TOPIC) -> DataFram
                                 F.col("timestamp").alias("record_time")], F.col("value"), OBSERVATION_FIELDS)
 
 
-def _run(df: DataFrame, step, checkpoint: str, mode: str = "append") -> None:
-    (df.writeStream.outputMode(mode).foreachBatch(step).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+def _start(df: DataFrame, step, out: str, mode: str, available_now: bool) -> StreamingQuery:
+    writer = (df.writeStream.outputMode(mode).foreachBatch(step)
+              .option("checkpointLocation", posixpath.join(out, "checkpoint")))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def stream_current_conditions(spark: SparkSession, folder: str) -> DataFrame:
-    """A live table of each location's latest observation (record time, then offset).
+def _observation_fields() -> list[StructField]:
+    return [OBSERVATION_SCHEMA[f] for f in OBSERVATION_FIELDS]
+
+
+# Current conditions -------------------------------------------------------
+
+_CURRENT = StructType([StructField("location", StringType()), StructField("record_time", TimestampType()),
+                       StructField("partition", IntegerType()), StructField("offset", LongType()),
+                       *_observation_fields()])
+
 
-    A streaming aggregation keeps the latest observation per location in the
+def start_current_conditions(records: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
+    """Keep each location's latest observation (record time, then offset) in a table below ``out``.
+
+    A streaming aggregation holds the latest observation per location in the
     checkpointed state store; each micro-batch's updated rows are merged into
     the versioned table, where an older row never replaces a newer one.
     """
-    use_utc(spark)
-    out = job_folder(spark, "current_conditions_stream")
+    spark = records.sparkSession
     table = posixpath.join(out, "table")
-    obs = observation_stream(envelope_stream(spark, folder))
+    obs = observation_stream(records)
     cols = ["record_time", "partition", "offset", *OBSERVATION_FIELDS]
     latest = obs.groupBy("location").agg(F.max_by(F.struct(*cols), F.struct("record_time", "offset")).alias("o"))
-    schema = StructType([StructField("location", obs.schema["location"].dataType)] +
-                        [obs.schema[c] for c in cols])
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        current = read_latest(spark, table, schema, before=epoch_id)
+        current = read_latest(spark, table, _CURRENT, before=epoch_id)
         write_version(merge_current(current, batch.select("location", "o.*")), table, epoch_id)
 
-    _run(latest, upsert, posixpath.join(out, "checkpoint"), mode="update")
-    return read_latest(spark, table, schema).select("location", "record_time", *OBSERVATION_FIELDS)
+    return _start(latest, upsert, out, "update", available_now)
 
 
-def stream_topic_throughput(spark: SparkSession, folder: str) -> DataFrame:
-    """Per topic and UTC minute of record time: records, value bytes and null values, every row counted."""
+def read_current_conditions(spark: SparkSession, out: str) -> DataFrame:
+    return read_latest(spark, posixpath.join(out, "table"), _CURRENT).select(
+        "location", "record_time", *OBSERVATION_FIELDS)
+
+
+def stream_current_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """A live table of each location's latest relayed observation."""
     use_utc(spark)
-    out = job_folder(spark, "topic_throughput")
+    out = job_folder(spark, "current_conditions_stream")
+    start_current_conditions(envelope_stream(spark, folder), out).awaitTermination()
+    return read_current_conditions(spark, out)
+
+
+# Topic throughput ---------------------------------------------------------
+
+_THROUGHPUT = StructType([StructField("topic", StringType()), StructField("minute", TimestampType()),
+                          StructField("records", LongType()), StructField("value_bytes", LongType()),
+                          StructField("null_values", LongType())])
+
+
+def start_topic_throughput(records: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
+    """Per topic and UTC minute of record time: records, value bytes and null values, every row counted."""
+    spark = records.sparkSession
     table = posixpath.join(out, "table")
-    counts = envelope_stream(spark, folder).groupBy("topic", utc_minute(F.col("timestamp")).alias("minute")).agg(
+    counts = records.groupBy("topic", utc_minute(F.col("timestamp")).alias("minute")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("long")
         .alias("value_bytes"), F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"))
-    schema = counts.schema
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        current = read_latest(spark, table, schema, before=epoch_id)
+        current = read_latest(spark, table, _THROUGHPUT, before=epoch_id)
         kept = current.join(batch.select("topic", "minute"), ["topic", "minute"], "left_anti")
         write_version(kept.unionByName(batch), table, epoch_id)
 
-    _run(counts, upsert, posixpath.join(out, "checkpoint"), mode="update")
-    return read_latest(spark, table, schema)
+    return _start(counts, upsert, out, "update", available_now)
+
+
+def read_topic_throughput(spark: SparkSession, out: str) -> DataFrame:
+    return read_latest(spark, posixpath.join(out, "table"), _THROUGHPUT)
+
+
+def stream_topic_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-minute record and byte counts of every topic, from the stored records as a stream."""
+    use_utc(spark)
+    out = job_folder(spark, "topic_throughput")
+    start_topic_throughput(envelope_stream(spark, folder), out).awaitTermination()
+    return read_topic_throughput(spark, out)
 
 
+# Windowed averages --------------------------------------------------------
+
 _PARTMAX = StructType([StructField("partition", IntegerType()), StructField("max_time", TimestampType())])
+_OPEN = StructType([StructField("location", StringType()), StructField("window_start", TimestampType()),
+                    StructField("n", LongType()), StructField("sum_t", DoubleType()), StructField("n_t", LongType()),
+                    StructField("sum_h", DoubleType()), StructField("n_h", LongType()),
+                    StructField("max_w", DoubleType()), StructField("partition", IntegerType())])
+_WINDOWS = StructType([StructField("location", StringType()), StructField("window_start", TimestampType()),
+                       StructField("window_end", TimestampType()), StructField("observations", LongType()),
+                       StructField("avg_temperature_c", DoubleType()), StructField("avg_humidity", DoubleType()),
+                       StructField("max_wind_kph", DoubleType())])
 
 
-def stream_windowed_averages(spark: SparkSession, folder: str, window_minutes: int = 10,
-                             lateness_minutes: int = 30) -> DataFrame:
-    """Tumbling windows per location with average measures, records too late for their partition left out.
+def _window_paths(out: str) -> dict[str, str]:
+    return {k: posixpath.join(out, k) for k in ("open", "partmax", "emitted", "flushed")}
+
+
+def start_windowed_averages(records: DataFrame, out: str, window_minutes: int = 10, lateness_minutes: int = 30,
+                            available_now: bool = True) -> StreamingQuery:
+    """Tumbling windows per location with average measures; records too late for their partition left out.
 
     A record is late when it is more than the lateness behind the largest
     record time at smaller offsets of its partition. A window is emitted
     once, when its partition's largest record time passes the window's end
-    plus the lateness; the windows still open when a bounded run reaches the
-    end of its input are emitted then.
+    plus the lateness.
     """
-    use_utc(spark)
-    out = job_folder(spark, "windowed_averages")
-    paths = {k: posixpath.join(out, k) for k in ("open", "partmax", "emitted", "flushed")}
-    obs = observation_stream(envelope_stream(spark, folder))
-    probe = window_partials(spark.createDataFrame([], obs.schema))
-    open_schema = probe.schema
+    spark = records.sparkSession
+    paths = _window_paths(out)
     close_after = F.make_dt_interval(mins=F.lit(window_minutes + lateness_minutes))
 
     def step(batch: DataFrame, epoch_id: int) -> None:
@@ -117,7 +169,7 @@ def stream_windowed_averages(spark: SparkSession, folder: str, window_minutes: i
         try:
             carried = read_latest(spark, paths["partmax"], _PARTMAX, before=epoch_id)
             kept = drop_late(rows, lateness_minutes, carried)
-            previous = read_latest(spark, paths["open"], open_schema, before=epoch_id)
+            previous = read_latest(spark, paths["open"], _OPEN, before=epoch_id)
             partials = merge_partials(previous.unionByName(window_partials(kept, window_minutes)))
             new_max = carried.unionByName(rows.groupBy("partition").agg(F.max("record_time").alias("max_time"))) \
                 .groupBy("partition").agg(F.max("max_time").alias("max_time"))
@@ -129,20 +181,38 @@ def stream_windowed_averages(spark: SparkSession, folder: str, window_minutes: i
         finally:
             rows.unpersist()
 
-    _run(obs, step, posixpath.join(out, "checkpoint"))
-    emitted_schema = finish_windows(probe, window_minutes).schema
-    still_open = read_latest(spark, paths["open"], open_schema)
-    finish_windows(still_open, window_minutes).write.parquet(paths["flushed"])
-    return read_epochs(spark, paths["emitted"], emitted_schema).unionByName(
-        spark.read.schema(emitted_schema).parquet(paths["flushed"]))
+    return _start(observation_stream(records), step, out, "append", available_now)
 
 
-_RECENT = ENVELOPE_SCHEMA
+def flush_windowed_averages(spark: SparkSession, out: str, window_minutes: int = 10) -> None:
+    """Emit the windows still open, for a bounded run that has reached the end of its input."""
+    still_open = read_latest(spark, _window_paths(out)["open"], _OPEN)
+    finish_windows(still_open, window_minutes).write.parquet(_window_paths(out)["flushed"])
 
 
-def stream_dedupe_messages(spark: SparkSession, folder: str, topic: str = RAW_TOPIC,
-                           horizon_minutes: int = 10) -> DataFrame:
-    """The raw topic stream without re-sent copies.
+def read_windowed_averages(spark: SparkSession, out: str) -> DataFrame:
+    paths = _window_paths(out)
+    emitted = read_epochs(spark, paths["emitted"], _WINDOWS)
+    if not has_table(spark, paths["flushed"]):
+        return emitted
+    return emitted.unionByName(spark.read.schema(_WINDOWS).parquet(paths["flushed"]))
+
+
+def stream_windowed_averages(spark: SparkSession, folder: str, window_minutes: int = 10,
+                             lateness_minutes: int = 30) -> DataFrame:
+    """10-minute windows per location over the relayed observations, tolerating 30 minutes of lateness."""
+    use_utc(spark)
+    out = job_folder(spark, "windowed_averages")
+    start_windowed_averages(envelope_stream(spark, folder), out, window_minutes, lateness_minutes).awaitTermination()
+    flush_windowed_averages(spark, out, window_minutes)
+    return read_windowed_averages(spark, out)
+
+
+# Re-sent copies -----------------------------------------------------------
+
+def start_dedupe_messages(records: DataFrame, out: str, topic: str = RAW_TOPIC, horizon_minutes: int = 10,
+                          available_now: bool = True) -> StreamingQuery:
+    """The topic's records without re-sent copies, appended per micro-batch below ``out``.
 
     A record is dropped when its (partition, offset) was seen before, or when
     a record at a smaller offset of its partition carries the same key and
@@ -150,14 +220,13 @@ def stream_dedupe_messages(spark: SparkSession, folder: str, topic: str = RAW_TO
     the last horizon (per partition, by record time) are the checkpointed
     state; older ones expire.
     """
-    use_utc(spark)
-    out = job_folder(spark, "stream_dedupe")
+    spark = records.sparkSession
     state, emitted = posixpath.join(out, "recent"), posixpath.join(out, "emitted")
     horizon = F.make_dt_interval(mins=F.lit(horizon_minutes))
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        recent = read_latest(spark, state, _RECENT, before=epoch_id)
-        fresh = of_topic(batch, topic).distinct().join(
+        recent = read_latest(spark, state, ENVELOPE_SCHEMA, before=epoch_id)
+        fresh = of_topic(batch, topic).select(*ENVELOPE_COLUMNS).distinct().join(
             recent.select("partition", "offset"), ["partition", "offset"], "left_anti")
         both = recent.withColumn("_new", F.lit(False)).unionByName(fresh.withColumn("_new", F.lit(True)))
         checked = resent_copies(both, horizon_minutes).persist(StorageLevel.MEMORY_AND_DISK)
@@ -169,28 +238,41 @@ def stream_dedupe_messages(spark: SparkSession, folder: str, topic: str = RAW_TO
         finally:
             checked.unpersist()
 
-    _run(envelope_stream(spark, folder), step, posixpath.join(out, "checkpoint"))
-    return read_epochs(spark, emitted, _RECENT)
+    return _start(records, step, out, "append", available_now)
+
+
+def read_dedupe_messages(spark: SparkSession, out: str) -> DataFrame:
+    return read_epochs(spark, posixpath.join(out, "emitted"), ENVELOPE_SCHEMA)
 
 
+def stream_dedupe_messages(spark: SparkSession, folder: str, topic: str = RAW_TOPIC,
+                           horizon_minutes: int = 10) -> DataFrame:
+    """The raw topic stream without re-sent copies within a ten-minute horizon."""
+    use_utc(spark)
+    out = job_folder(spark, "stream_dedupe")
+    start_dedupe_messages(envelope_stream(spark, folder), out, topic, horizon_minutes).awaitTermination()
+    return read_dedupe_messages(spark, out)
+
+
+# Silence alerts -----------------------------------------------------------
+
 _LAST = StructType([StructField("location", StringType()), StructField("record_time", TimestampType())])
+_ALERTS = StructType([StructField("location", StringType()), StructField("last_seen", TimestampType()),
+                      StructField("alert_at", TimestampType())])
 
 
-def stream_stale_alerts(spark: SparkSession, folder: str, gap_hours: int = 2) -> DataFrame:
+def start_stale_alerts(records: DataFrame, out: str, gap_hours: int = 2, topic: str = RELAY_TOPIC,
+                       available_now: bool = True) -> StreamingQuery:
     """An alert whenever a location goes ``gap_hours`` of record time without an observation.
 
     State per location is the time of its latest observation (its timer),
-    plus the topic's latest record time, which is the clock timers fire on.
-    Each batch appends the alerts it raises; an alert is identified by
+    and the latest record time overall is the clock timers fire on. Each
+    batch appends the alerts it raises; an alert is identified by
     (location, last_seen), and one raised twice is the same row.
     """
-    use_utc(spark)
-    out = job_folder(spark, "stale_alerts")
+    spark = records.sparkSession
     last_path, alerts_path = posixpath.join(out, "last_seen"), posixpath.join(out, "alerts")
-    alert_schema = StructType([StructField("location", StringType()), StructField("last_seen", TimestampType()),
-                               StructField("alert_at", TimestampType())])
-    records = of_topic(envelope_stream(spark, folder), RELAY_TOPIC).filter(
-        F.col("key").isNotNull() & (F.length("key") > 0)).select(
+    keyed = of_topic(records, topic).filter(F.col("key").isNotNull() & (F.length("key") > 0)).select(
         "partition", "offset", key_text(F.col("key")).alias("location"), F.col("timestamp").alias("record_time"))
 
     def step(batch: DataFrame, epoch_id: int) -> None:
@@ -200,37 +282,66 @@ def stream_stale_alerts(spark: SparkSession, folder: str, gap_hours: int = 2) ->
         try:
             end = times.agg(F.max("record_time")).scalar()
             write_epoch(silence_alerts(times, end, gap_hours), alerts_path, epoch_id)
-            write_version(times.groupBy("location").agg(F.max("record_time").alias("record_time")), last_path, epoch_id)
+            write_version(times.groupBy("location").agg(F.max("record_time").alias("record_time")), last_path,
+                          epoch_id)
         finally:
             times.unpersist()
 
-    _run(records, step, posixpath.join(out, "checkpoint"))
-    return read_epochs(spark, alerts_path, alert_schema).distinct()
+    return _start(keyed, step, out, "append", available_now)
 
 
-def idempotent_observation_sink(spark: SparkSession, folder: str, bucket_width: int = 1 << 20) -> DataFrame:
-    """Parsed relay-topic observations upserted into a table keyed by (partition, offset).
+def read_stale_alerts(spark: SparkSession, out: str) -> DataFrame:
+    return read_epochs(spark, posixpath.join(out, "alerts"), _ALERTS).distinct()
+
+
+def stream_stale_alerts(spark: SparkSession, folder: str, gap_hours: int = 2) -> DataFrame:
+    """Silence alerts per location over the relay topic, from the stored records as a stream."""
+    use_utc(spark)
+    out = job_folder(spark, "stale_alerts")
+    start_stale_alerts(envelope_stream(spark, folder), out, gap_hours).awaitTermination()
+    return read_stale_alerts(spark, out)
+
+
+# Observation sink ---------------------------------------------------------
+
+_SINK = StructType([StructField("partition", IntegerType()), StructField("offset", LongType()),
+                    StructField("record_time", TimestampType()), StructField("key", StringType()),
+                    StructField("offset_range", LongType()), *_observation_fields()])
+_SINK_COLUMNS = ["partition", "offset", "record_time", "key", *OBSERVATION_FIELDS]
+
+
+def start_observation_sink(records: DataFrame, out: str, topic: str = RELAY_TOPIC, bucket_width: int = 1 << 20,
+                           available_now: bool = True) -> StreamingQuery:
+    """Parsed observations upserted into a table keyed by (partition, offset) below ``out``.
 
     The table is stored by partition and offset range; each micro-batch keeps
     only positions absent from the ranges it touches (only those are read)
     and appends them, so repeats, replayed batches and restarts never add a
     second row for a position.
     """
-    use_utc(spark)
-    out = job_folder(spark, "observation_sink")
     table = posixpath.join(out, "table")
-    rows = select_parsed(of_topic(envelope_stream(spark, folder), RELAY_TOPIC), [
+    rows = select_parsed(of_topic(records, topic), [
         "partition", "offset", F.col("timestamp").alias("record_time"),
         key_text(F.col("key"), empty_as_null=False).alias("key"),
         F.floor(F.col("offset") / F.lit(bucket_width)).cast("long").alias("offset_range")],
         F.col("value"), OBSERVATION_FIELDS)
-    schema = rows.schema
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         insert_missing(batch.distinct(), table, ["partition", "offset_range", "offset"], ["partition", "offset_range"])
 
-    _run(rows, upsert, posixpath.join(out, "checkpoint"))
-    cols = ["partition", "offset", "record_time", "key", *OBSERVATION_FIELDS]
+    return _start(rows, upsert, out, "append", available_now)
+
+
+def read_observation_sink(spark: SparkSession, out: str) -> DataFrame:
+    table = posixpath.join(out, "table")
     if not has_table(spark, table):
-        return spark.createDataFrame([], schema).select(*cols)
-    return spark.read.schema(schema).parquet(table).select(*cols)
+        return spark.createDataFrame([], _SINK).select(*_SINK_COLUMNS)
+    return spark.read.schema(_SINK).parquet(table).select(*_SINK_COLUMNS)
+
+
+def idempotent_observation_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed relay-topic observations in a table keyed by record position, without duplicates."""
+    use_utc(spark)
+    out = job_folder(spark, "observation_sink")
+    start_observation_sink(envelope_stream(spark, folder), out).awaitTermination()
+    return read_observation_sink(spark, out)
