@@ -16,18 +16,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-spread a scan over the session's cores when it has fewer partitions than that.
-
-    A large table scans into many splits and is returned unchanged. A small
-    one stored as a single row group would otherwise run every narrow step
-    (JSON checks and parsing) in one task. Spreading by the record's
-    identity also satisfies the later aggregate that removes copies, so that
-    step needs no second shuffle; filters and column pruning still reach the
-    scan below it.
+def spread(df: DataFrame, keys: list[str], under: int = 4) -> DataFrame:
+    """Hash-spread a scan over the session's cores when it is badly under-parallel.
+
+    A table that scans into at least a quarter as many splits as there are
+    cores is returned unchanged: on a cluster the scan is already wide, and a
+    shuffle of the whole table would only add work. A small table stored as
+    one row group would otherwise run every narrow step (JSON checks and
+    parsing) in one task. Spreading by the record's identity also satisfies
+    the later aggregate that removes copies, so that step needs no second
+    shuffle; filters and column pruning still reach the scan below it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * under >= cores:
         return df
     return df.repartition(cores, *keys)
 
