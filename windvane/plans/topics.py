@@ -197,7 +197,8 @@ def topic_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed:
     return distinct_records(tables.envelopes(spark, folder).filter(u < F.lit(fraction)))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated as DuckDB SQL over the stored tables (registered as views under
+# their names); the tests compare each job with its statement.
 
 DEDUPE_ENVELOPES_SQL = """
 SELECT DISTINCT key, value, topic, partition, "offset", "timestamp", timestampType FROM envelopes

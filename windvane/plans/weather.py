@@ -264,7 +264,8 @@ def write_current(merged: DataFrame, table: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(table, f"v={version}"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated as DuckDB SQL over the stored tables (registered as views under
+# their names); the tests compare each job with its statement.
 
 STALE_LOCATIONS_SQL = """
 WITH r AS (SELECT DISTINCT partition, "offset", key, "timestamp" FROM envelopes
