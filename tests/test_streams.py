@@ -203,3 +203,17 @@ def test_observation_sink_survives_a_full_replay(spark, tmp_path, folder):
     again = jobs.read_observation_sink(spark, out)
     assert again.count() == first
     assert again.select("partition", "offset").distinct().count() == first
+
+
+def test_parse_gives_the_same_rows_in_batch_and_stream(spark, tmp_path, folder):
+    from windvane.streaming.parse import parse_records
+    env = spark.read.parquet(os.path.join(folder, "envelopes.parquet"))
+    def key(r):
+        return tuple("NaN" if isinstance(v, float) and v != v else v for v in r)
+
+    batch = Counter(key(r) for r in parse_records(env.filter(F.col("topic") == "weather-spark-topic")).collect())
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    stream = read_records_stream(spark, folder, file_name="envelopes.parquet").filter(
+        F.col("topic") == "weather-spark-topic")
+    start_parse_stream(stream, sink, ckpt).awaitTermination()
+    assert Counter(key(r) for r in spark.read.parquet(sink).collect()) == batch

@@ -10,7 +10,6 @@ write the responses once before using them.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -71,12 +70,3 @@ def lookup_locations(locations: DataFrame, fetch: Fetch, partitions: int | None
     if partitions:
         rows = rows.repartition(partitions)
     return rows.mapInPandas(_lookup_batches(fetch), RESPONSE_SCHEMA)
-
-
-def parse_body(body: str) -> dict | None:
-    """The body as a JSON object, or None."""
-    try:
-        data = json.loads(body)
-    except (TypeError, ValueError):
-        return None
-    return data if isinstance(data, dict) else None

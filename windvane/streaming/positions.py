@@ -43,7 +43,3 @@ def after_snapshot(stream: DataFrame, snapshot: DataFrame) -> DataFrame:
     joined = stream.join(bounded_broadcast(snapshot, stored=True), ["topic", "partition"], "left")
     return joined.filter(F.col("start_after").isNull() | (F.col("offset") > F.col("start_after"))) \
         .drop("start_after")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
