@@ -217,3 +217,11 @@ def test_parse_gives_the_same_rows_in_batch_and_stream(spark, tmp_path, folder):
         F.col("topic") == "weather-spark-topic")
     start_parse_stream(stream, sink, ckpt).awaitTermination()
     assert Counter(key(r) for r in spark.read.parquet(sink).collect()) == batch
+
+
+def test_relay_can_stop_on_malformed_payloads(spark, tmp_path, folder):
+    from pyspark.errors import StreamingQueryException
+    src = read_records_stream(spark, folder, file_name="envelopes.parquet")
+    query = start_relay(src, str(tmp_path / "strict"), on_malformed="fail")
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()

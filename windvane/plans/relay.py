@@ -96,19 +96,31 @@ def forwarded_rows(checked: DataFrame, target: str) -> DataFrame:
 
 def start_relay(source: DataFrame, out: str, source_topic: str = RAW_TOPIC,
                 target_topic: str | None = RELAY_TOPIC, group: str = "weather-group",
-                available_now: bool = True):
+                available_now: bool = True, on_malformed: str = "quarantine"):
     """Start the relay over a stream of records; returns the StreamingQuery.
 
     Outputs below ``out``: ``topics/<target>`` (forwarded messages), ``audit``,
-    ``quarantine``; the group's position is ``checkpoints/<group>``.
+    ``quarantine``; the group's position is ``checkpoints/<group>``. With
+    ``on_malformed="fail"`` a malformed payload stops the query instead of
+    being quarantined; the failed batch is not committed, so a restart reads
+    it again.
     """
+    if on_malformed not in ("quarantine", "fail"):
+        raise ValueError("on_malformed must be 'quarantine' or 'fail'")
     target, why_off = forwarding_target(source_topic, target_topic)
     if why_off:
         log.warning("relay from %s: %s", source_topic, why_off)
     paths = relay_paths(out, target)
 
     def relay_batch(batch: DataFrame, epoch_id: int) -> None:
-        checked = classify(of_topic(batch, source_topic)).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = classify(of_topic(batch, source_topic))
+        if on_malformed == "fail":
+            checked = checked.withColumn("value_class", F.when(
+                F.col("value_class") == MALFORMED,
+                F.raise_error(F.format_string("malformed payload at %s partition %d offset %d",
+                                              F.col("topic"), F.col("partition"), F.col("offset")))
+            ).otherwise(F.col("value_class")).cast("string"))
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_epoch(audit_rows(checked, target), paths["audit"], epoch_id)
             write_epoch(quarantine_rows(checked), paths["quarantine"], epoch_id)
