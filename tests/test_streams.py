@@ -225,3 +225,29 @@ def test_relay_can_stop_on_malformed_payloads(spark, tmp_path, folder):
     query = start_relay(src, str(tmp_path / "strict"), on_malformed="fail")
     with pytest.raises(StreamingQueryException):
         query.awaitTermination()
+
+
+def test_first_copies_against_pairwise_rule(spark):
+    import random
+    from datetime import datetime
+    from windvane.operators.streams import first_copies
+    # Made-up records: a few keys and values re-sent at chosen gaps, some exactly on the horizon.
+    rnd = random.Random(3)
+    base = datetime(2026, 3, 5, 11, 55)
+    rows, offset = [], 0
+    for _ in range(400):
+        key = rnd.choice([None, b"", b"weather-A", b"weather-B"])
+        value = rnd.choice([None, b"{}", b'{"t":1}'])
+        ts = base + timedelta(seconds=rnd.choice([0, 1, 299, 300, 599, 600, 601, 1200, 3000]) * rnd.randint(0, 3))
+        offset += rnd.randint(1, 3)
+        rows.append((key, value, "weather-topic", rnd.randint(0, 1), offset, ts, 0))
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
+                                     "timestamp timestamp, timestampType int")
+    want = set()
+    for r in rows:
+        copied = any(o[3] == r[3] and o[0] == r[0] and o[1] == r[1] and o[4] < r[4]
+                     and abs((o[5] - r[5]).total_seconds()) <= 600 for o in rows)
+        if not copied:
+            want.add((r[3], r[4]))
+    got = {(r.partition, r.offset) for r in first_copies(df, 10).collect()}
+    assert got == want

@@ -7,7 +7,7 @@ steps go through the bucketed helpers of ``ordered``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windvane.operators.ordered import offset_bucket, time_bucket, with_previous, with_running_max
@@ -15,37 +15,35 @@ from windvane.operators.ordered import offset_bucket, time_bucket, with_previous
 WINDOW_US = 600_000_000
 
 
-def resent_copies(records: DataFrame, horizon_minutes: int = 10) -> DataFrame:
-    """Distinct records with ``resent``: an earlier-offset record of the partition has the same
-    key and value bytes (null equals null) and a record time at most the horizon apart.
+def first_copies(records: DataFrame, horizon_minutes: int = 10) -> DataFrame:
+    """The distinct records that are not re-sent copies.
 
-    Records are bucketed by time in horizon-wide slots; each record is also
-    offered to the neighbouring slots as a reference, so one ordered window
-    per (partition, key, value, slot) answers the question with a running
-    maximum (references from the slot below), a running minimum (from the
-    slot above) and a running count (from the same slot).
+    A record is a re-sent copy when an earlier-offset record of its partition
+    carries the same key and value bytes (null equals null) with a record time
+    at most the horizon apart. Records are placed in horizon-wide time slots.
+    Within one (partition, key, value, slot) every record but the one with the
+    smallest offset is a copy, since any two times in a slot are closer than
+    the horizon; a hash aggregate with a map-side step finds that record, so a
+    message re-sent any number of times collapses before the shuffle. Only
+    those representatives are then checked against the records of the two
+    neighbouring slots: each record is offered to at most two of them, so the
+    work stays linear, and a hot group is a skewed join that AQE splits.
     """
-    width = horizon_minutes * 60_000_000
-    horizon = F.lit(width)
-    us = F.unix_micros("timestamp")
-    slot = F.floor(us / horizon)
-    base = records.withColumn("_us", us).withColumn("_slot", slot)
-    roles = F.array(F.struct(F.col("_slot").alias("tb"), F.lit(0).alias("role")),
-                    F.struct((F.col("_slot") + 1).alias("tb"), F.lit(-1).alias("role")),
-                    F.struct((F.col("_slot") - 1).alias("tb"), F.lit(1).alias("role")))
-    offered = base.select("*", F.explode(roles).alias("_r")).select("*", "_r.tb", "_r.role").drop("_r")
-    key_null = F.col("key").isNull()
-    value_null = F.col("value").isNull()
-    w = (Window.partitionBy("partition", key_null, F.coalesce("key", F.lit(b"")), value_null,
-                            F.coalesce("value", F.lit(b"")), "tb")
-         .orderBy("offset").rowsBetween(Window.unboundedPreceding, -1))
-    scanned = offered.select(
-        "*", F.max(F.when(F.col("role") == -1, F.col("_us"))).over(w).alias("_below"),
-        F.min(F.when(F.col("role") == 1, F.col("_us"))).over(w).alias("_above"),
-        F.count(F.when(F.col("role") == 0, 1)).over(w).alias("_same")).filter(F.col("role") == 0)
-    resent = ((F.col("_same") > 0) | (F.col("_below") >= F.col("_us") - horizon)
-              | (F.col("_above") <= F.col("_us") + horizon))
-    return scanned.select(*records.columns, F.coalesce(resent, F.lit(False)).alias("resent"))
+    width = F.lit(horizon_minutes * 60_000_000)
+    cols = records.columns
+    group = ["partition", "_kn", "_k", "_vn", "_v"]
+    base = records.select("*", F.col("key").isNull().alias("_kn"), F.coalesce("key", F.lit(b"")).alias("_k"),
+                          F.col("value").isNull().alias("_vn"), F.coalesce("value", F.lit(b"")).alias("_v"),
+                          F.unix_micros("timestamp").alias("_us")).withColumn("_slot", F.floor(F.col("_us") / width))
+    reps = base.groupBy(*group, "_slot").agg(F.min_by(F.struct(*cols, "_us"), F.col("offset")).alias("_r")) \
+        .select(*[c for c in group if c != "partition"], "_slot", "_r.*")
+    offered = base.select(*group, F.col("offset").alias("_o"), "_us",
+                          F.explode(F.array(F.col("_slot") + 1, F.col("_slot") - 1)).alias("_slot"))
+    probes = reps.select(*group, "_slot", F.col("offset").alias("_rep_offset"), F.col("_us").alias("_rep_us"))
+    hits = offered.join(probes, [*group, "_slot"]).filter(
+        (F.col("_o") < F.col("_rep_offset")) & (F.abs(F.col("_us") - F.col("_rep_us")) <= width)
+    ).select(*group, "_slot").distinct()
+    return reps.join(hits, [*group, "_slot"], "left_anti").select(*cols)
 
 
 def drop_late(obs: DataFrame, lateness_minutes: int = 30, carried: DataFrame | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from windvane.functions.clock import utc_minute
 from windvane.functions.observation import select_parsed
 from windvane.functions.payloads import key_text
 from windvane.operators.records import of_topic
-from windvane.operators.streams import (drop_late, finish_windows, merge_partials, resent_copies,
+from windvane.operators.streams import (drop_late, finish_windows, first_copies, merge_partials,
                                         silence_alerts, window_partials)
 from windvane.plans.weather import merge_current
 from windvane.schemas import (ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, OBSERVATION_FIELDS, OBSERVATION_SCHEMA,
@@ -228,15 +228,16 @@ def start_dedupe_messages(records: DataFrame, out: str, topic: str = RAW_TOPIC,
         recent = read_latest(spark, state, ENVELOPE_SCHEMA, before=epoch_id)
         fresh = of_topic(batch, topic).select(*ENVELOPE_COLUMNS).distinct().join(
             recent.select("partition", "offset"), ["partition", "offset"], "left_anti")
-        both = recent.withColumn("_new", F.lit(False)).unionByName(fresh.withColumn("_new", F.lit(True)))
-        checked = resent_copies(both, horizon_minutes).persist(StorageLevel.MEMORY_AND_DISK)
+        both = recent.withColumn("_new", F.lit(False)).unionByName(fresh.withColumn("_new", F.lit(True))) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_epoch(checked.filter(F.col("_new") & ~F.col("resent")).select(*ENVELOPE_COLUMNS), emitted, epoch_id)
-            ends = checked.groupBy("partition").agg(F.max("timestamp").alias("_end"))
-            keep = checked.join(ends, "partition").filter(F.col("timestamp") >= F.col("_end") - horizon)
+            kept = first_copies(both, horizon_minutes).filter(F.col("_new"))
+            write_epoch(kept.select(*ENVELOPE_COLUMNS), emitted, epoch_id)
+            ends = both.groupBy("partition").agg(F.max("timestamp").alias("_end"))
+            keep = both.join(ends, "partition").filter(F.col("timestamp") >= F.col("_end") - horizon)
             write_version(keep.select(*ENVELOPE_COLUMNS), state, epoch_id)
         finally:
-            checked.unpersist()
+            both.unpersist()
 
     return _start(records, step, out, "append", available_now)
 
