@@ -168,6 +168,8 @@ def test_relay_loop_guard_and_forwarding(spark, tmp_path, folder):
     out = str(tmp_path / "guard")
     start_relay(src, out, "weather-topic", "weather-topic").awaitTermination()
     assert not os.path.exists(relay_paths(out, "weather-topic")["target"])
+    reason = spark.read.parquet(relay_paths(out, None)["forwarding_off"]).first().reason
+    assert "loop" in reason
     audit = spark.read.parquet(relay_paths(out, None)["audit"])
     rows = [r for r in load(folder, "envelopes") if r["topic"] == "weather-topic"]
     assert audit.count() == len(rows)

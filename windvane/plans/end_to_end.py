@@ -19,10 +19,16 @@ from windvane.sources import tables
 from windvane.sources.topics import read_records_stream
 from windvane.streaming.parse import start_parse_stream
 
+# Topic folders hold Parquet files, some in per-batch subfolders.
 _MESSAGE_FILES = "*.parquet"
 
 
 def run_end_to_end(responses: DataFrame, out: str) -> DataFrame:
+    """Publish ``responses`` to the raw topic, relay it, parse the relay topic; returns the parsed rows.
+
+    Topic folders, checkpoints (one per hop), audit, quarantine and dropped
+    lookups are written below ``out``.
+    """
     spark = responses.sparkSession
     publish(responses, out, RAW_TOPIC)
     raw = read_records_stream(spark, posixpath.join(out, "topics", RAW_TOPIC), file_name=_MESSAGE_FILES)

@@ -108,9 +108,13 @@ def start_relay(source: DataFrame, out: str, source_topic: str = RAW_TOPIC,
     if on_malformed not in ("quarantine", "fail"):
         raise ValueError("on_malformed must be 'quarantine' or 'fail'")
     target, why_off = forwarding_target(source_topic, target_topic)
+    paths = relay_paths(out, target)
     if why_off:
         log.warning("relay from %s: %s", source_topic, why_off)
-    paths = relay_paths(out, target)
+        spark = source.sparkSession
+        spark.createDataFrame([(source_topic, target_topic, why_off)],
+                              "source string, target string, reason string").write.mode("ignore").parquet(
+            paths["forwarding_off"])
 
     def relay_batch(batch: DataFrame, epoch_id: int) -> None:
         checked = classify(of_topic(batch, source_topic))
@@ -137,7 +141,8 @@ def start_relay(source: DataFrame, out: str, source_topic: str = RAW_TOPIC,
 
 def relay_paths(out: str, target: str | None) -> dict[str, str]:
     return {"audit": posixpath.join(out, "audit"), "quarantine": posixpath.join(out, "quarantine"),
-            "target": posixpath.join(out, "topics", target or "_none")}
+            "target": posixpath.join(out, "topics", target or "_none"),
+            "forwarding_off": posixpath.join(out, "forwarding_off")}
 
 
 def _envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
