@@ -52,15 +52,15 @@ def city_climate_clusters(spark: SparkSession, folder: str, k: int = 5, min_obs:
     obs = _obs(spark, folder, MEASURES)
     ok = obs.filter(finite(F.col("temperature_c")).isNotNull() & finite(F.col("humidity")).isNotNull()
                     & finite(F.col("wind_kph")).isNotNull())
-    per_loc = ok.groupBy("location").agg(F.count(F.lit(1)).alias("_n"),
-                                         *[F.avg(m).alias(m) for m in MEASURES]).filter(F.col("_n") >= min_obs)
+    per_loc = materialize(ok.groupBy("location").agg(F.count(F.lit(1)).alias("_n"), *[
+        F.avg(m).alias(m) for m in MEASURES]).filter(F.col("_n") >= min_obs))
     stats = per_loc.agg(*[F.avg(m).alias(f"{m}_mu") for m in MEASURES],
                         *[F.stddev_pop(m).alias(f"{m}_sd") for m in MEASURES]).first()
     names = ["f_temperature", "f_humidity", "f_wind"]
-    # Per-location features are small (one row per location); checkpoint them once to cut lineage.
-    feats = per_loc.select("location", *[
+    # One row per location, read by every round: written once.
+    feats = materialize(per_loc.select("location", *[
         ((F.col(m) - F.lit(stats[f"{m}_mu"])) / F.lit(stats[f"{m}_sd"] or 1.0)).alias(n)
-        for m, n in zip(MEASURES, names)]).checkpoint(eager=True)
+        for m, n in zip(MEASURES, names)]))
     model = KMeans(k=k, seed=seed, featuresCol="_v").fit(
         VectorAssembler(inputCols=names, outputCol="_v").transform(feats))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
@@ -71,7 +71,8 @@ def city_climate_clusters(spark: SparkSession, folder: str, k: int = 5, min_obs:
         means = {r["cluster"]: [r[n] for n in names] for r in
                  assigned.groupBy("cluster").agg(*[F.avg(n).alias(n) for n in names]).collect()}
         new_centers = [means.get(j, centers[j]) for j in range(len(centers))]
-        if new_centers == previous:
+        if previous is not None and max(abs(a - b) for p, q in zip(previous, new_centers)
+                                        for a, b in zip(p, q)) < 1e-12:
             break
         previous, centers = new_centers, new_centers
     cluster, _ = _assign(names, centers)
