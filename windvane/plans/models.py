@@ -92,7 +92,7 @@ def condition_classifier(spark: SparkSession, folder: str, trees: int = 40, dept
     rows = obs.select("partition", "offset", "record_time", trim_lower(F.col("condition")).alias("label"),
                       *[finite(F.col(m)).alias(m) for m in MEASURES],
                       hour_of_day(F.col("record_time")).cast("double").alias("hour"))
-    rows = rows.dropna(subset=["label", *MEASURES])
+    rows = materialize(rows.dropna(subset=["label", *MEASURES]))
     train = rows.filter(F.col("record_time") < _split_instant())
     test = rows.filter(F.col("record_time") >= _split_instant())
     indexer = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="keep")
