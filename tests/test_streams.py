@@ -117,6 +117,19 @@ def test_stream_topic_throughput_counts_every_row(spark, folder):
     assert got[0] == len(rows)
     assert got[1] == sum(len(r["value"] or b"") for r in rows)
     assert got[2] == sum(1 for r in rows if r["value"] is None)
+    want = Counter()
+    for r in rows:
+        minute = _utc(r["timestamp"]).replace(second=0, microsecond=0)
+        want[(r["topic"], minute, "n")] += 1
+        want[(r["topic"], minute, "b")] += len(r["value"] or b"")
+        want[(r["topic"], minute, "z")] += r["value"] is None
+    per_minute = Counter()
+    for r in jobs.stream_topic_throughput(spark, folder).collect():
+        m = _utc(r.minute)
+        per_minute[(r.topic, m, "n")] += r.records
+        per_minute[(r.topic, m, "b")] += r.value_bytes
+        per_minute[(r.topic, m, "z")] += r.null_values
+    assert +per_minute == +want
 
 
 def test_stream_current_conditions_is_latest_per_location(spark, folder):

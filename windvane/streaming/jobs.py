@@ -107,19 +107,26 @@ _THROUGHPUT = StructType([StructField("topic", StringType()), StructField("minut
 
 
 def start_topic_throughput(records: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
-    """Per topic and UTC minute of record time: records, value bytes and null values, every row counted."""
+    """Per topic and UTC minute of record time: records, value bytes and null values, every row counted.
+
+    Each micro-batch counts its own rows and adds them to the table, so a
+    row arriving long after its minute still counts and no per-minute state
+    has to be kept in the stream's state store.
+    """
     spark = records.sparkSession
     table = posixpath.join(out, "table")
-    counts = records.groupBy("topic", utc_minute(F.col("timestamp")).alias("minute")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("long")
-        .alias("value_bytes"), F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"))
+    measures = ["records", "value_bytes", "null_values"]
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        counts = batch.groupBy("topic", utc_minute(F.col("timestamp")).alias("minute")).agg(
+            F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("long")
+            .alias("value_bytes"), F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"))
         current = read_latest(spark, table, _THROUGHPUT, before=epoch_id)
-        kept = current.join(batch.select("topic", "minute"), ["topic", "minute"], "left_anti")
-        write_version(kept.unionByName(batch), table, epoch_id)
+        merged = current.unionByName(counts).groupBy("topic", "minute").agg(
+            *[F.sum(m).cast("long").alias(m) for m in measures])
+        write_version(merged, table, epoch_id)
 
-    return _start(counts, upsert, out, "update", available_now)
+    return _start(records, add, out, "append", available_now)
 
 
 def read_topic_throughput(spark: SparkSession, out: str) -> DataFrame:
