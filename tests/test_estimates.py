@@ -120,7 +120,10 @@ def test_condition_classifier_beats_majority(spark, folder):
     assert len(out) > 0 and acc >= 1.5 * base
 
 
-def test_temperature_forecast_beats_last_hour(spark, folder):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_temperature_forecast_beats_last_hour(spark, scale):
+    from conftest import data_root
+    folder = data_root(scale)
     out = models.temperature_forecast(spark, folder)
     hourly = models.hourly_means(observations(tables.envelopes(spark, folder), fields=["temperature_c"]))
     prev = hourly.select("location", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"),

@@ -6,8 +6,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windvane.functions.clock import hour_of_day, utc_hour
@@ -111,39 +111,33 @@ def hourly_means(obs: DataFrame) -> DataFrame:
         "location", utc_hour(F.col("record_time")).alias("hour")).agg(F.avg("t").alias("mean_t"))
 
 
-def temperature_forecast(spark: SparkSession, folder: str, seed: int = 3) -> DataFrame:
-    """Next-hour mean temperature per location from earlier hours only, with a boosted-tree model.
+def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-hour mean temperature per location from earlier hours only, by a learned linear blend.
 
-    Features of hour h: the means at h-1, h-2, h-3 and h-24 (when present),
-    the change from h-2 to h-1, the hour of day, and the location's mean at
-    that hour of day over the training period. Trained on hours before the
-    split instant; rows are later hours whose previous hour has a mean.
+    Features of hour h, each from hours before h only: the means at h-1 and
+    h-24, the location's mean over all earlier hours, and its mean over
+    earlier hours at the same hour of day (missing ones fall back to the
+    previous in that order). A linear regression fitted on hours before the
+    split instant weighs them; rows are later hours whose previous hour has
+    a mean. Hourly means are one row per location and hour, so the windows
+    over a location's hours stay small whatever the number of records.
     """
-    hourly = materialize(hourly_means(_obs(spark, folder, ["temperature_c"])))
-    lags = {1: "lag1", 2: "lag2", 3: "lag3", 24: "lag24"}
-    feats = hourly
-    for h, name in lags.items():
-        shifted = hourly.select("location", (F.col("hour") + F.make_dt_interval(hours=F.lit(h))).alias("hour"),
+    hourly = materialize(hourly_means(_obs(spark, folder, ["temperature_c"]))).withColumn(
+        "hod", hour_of_day(F.col("hour")))
+    earlier = Window.partitionBy("location").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    same_hour = Window.partitionBy("location", "hod").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    feats = hourly.select("location", "hour", "mean_t", F.avg("mean_t").over(earlier).alias("loc_mean"),
+                          F.avg("mean_t").over(same_hour).alias("hod_mean"))
+    for lag, name in ((1, "lag1"), (24, "lag24")):
+        shifted = hourly.select("location", (F.col("hour") + F.make_dt_interval(hours=F.lit(lag))).alias("hour"),
                                 F.col("mean_t").alias(name))
         feats = feats.join(shifted, ["location", "hour"], "left")
-    feats = feats.filter(F.col("lag1").isNotNull()).withColumn("hod", hour_of_day(F.col("hour")))
-    train_rows = hourly.filter(F.col("hour") < _split_instant())
-    profile = train_rows.groupBy("location", hour_of_day(F.col("hour")).alias("hod")).agg(
-        F.avg("mean_t").alias("profile"))
-    loc_mean = train_rows.groupBy("location").agg(F.avg("mean_t").alias("loc_mean"))
-    feats = feats.join(profile, ["location", "hod"], "left").join(loc_mean, "location", "left")
-    filled = feats.select(
-        "location", "hour", "mean_t", "lag1",
-        F.coalesce("lag2", "lag1").alias("lag2"), F.coalesce("lag3", "lag2", "lag1").alias("lag3"),
-        F.coalesce("lag24", "profile", "lag1").alias("lag24"),
-        (F.col("lag1") - F.coalesce("lag2", "lag1")).alias("trend"),
-        F.col("hod").cast("double").alias("hod"),
-        F.coalesce("profile", "loc_mean", "lag1").alias("profile"))
-    inputs = ["lag1", "lag2", "lag3", "lag24", "trend", "hod", "profile"]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="_x")
-    train = filled.filter(F.col("hour") < _split_instant())
-    test = filled.filter(F.col("hour") >= _split_instant())
-    gbt = GBTRegressor(featuresCol="_x", labelCol="mean_t", predictionCol="predicted", maxIter=60, maxDepth=4,
-                       seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
-    return model.transform(test).select("location", "hour", F.col("mean_t").alias("actual"), "predicted")
+    filled = feats.filter(F.col("lag1").isNotNull()).select(
+        "location", "hour", "mean_t", "lag1", F.coalesce("lag24", "lag1").alias("lag24"),
+        F.coalesce("loc_mean", "lag1").alias("loc_mean"), F.coalesce("hod_mean", "loc_mean", "lag1").alias("hod_mean"))
+    inputs = ["lag1", "lag24", "loc_mean", "hod_mean"]
+    model = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="_x"),
+                             LinearRegression(featuresCol="_x", labelCol="mean_t", predictionCol="predicted")]) \
+        .fit(filled.filter(F.col("hour") < _split_instant()))
+    return model.transform(filled.filter(F.col("hour") >= _split_instant())).select(
+        "location", "hour", F.col("mean_t").alias("actual"), "predicted")
