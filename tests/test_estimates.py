@@ -13,10 +13,10 @@ from windvane.plans import health, models, topics, weather
 from windvane.sources import tables
 
 
-@pytest.fixture(scope="module")
-def folder():
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def folder(request):
     from conftest import data_root
-    return data_root("sf0.01")
+    return data_root(request.param)
 
 
 def _records(folder):
