@@ -10,7 +10,7 @@ from windvane.operators.records import observations
 from windvane.plans import weather
 from windvane.sources import tables
 
-SCALES = ["sf0.01", "odd"]
+SCALES = ["sf0.01", "sf0.1", "odd"]
 
 
 @pytest.fixture(scope="module", params=SCALES)
