@@ -136,6 +136,28 @@ def split_words(texts: Texts, rules: WordRules) -> Words:
     return Words(_span_hashes(values[texts.data], starts, ends), starts, ends, np.searchsorted(starts, texts.borders))
 
 
+def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-word shingles of each row, as sorted hashes, and how many each row has.
+
+    A row of fewer words has its whole sequence as its only shingle, a row
+    without words none.
+    """
+    counts = words.counts()
+    at = np.arange(len(words.hashes), dtype=np.int64)
+    length = np.minimum(n, counts)
+    ends = at + np.repeat(length, counts)
+    fits = ends <= np.repeat(words.rows[1:], counts)
+    found = _span_hashes(words.hashes, at[fits], ends[fits])
+    borders = np.concatenate([[0], np.cumsum(counts - length + (counts > 0))])
+    for first, last in zip(borders[:-1], borders[1:], strict=True):
+        found[first:last].sort()
+    new = np.ones(len(found), dtype=bool)
+    new[1:] = found[1:] != found[:-1]
+    new[borders[:-1][np.diff(borders) > 0]] = True
+    sums = np.concatenate([[0], np.cumsum(new)])
+    return found[new], np.diff(sums[borders])
+
+
 def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType | None = None) -> pa.ListArray:
     """A list column from its flat values and the length of each list."""
     borders = np.zeros(len(counts) + 1, dtype=np.int32)
