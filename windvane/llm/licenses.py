@@ -9,6 +9,8 @@ licence sentence in between.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,10 +52,16 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
 ]
 
-#: A sentence ends at a full stop, colon or semicolon before white space, or at an empty line. Line breaks count as spaces.
+#: A sentence ends at a full stop, colon or semicolon before white space, or at an empty line. Other line breaks are spaces.
 SENTENCE_END = r"(?<=[.:;!?])\s+|\n\s*\n"
 
 
+def sentence_end(sentences: dict[str, str]) -> str:
+    """The pattern between sentences; one also ends where the next line opens like a known sentence."""
+    openings = sorted({" ".join(text.split()[:2]) for text in sentences.values()})
+    return SENTENCE_END + r"|\n\s*(?=(?i:" + "|".join(re.escape(o) for o in openings) + r")\b)"
+
+
 def normalized(text: str | Column) -> Column:
     """Lower case, with every run of other characters than letters and digits as one space."""
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
@@ -74,7 +82,7 @@ def scan_licenses(documents: DataFrame, sentences: dict[str, str] | None = None,
     known = F.create_map(*[x for name, text in sentences.items() for x in (normalized(F.lit(text)), F.lit(name))])
     # Longer sentences cannot be known ones, and are not normalized.
     longest = 2 * max(map(len, sentences.values()))
-    numbered = F.transform(F.split("text", SENTENCE_END), lambda s, i: F.struct(
+    numbered = F.transform(F.split("text", sentence_end(sentences)), lambda s, i: F.struct(
         i.alias("number"), F.when(F.length(s) <= longest, F.element_at(known, normalized(s))).alias("sentence")))
     found = F.coalesce(F.filter(numbered, lambda s: s["sentence"].isNotNull()), F.array().cast(
         "array<struct<number:int,sentence:string>>"))

@@ -121,6 +121,16 @@ def slices(column: pa.Array | pa.ChunkedArray, most: int = SLICE_BYTES) -> Itera
         first = last
 
 
+def prefixed_words(texts: Texts, rules: WordRules, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every word and, for words of more bytes, of its first ``size`` bytes."""
+    words = split_words(texts, rules)
+    row = words.row_of()
+    long = words.ends - words.starts > size
+    starts = words.starts[long]
+    prefixes = _span_hashes(rules.tables()[1][texts.data], starts, starts + size)
+    return np.concatenate([row, row[long]]), np.concatenate([words.hashes, prefixes])
+
+
 def split_words(texts: Texts, rules: WordRules) -> Words:
     """The words of each row of a slice, in order, with their byte positions."""
     is_word, values = rules.tables()
