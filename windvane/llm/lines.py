@@ -61,7 +61,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     return kept.join(covered, kept["doc_id"] == covered["_doc"], "left").select(
         *[F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")
           if c == "text" else kept[c] for c in kept.columns],
-        n_lines.alias("n_lines"), F.coalesce(F.size(F.filter("covered", lambda i: i < n_lines)), F.lit(0)).alias("n_removed"))
+        n_lines.alias("n_lines"), F.when(F.col("covered").isNull(), 0).otherwise(n_lines - F.size(left)).alias("n_removed"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
