@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windvane.llm.words import SPACED_LOWER, lists, mix, shingle_sets, slices, split_words
@@ -29,6 +29,7 @@ from windvane.sources.tables import read_table
 
 #: At a similarity of 0.8, one pair in 100,000 shares no band.
 BANDS, BAND_BINS = 30, 5
+BIT_WORDS = -(-BANDS * BAND_BINS // 64)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -59,6 +60,14 @@ def band_hashes(sketch: np.ndarray) -> np.ndarray:
     return hashed
 
 
+def sketch_bits(sketch: np.ndarray) -> np.ndarray:
+    """Rows x words of 64 bits: one bit of every bin. Sets of similarity s differ in (1 - s) / 2 of the bits."""
+    bits = np.packbits((mix(sketch) & np.uint64(1)).astype(np.uint8), axis=1)
+    padded = np.zeros((len(sketch), 8 * BIT_WORDS), dtype=np.uint8)
+    padded[:, :bits.shape[1]] = bits
+    return padded.view(np.int64)
+
+
 def _sketched(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,12 +75,14 @@ def _sketched(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 shingles, counts = shingle_sets(split_words(texts, SPACED_LOWER), size)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
                 ends = np.cumsum(counts)
-                bands = band_hashes(sketches(shingles, counts))[counts > 0]
+                sketch = sketches(shingles, counts)
+                bands = band_hashes(sketch)[counts > 0]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][texts.first:texts.last], pa.array(counts.astype(np.int64)),
                      pa.array((sums[ends] - sums[ends - counts]).view(np.int64)),
-                     lists(bands.ravel().view(np.int64), np.where(counts > 0, BANDS, 0))],
-                    ["doc_id", "n_shingles", "set_hash", "bands"])
+                     lists(bands.ravel().view(np.int64), np.where(counts > 0, BANDS, 0)),
+                     lists(sketch_bits(sketch).ravel(), np.full(len(counts), BIT_WORDS))],
+                    ["doc_id", "n_shingles", "set_hash", "bands", "bits"])
     return run
 
 
@@ -98,51 +109,48 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     texts = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
     sketched = materialize(texts.mapInArrow(
-        _sketched(size), f"doc_id {kind}, n_shingles bigint, set_hash bigint, bands array<bigint>"))
+        _sketched(size), f"doc_id {kind}, n_shingles bigint, set_hash bigint, bands array<bigint>, bits array<bigint>"))
     groups = materialize(sketched.filter("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(
-        F.min("doc_id").alias("first"), F.any_value("bands").alias("bands")))
-    banded = groups.select(F.explode("bands").alias("band"), F.col("first").alias("node"), "n_shingles")
+        F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits")))
+    one = F.struct(F.col("first").alias("node"), "n_shingles", *[F.col("bits")[k].alias(f"bits{k}") for k in range(BIT_WORDS)])
+    banded = groups.select(F.explode("bands").alias("band"), one.alias("x"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     members = materialize(banded.join(shared, "band"))
 
-    involved = bounded_broadcast(members.select(F.col("node").alias("doc_id")).distinct())
+    involved = bounded_broadcast(members.select(F.col("x.node").alias("doc_id")).distinct())
     sets = materialize(texts.join(involved, "doc_id", "left_semi").mapInArrow(
         _sets(size), f"doc_id {kind}, shingles array<bigint>").dropDuplicates(["doc_id"]))
 
+    # Sizes and sketches rule out most pairs that share a band by chance: of the linked ones, three in a million.
+    share, bins = (1 - percent / 100) / 2, BANDS * BAND_BINS
+    most = int(bins * share + 4.5 * (bins * share * (1 - share)) ** 0.5)
+    likely = (f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles) and "
+              + " + ".join(f"bit_count(x.bits{k} ^ y.bits{k})" for k in range(BIT_WORDS)) + f" <= {most}")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that are linked, by their full sets."""
-        sized = pairs.filter("100 * least(n_a, n_b) >= {p} * greatest(n_a, n_b)".format(p=percent)).distinct()
-        common = F.size(F.array_intersect("x", "y"))
-        return (sized.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-                .filter(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
-
-    def pair(one: str, other: str) -> list[Column]:
-        """Columns a, b, n_a, n_b of two members, the smaller document first."""
-        first, second = (f"case when {one}.node {sign} {other}.node then {one} else {other} end" for sign in "<>")
-        return [F.expr(f"({side}).{field}").alias(name) for field, name_ in (("node", ""), ("n_shingles", "n_"))
-                for side, name in ((first, name_ + "a"), (second, name_ + "b"))]
+        """The pairs (x, y) that are linked by their full sets, as (a, b)."""
+        ids = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        common = F.size(F.array_intersect("of_a", "of_b"))
+        return (ids.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+                .filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
     links = None
-    labels = materialize(members.select("node", F.col("node").alias("component")).distinct())
+    labels = materialize(members.select("x.node").distinct().withColumn("component", F.col("node")))
     # A band's members meet its first document, then one that differs from band to band, then one another.
-    for order in (F.col("node"), F.xxhash64("node", "band"), None):
-        apart = members.join(labels, "node").select("band", "component", F.struct("node", "n_shingles").alias("x"))
-        chosen = F.min_by(F.struct("x", "component"), F.lit(0) if order is None else F.col("order"))
+    for order in (F.col("x.node"), F.xxhash64("x.node", "band"), None):
+        apart = members.join(labels, F.col("x.node") == F.col("node")).select("band", "x", "component")
         mixed = materialize(
-            (apart if order is None else members.join(labels, "node").select(
-                "band", "component", F.struct("node", "n_shingles").alias("x"), order.alias("order")))
-            .groupBy("band").agg(chosen.alias("one"), F.min("component").alias("low"), F.max("component").alias("high"))
+            apart.groupBy("band").agg(F.min_by(F.struct("x", "component"), F.lit(0) if order is None else order).alias("one"),
+                                      F.min("component").alias("low"), F.max("component").alias("high"))
             .filter("low < high").select("band", F.col("one.x").alias("y"), F.col("one.component").alias("other")))
         if mixed.isEmpty():
             break
         if order is None:
             rest = materialize(apart.join(mixed.select("band"), "band"))
-            pairs = rest.join(rest.toDF("band", "other", "y"), "band").filter(
-                f"x.node < y.node and component <> other and 100 * least(x.n_shingles, y.n_shingles) >= "
-                f"{percent} * greatest(x.n_shingles, y.n_shingles)")
+            pairs = rest.join(rest.toDF("band", "y", "other"), "band").filter(f"x.node < y.node and component <> other and {likely}")
         else:
-            pairs = apart.join(mixed, "band").filter("component <> other")
-        found = materialize(confirmed(pairs.select(*pair("x", "y"))))
+            pairs = apart.join(mixed, "band").filter(f"component <> other and {likely}")
+        found = materialize(confirmed(pairs))
         if found.isEmpty():
             continue
         links = found if links is None else links.union(found)
