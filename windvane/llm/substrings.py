@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windvane.llm.words import SPACED, Texts, Words, lists, slices, split_words
-from windvane.session import bounded_broadcast, materialize
+from windvane.session import materialize
 from windvane.sources.tables import read_table
 
 WINDOW = 35
@@ -36,23 +36,27 @@ def within_rows(words: Words, at: np.ndarray) -> np.ndarray:
     return at - np.repeat(words.rows[:-1], words.counts())[at]
 
 
-def _once_per_row(batch: pa.RecordBatch, texts: Texts, words: Words, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """Rows hash, doc_id, position, n: each hash once per row, at its first position, n = 2 if it stands there again."""
-    row = words.row_of()[at]
-    order = np.lexsort((at, hashes, row))
-    row, at, hashes = row[order], at[order], hashes[order]
-    new = np.ones(len(at), dtype=bool)
+def _numbers(words: Words, at: np.ndarray) -> np.ndarray:
+    """Numbers, from 0 in each row, of windows given in order of position."""
+    return np.arange(len(at)) - np.searchsorted(at, words.rows[:-1])[words.row_of()[at]]
+
+
+def _once_per_row(batch: pa.RecordBatch, texts: Texts, row: np.ndarray, numbers: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """Rows hash, doc_id, number, n: each hash once per row, with the number of its first window; n = 2 if there are more."""
+    order = np.lexsort((numbers, hashes, row))
+    row, numbers, hashes = row[order], numbers[order], hashes[order]
+    new = np.ones(len(row), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
-    again = np.zeros(len(at), dtype=np.int32)
+    again = np.zeros(len(row), dtype=np.int32)
     again[:-1] = new[:-1] & ~new[1:]
     return pa.RecordBatch.from_arrays(
         [pa.array(hashes[new].view(np.int64)), batch["doc_id"].take(pa.array(texts.first + row[new])),
-         pa.array(within_rows(words, at[new]).astype(np.int32)), pa.array(1 + again[new], pa.int32())],
-        ["hash", "doc_id", "position", "n"])
+         pa.array(numbers[new].astype(np.int32)), pa.array(1 + again[new], pa.int32())],
+        ["hash", "doc_id", "number", "n"])
 
 
 def marked(runs: pa.Array, words: Words) -> np.ndarray:
-    """True at the word positions of a slice that lie in the runs of their row."""
+    """True for the numbers, counted from the first word of each row, that lie in the runs of the row."""
     change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
     counts = runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     flat = runs.flatten()
@@ -63,9 +67,10 @@ def marked(runs: pa.Array, words: Words) -> np.ndarray:
 
 
 def _equal_to_marked(words: Words, at: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Which windows have the hash of one of the windows of their row that start at a marked position."""
-    keys = hashes ^ (words.row_of()[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return np.isin(keys, keys[first[at]])
+    """Which windows have the hash of one of the windows of their row whose number is marked."""
+    row = words.row_of()[at]
+    keys = hashes ^ (row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return np.isin(keys, keys[first[words.rows[row] + _numbers(words, at)]])
 
 
 def _cover(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +83,8 @@ def _anchors(batches: Batches) -> Batches:
     for batch in batches:
         for texts in slices(batch["text"]):
             words = split_words(texts, SPACED)
-            yield _once_per_row(batch, texts, words, *_cover(words))
+            at, hashes = _cover(words)
+            yield _once_per_row(batch, texts, words.row_of()[at], _numbers(words, at), hashes)
 
 
 def _extended(batches: Batches) -> Batches:
@@ -93,14 +99,14 @@ def _extended(batches: Batches) -> Batches:
             np.add.at(near, repeated + 1, -1)
             at, hashes = words.windows(WINDOW)
             close = np.cumsum(near)[at] > 0
-            yield _once_per_row(batch, texts, words, at[close], hashes[close])
+            yield _once_per_row(batch, texts, words.row_of()[at[close]], _numbers(words, at)[close], hashes[close])
 
 
 def _runs(batches: Batches) -> Batches:
-    """Sorted positions as runs of consecutive ones."""
+    """Sorted numbers as runs of consecutive ones."""
     for batch in batches:
-        positions = batch["positions"]
-        counts, flat = positions.value_lengths().to_numpy(), positions.flatten().to_numpy()
+        numbers = batch["numbers"]
+        counts, flat = numbers.value_lengths().to_numpy(), numbers.flatten().to_numpy()
         row = np.repeat(np.arange(len(counts)), counts)
         new = np.ones(len(flat), dtype=bool)
         new[1:] = (flat[1:] != flat[:-1] + 1) | (row[1:] != row[:-1])
@@ -111,11 +117,18 @@ def _runs(batches: Batches) -> Batches:
                                          ["doc_id", "runs"])
 
 
+def _joinable(runs: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """The runs, written once, and broadcast if they and their documents are ``most`` at most: some 30 MB."""
+    stored = materialize(runs)
+    size = stored.agg(F.sum(F.size("runs") + 1)).first()[0] or 0
+    return F.broadcast(stored) if size <= most else stored
+
+
 def _repeated(found: DataFrame) -> DataFrame:
-    """``doc_id, runs``: where the hashes that occur more than once stand, as runs of positions."""
+    """``doc_id, runs``: where the hashes that occur more than once stand, as runs of window numbers."""
     kind = found.schema["doc_id"].dataType.simpleString()
     many = found.groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1").select("hash")
-    return (found.join(many, "hash").groupBy("doc_id").agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    return (found.join(many, "hash").groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
             .mapInArrow(_runs, f"doc_id {kind}, runs {RUNS}"))
 
 
@@ -165,10 +178,10 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    found = f"hash bigint, doc_id {kind}, position int, n int"
+    found = f"hash bigint, doc_id {kind}, number int, n int"
     known = texts.filter(F.col("doc_id").isNotNull())
-    anchors = bounded_broadcast(_repeated(known.mapInArrow(_anchors, found)))
-    windows = bounded_broadcast(_repeated(known.join(anchors, "doc_id").mapInArrow(_extended, found)))
+    anchors = _joinable(_repeated(known.mapInArrow(_anchors, found)))
+    windows = _joinable(_repeated(known.join(anchors, "doc_id").mapInArrow(_extended, found)))
     return texts.join(windows, "doc_id", "left").mapInArrow(
         _without(["doc_id"]), f"doc_id {kind}, n_words bigint, n_removed bigint, kept string")
 
