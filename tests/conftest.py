@@ -9,11 +9,6 @@ def data_dir(sf: str = "sf0.001") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
-def data_root(name: str) -> str:
-    """A scale folder (sf0.001, sf0.01, sf0.1) or the small dirty copy ("odd") beside them."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(app="windvane-tests", master="local[4]", shuffle_partitions=8,

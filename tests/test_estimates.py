@@ -15,7 +15,7 @@ from windvane.sources import tables
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
 def folder(request):
-    from conftest import data_root
+    from folders import data_root
     return data_root(request.param)
 
 
@@ -122,7 +122,7 @@ def test_condition_classifier_beats_majority(spark, folder):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_temperature_forecast_beats_last_hour(spark, scale):
-    from conftest import data_root
+    from folders import data_root
     folder = data_root(scale)
     out = models.temperature_forecast(spark, folder)
     hourly = models.hourly_means(observations(tables.envelopes(spark, folder), fields=["temperature_c"]))

@@ -16,7 +16,7 @@ def _norm(text):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    from conftest import data_root
+    from folders import data_root
     return data_root(request.param)
 
 

@@ -17,7 +17,7 @@ from windvane.streaming.parse import start_parse_stream, stream_topic
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
 def folder(request):
-    from conftest import data_root
+    from folders import data_root
     return data_root(request.param)
 
 

@@ -15,7 +15,7 @@ SCALES = ["sf0.01", "sf0.1", "odd"]
 
 @pytest.fixture(scope="module", params=SCALES)
 def case(request, spark):
-    from conftest import data_root
+    from folders import data_root
     folder = data_root(request.param)
     obs = observations(tables.envelopes(spark, folder)).toPandas()
     obs["record_time"] = pd.to_datetime(obs["record_time"], utc=True)
