@@ -41,7 +41,7 @@ def _assign(features: list[str], centers: list[list[float]]) -> tuple[F.Column,
 
 
 def city_climate_clusters(spark: SparkSession, folder: str, k: int = 5, min_obs: int = 5,
-                          seed: int = 11, max_rounds: int = 50) -> DataFrame:
+                          seed: int = 11) -> DataFrame:
     """Five climate groups of locations by standardized mean temperature, humidity and wind.
 
     Spark ML's k-means (k-means|| start) gives the first centers; Lloyd
@@ -65,7 +65,7 @@ def city_climate_clusters(spark: SparkSession, folder: str, k: int = 5, min_obs:
         VectorAssembler(inputCols=names, outputCol="_v").transform(feats))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     previous = None
-    for _ in range(max_rounds):
+    while True:
         cluster, _ = _assign(names, centers)
         assigned = feats.withColumn("cluster", cluster)
         means = {r["cluster"]: [r[n] for n in names] for r in

@@ -26,7 +26,7 @@ from windvane.operators.records import RECORD_ID, distinct_records, of_topic
 from windvane.schemas import DLQ_TOPIC, RAW_TOPIC, RELAY_TOPIC
 from windvane.session import job_folder, use_utc
 from windvane.sources import tables
-from windvane.sources.topics import read_epochs, read_records_stream, write_epoch
+from windvane.sources.topics import read_epochs, read_stored_stream, write_epoch
 
 log = logging.getLogger(__name__)
 
@@ -146,7 +146,7 @@ def relay_paths(out: str, target: str | None) -> dict[str, str]:
 
 
 def _envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_records_stream(spark, folder, file_name="envelopes.parquet")
+    return read_stored_stream(spark, folder)
 
 
 def relay_messages(spark: SparkSession, folder: str, source_topic: str = RAW_TOPIC,

@@ -69,6 +69,15 @@ def read_records_stream(spark: SparkSession, path: str, file_name: str | None =
     return reader.parquet(path)
 
 
+def read_stored_stream(spark: SparkSession, folder: str, name: str = "envelopes") -> DataFrame:
+    """The stored table ``<folder>/<name>.parquet`` as a stream, whether it is one file or a folder of part files."""
+    path = posixpath.join(folder, f"{name}.parquet")
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
+        return read_records_stream(spark, path)
+    return read_records_stream(spark, folder, file_name=f"{name}.parquet")
+
+
 def read_records(spark: SparkSession, path: str, schema=ENVELOPE_SCHEMA) -> DataFrame:
     """Stored records of a topic folder in batch."""
     return spark.read.schema(schema).parquet(path)

@@ -33,13 +33,13 @@ from windvane.schemas import (ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, OBSERVATION_FIE
                               RAW_TOPIC, RELAY_TOPIC)
 from windvane.session import job_folder, use_utc
 from windvane.sources.keyed import has_table, insert_missing
-from windvane.sources.topics import read_epochs, read_records_stream, write_epoch
+from windvane.sources.topics import read_epochs, read_stored_stream, write_epoch
 from windvane.streaming.state import read_latest, write_version
 
 
 def envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The stored envelope table of a data folder as a stream of records."""
-    return read_records_stream(spark, folder, file_name="envelopes.parquet")
+    return read_stored_stream(spark, folder)
 
 
 def observation_stream(records: DataFrame, topic: str = RELAY_TOPIC) -> DataFrame:
