@@ -8,9 +8,11 @@ agree in a bin with a chance equal to their similarity. Bins are hashed in
 bands; documents that share a band are candidates.
 
 Documents with equal sets are one from the start. The members of a band are
-not paired with each other but with one of them; only what is still apart
-after two such rounds is paired further, so a group of thousands of near
-copies costs a few comparisons each.
+not paired with each other but with one of them, in two rounds. What is still
+apart then is compared by how it differs from the band's first document: two
+sets that are not both linked to it can only be alike where they lack or add
+the same shingles. So a group of thousands of near copies costs a few
+comparisons each, and its outliers meet only documents changed in like ways.
 """
 
 from __future__ import annotations
@@ -96,6 +98,35 @@ def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     return run
 
 
+def changed_alike(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (x, y) of nodes that may be linked, judged by their differences from a common third set.
+
+    ``members`` holds (first, node, component); all nodes of a ``first`` have
+    been compared with it, so linked ones are in its component. With ``d`` the
+    number of shingles by which a node differs from ``first``, and ``c`` those
+    differences that two nodes share, the two sets differ in dx + dy - 2c
+    shingles. Linked nodes of different components therefore share
+    differences, and the first shared one, in an order common to all nodes of
+    a ``first``, stands early in both lists and has enough others behind it.
+    Added shingles come first in that order, being rarer than missing ones.
+    """
+    groups = members.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    changes = F.concat(F.array_sort(F.array_except("shingles", "of_first")), F.array_sort(F.array_except("of_first", "shingles")))
+    changed = (members.join(groups.select("first"), "first").join(sets.toDF("first", "of_first"), "first")
+               .join(sets.toDF("node", "shingles"), "node")
+               .select("first", "node", "component", F.size("shingles").alias("n"), changes.alias("changes")))
+    early = F.slice("changes", 1, F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1)
+    listed = materialize(
+        changed.select("first", "node", "component", "n", F.size("changes").alias("d"), F.posexplode(early).alias("at", "change"))
+        .select("first", "change", F.struct("node", "component", "n", "d", (F.col("d") - F.col("at")).alias("left")).alias("x")))
+    shared = listed.groupBy("first", "change").agg(
+        F.min("x.component").alias("low"), F.max("x.component").alias("high")).filter("low < high").select("first", "change")
+    some = materialize(listed.join(shared, ["first", "change"]))
+    return some.join(some.withColumnRenamed("x", "y"), ["first", "change"]).filter(
+        "x.node < y.node and x.component <> y.component and "
+        f"{100 + percent} * (x.d + y.d - 2 * least(x.left, y.left)) <= {100 - percent} * (x.n + y.n)").select("x", "y")
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate documents: ``doc_id, n_shingles, component_id``.
 
@@ -136,18 +167,19 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
 
     links = None
     labels = materialize(members.select("x.node").distinct().withColumn("component", F.col("node")))
-    # A band's members meet its first document, then one that differs from band to band, then one another.
-    for order in (F.col("x.node"), F.xxhash64("x.node", "band"), None):
+    first, other = F.col("x.node"), F.xxhash64("x.node", "band")
+    # A band's members meet its first document, then one that differs from band to band, then those changed alike.
+    for order, last in ((first, False), (other, False), (first, True)):
         apart = members.join(labels, F.col("x.node") == F.col("node")).select("band", "x", "component")
         mixed = materialize(
-            apart.groupBy("band").agg(F.min_by(F.struct("x", "component"), F.lit(0) if order is None else order).alias("one"),
+            apart.groupBy("band").agg(F.min_by(F.struct("x", "component"), order).alias("one"),
                                       F.min("component").alias("low"), F.max("component").alias("high"))
             .filter("low < high").select("band", F.col("one.x").alias("y"), F.col("one.component").alias("other")))
         if mixed.isEmpty():
             break
-        if order is None:
-            rest = materialize(apart.join(mixed.select("band"), "band"))
-            pairs = rest.join(rest.toDF("band", "y", "other"), "band").filter(f"x.node < y.node and component <> other and {likely}")
+        if last:
+            met = apart.join(mixed, "band").select(F.col("y.node").alias("first"), "x.node", "component")
+            pairs = changed_alike(materialize(met.filter("node <> first").distinct()), sets, percent)
         else:
             pairs = apart.join(mixed, "band").filter(f"component <> other and {likely}")
         found = materialize(confirmed(pairs))
