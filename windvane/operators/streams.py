@@ -7,10 +7,10 @@ steps go through the bucketed helpers of ``ordered``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windvane.operators.ordered import offset_bucket, time_bucket, with_previous, with_running_max
+from windvane.operators.ordered import offset_bucket, with_running_max
 
 WINDOW_US = 600_000_000
 
@@ -91,15 +91,30 @@ def finish_windows(partials: DataFrame, window_minutes: int = 10) -> DataFrame:
         F.col("max_w").alias("max_wind_kph"))
 
 
-def silence_alerts(times: DataFrame, topic_end, gap_hours: int = 2) -> DataFrame:
-    """Alerts for each stretch of at least ``gap_hours`` between consecutive record times of a
-    location, and after its last time when ``topic_end`` (a column) is that much later."""
+def merge_stretches(stretches: DataFrame, gap_hours: int = 2) -> DataFrame:
+    """Stretches of time (``location, first_seen, last_seen``) joined where less than ``gap_hours`` lie between them.
+
+    Stretches that begin within one slot of that length belong together, so
+    they are merged by a hash aggregate first; only one row per location and
+    slot is then put in order.
+    """
+    slot = F.floor(F.unix_micros("first_seen") / F.lit(gap_hours * 3_600_000_000))
+    merged = stretches.groupBy("location", slot.alias("_slot")).agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    ordered = Window.partitionBy("location").orderBy("_slot")
+    before = F.max("last_seen").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = before.isNull() | (F.col("first_seen") >= before + F.make_dt_interval(hours=F.lit(gap_hours)))
+    return (merged.withColumn("_opens", opens.cast("int")).withColumn("_stretch", F.sum("_opens").over(ordered))
+            .groupBy("location", "_stretch").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+            .drop("_stretch"))
+
+
+def silence_alerts(stretches: DataFrame, gap_hours: int = 2) -> DataFrame:
+    """An alert after each of a location's merged stretches, but for a last one that ends less than
+    ``gap_hours`` before the latest time of all locations."""
     gap = F.make_dt_interval(hours=F.lit(gap_hours))
-    nxt = with_previous(times, ["location"], ["record_time"], time_bucket(F.col("record_time"), 3600),
-                        ["record_time"], prefix="next_", descending=True)
-    inner = nxt.filter(F.col("next_record_time").isNotNull() &
-                       (F.col("next_record_time") >= F.col("record_time") + gap))
-    tail = nxt.filter(F.col("next_record_time").isNull() & (topic_end >= F.col("record_time") + gap))
-    alerts = inner.unionByName(tail)
-    return alerts.select("location", F.col("record_time").alias("last_seen"),
-                         (F.col("record_time") + gap).alias("alert_at"))
+    following = F.lead("first_seen").over(Window.partitionBy("location").orderBy("first_seen"))
+    end = stretches.agg(F.max("last_seen")).scalar()
+    return (stretches.withColumn("_next", following)
+            .filter(F.col("_next").isNotNull() | (end >= F.col("last_seen") + gap))
+            .select("location", "last_seen", (F.col("last_seen") + gap).alias("alert_at")))

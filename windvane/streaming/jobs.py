@@ -26,7 +26,7 @@ from windvane.functions.clock import utc_minute
 from windvane.functions.observation import select_parsed
 from windvane.functions.payloads import key_text
 from windvane.operators.records import of_topic
-from windvane.operators.streams import (drop_late, finish_windows, first_copies, merge_partials,
+from windvane.operators.streams import (drop_late, finish_windows, first_copies, merge_partials, merge_stretches,
                                         silence_alerts, window_partials)
 from windvane.plans.weather import merge_current
 from windvane.schemas import (ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, OBSERVATION_FIELDS, OBSERVATION_SCHEMA,
@@ -144,6 +144,8 @@ def stream_topic_throughput(spark: SparkSession, folder: str) -> DataFrame:
 # Windowed averages --------------------------------------------------------
 
 _PARTMAX = StructType([StructField("partition", IntegerType()), StructField("max_time", TimestampType())])
+_RECENT = StructType([StructField("partition", IntegerType()), StructField("offset", LongType()),
+                      StructField("record_time", TimestampType())])
 _OPEN = StructType([StructField("location", StringType()), StructField("window_start", TimestampType()),
                     StructField("n", LongType()), StructField("sum_t", DoubleType()), StructField("n_t", LongType()),
                     StructField("sum_h", DoubleType()), StructField("n_h", LongType()),
@@ -155,7 +157,7 @@ _WINDOWS = StructType([StructField("location", StringType()), StructField("windo
 
 
 def _window_paths(out: str) -> dict[str, str]:
-    return {k: posixpath.join(out, k) for k in ("open", "partmax", "emitted", "flushed")}
+    return {k: posixpath.join(out, k) for k in ("open", "partmax", "recent", "emitted")}
 
 
 def start_windowed_averages(records: DataFrame, out: str, window_minutes: int = 10, lateness_minutes: int = 30,
@@ -165,14 +167,18 @@ def start_windowed_averages(records: DataFrame, out: str, window_minutes: int =
     A record is late when it is more than the lateness behind the largest
     record time at smaller offsets of its partition. A window is emitted
     once, when its partition's largest record time passes the window's end
-    plus the lateness.
+    plus the lateness. Positions are remembered for as long as a record of
+    their time is not late, so one delivered again never counts twice.
     """
     spark = records.sparkSession
     paths = _window_paths(out)
+    lateness = F.make_dt_interval(mins=F.lit(lateness_minutes))
     close_after = F.make_dt_interval(mins=F.lit(window_minutes + lateness_minutes))
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        recent = read_latest(spark, paths["recent"], _RECENT, before=epoch_id)
+        rows = batch.distinct().join(recent.select("partition", "offset"), ["partition", "offset"], "left_anti") \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         try:
             carried = read_latest(spark, paths["partmax"], _PARTMAX, before=epoch_id)
             kept = drop_late(rows, lateness_minutes, carried)
@@ -181,7 +187,11 @@ def start_windowed_averages(records: DataFrame, out: str, window_minutes: int =
             new_max = carried.unionByName(rows.groupBy("partition").agg(F.max("record_time").alias("max_time"))) \
                 .groupBy("partition").agg(F.max("max_time").alias("max_time"))
             write_version(new_max, paths["partmax"], epoch_id)
-            marked = partials.join(read_latest(spark, paths["partmax"], _PARTMAX), "partition", "left") \
+            ends = read_latest(spark, paths["partmax"], _PARTMAX)
+            write_version(recent.unionByName(rows.select(*_RECENT.fieldNames())).join(ends, "partition")
+                          .filter(F.col("record_time") >= F.col("max_time") - lateness).drop("max_time"),
+                          paths["recent"], epoch_id)
+            marked = partials.join(ends, "partition", "left") \
                 .withColumn("_closed", F.col("max_time") >= F.col("window_start") + close_after).drop("max_time")
             write_epoch(finish_windows(marked.filter("_closed"), window_minutes), paths["emitted"], epoch_id)
             write_version(marked.filter(~F.col("_closed")).drop("_closed"), paths["open"], epoch_id)
@@ -191,18 +201,11 @@ def start_windowed_averages(records: DataFrame, out: str, window_minutes: int =
     return _start(observation_stream(records), step, out, "append", available_now)
 
 
-def flush_windowed_averages(spark: SparkSession, out: str, window_minutes: int = 10) -> None:
-    """Emit the windows still open, for a bounded run that has reached the end of its input."""
-    still_open = read_latest(spark, _window_paths(out)["open"], _OPEN)
-    finish_windows(still_open, window_minutes).write.parquet(_window_paths(out)["flushed"])
-
-
-def read_windowed_averages(spark: SparkSession, out: str) -> DataFrame:
+def read_windowed_averages(spark: SparkSession, out: str, window_minutes: int = 10) -> DataFrame:
+    """The emitted windows, and those still open with what they hold so far."""
     paths = _window_paths(out)
-    emitted = read_epochs(spark, paths["emitted"], _WINDOWS)
-    if not has_table(spark, paths["flushed"]):
-        return emitted
-    return emitted.unionByName(spark.read.schema(_WINDOWS).parquet(paths["flushed"]))
+    still_open = finish_windows(read_latest(spark, paths["open"], _OPEN), window_minutes)
+    return read_epochs(spark, paths["emitted"], _WINDOWS).unionByName(still_open)
 
 
 def stream_windowed_averages(spark: SparkSession, folder: str, window_minutes: int = 10,
@@ -211,12 +214,14 @@ def stream_windowed_averages(spark: SparkSession, folder: str, window_minutes: i
     use_utc(spark)
     out = job_folder(spark, "windowed_averages")
     start_windowed_averages(envelope_stream(spark, folder), out, window_minutes, lateness_minutes).awaitTermination()
-    flush_windowed_averages(spark, out, window_minutes)
-    return read_windowed_averages(spark, out)
+    return read_windowed_averages(spark, out, window_minutes)
 
 
 # Re-sent copies -----------------------------------------------------------
 
+_POSITIONS = StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])
+
+
 def start_dedupe_messages(records: DataFrame, out: str, topic: str = RAW_TOPIC, horizon_minutes: int = 10,
                           available_now: bool = True) -> StreamingQuery:
     """The topic's records without re-sent copies, appended per micro-batch below ``out``.
@@ -225,16 +230,16 @@ def start_dedupe_messages(records: DataFrame, out: str, topic: str = RAW_TOPIC,
     a record at a smaller offset of its partition carries the same key and
     value bytes within the horizon of its record time. The seen records of
     the last horizon (per partition, by record time) are the checkpointed
-    state; older ones expire.
+    state; of older ones only the position is remembered.
     """
     spark = records.sparkSession
-    state, emitted = posixpath.join(out, "recent"), posixpath.join(out, "emitted")
+    state, emitted, positions = (posixpath.join(out, name) for name in ("recent", "emitted", "positions"))
     horizon = F.make_dt_interval(mins=F.lit(horizon_minutes))
 
     def step(batch: DataFrame, epoch_id: int) -> None:
         recent = read_latest(spark, state, ENVELOPE_SCHEMA, before=epoch_id)
         fresh = of_topic(batch, topic).select(*ENVELOPE_COLUMNS).distinct().join(
-            recent.select("partition", "offset"), ["partition", "offset"], "left_anti")
+            read_epochs(spark, positions, _POSITIONS), ["partition", "offset"], "left_anti")
         both = recent.withColumn("_new", F.lit(False)).unionByName(fresh.withColumn("_new", F.lit(True))) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -243,6 +248,8 @@ def start_dedupe_messages(records: DataFrame, out: str, topic: str = RAW_TOPIC,
             ends = both.groupBy("partition").agg(F.max("timestamp").alias("_end"))
             keep = both.join(ends, "partition").filter(F.col("timestamp") >= F.col("_end") - horizon)
             write_version(keep.select(*ENVELOPE_COLUMNS), state, epoch_id)
+            # Written last: a batch whose positions are known has written all else.
+            write_epoch(both.filter("_new").select("partition", "offset"), positions, epoch_id)
         finally:
             both.unpersist()
 
@@ -264,42 +271,33 @@ def stream_dedupe_messages(spark: SparkSession, folder: str, topic: str = RAW_TO
 
 # Silence alerts -----------------------------------------------------------
 
-_LAST = StructType([StructField("location", StringType()), StructField("record_time", TimestampType())])
-_ALERTS = StructType([StructField("location", StringType()), StructField("last_seen", TimestampType()),
-                      StructField("alert_at", TimestampType())])
+_STRETCHES = StructType([StructField("location", StringType()), StructField("first_seen", TimestampType()),
+                         StructField("last_seen", TimestampType())])
 
 
 def start_stale_alerts(records: DataFrame, out: str, gap_hours: int = 2, topic: str = RELAY_TOPIC,
                        available_now: bool = True) -> StreamingQuery:
     """An alert whenever a location goes ``gap_hours`` of record time without an observation.
 
-    State per location is the time of its latest observation (its timer),
-    and the latest record time overall is the clock timers fire on. Each
-    batch appends the alerts it raises; an alert is identified by
-    (location, last_seen), and one raised twice is the same row.
+    State per location are its stretches without such a gap, and the latest
+    record time overall is the clock that alerts fire on. Alerts are read off
+    the stretches, so a late observation that fills a gap withdraws its alert.
     """
     spark = records.sparkSession
-    last_path, alerts_path = posixpath.join(out, "last_seen"), posixpath.join(out, "alerts")
+    table = posixpath.join(out, "stretches")
     keyed = of_topic(records, topic).filter(F.col("key").isNotNull() & (F.length("key") > 0)).select(
-        "partition", "offset", key_text(F.col("key")).alias("location"), F.col("timestamp").alias("record_time"))
+        key_text(F.col("key")).alias("location"), F.col("timestamp").alias("first_seen"),
+        F.col("timestamp").alias("last_seen")).filter(F.col("first_seen").isNotNull())
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        last = read_latest(spark, last_path, _LAST, before=epoch_id)
-        times = batch.distinct().select("location", "record_time").unionByName(last).distinct() \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            end = times.agg(F.max("record_time")).scalar()
-            write_epoch(silence_alerts(times, end, gap_hours), alerts_path, epoch_id)
-            write_version(times.groupBy("location").agg(F.max("record_time").alias("record_time")), last_path,
-                          epoch_id)
-        finally:
-            times.unpersist()
+        known = read_latest(spark, table, _STRETCHES, before=epoch_id)
+        write_version(merge_stretches(known.unionByName(batch), gap_hours), table, epoch_id)
 
     return _start(keyed, step, out, "append", available_now)
 
 
-def read_stale_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return read_epochs(spark, posixpath.join(out, "alerts"), _ALERTS).distinct()
+def read_stale_alerts(spark: SparkSession, out: str, gap_hours: int = 2) -> DataFrame:
+    return silence_alerts(read_latest(spark, posixpath.join(out, "stretches"), _STRETCHES), gap_hours)
 
 
 def stream_stale_alerts(spark: SparkSession, folder: str, gap_hours: int = 2) -> DataFrame:
@@ -307,7 +305,7 @@ def stream_stale_alerts(spark: SparkSession, folder: str, gap_hours: int = 2) ->
     use_utc(spark)
     out = job_folder(spark, "stale_alerts")
     start_stale_alerts(envelope_stream(spark, folder), out, gap_hours).awaitTermination()
-    return read_stale_alerts(spark, out)
+    return read_stale_alerts(spark, out, gap_hours)
 
 
 # Observation sink ---------------------------------------------------------
