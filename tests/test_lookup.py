@@ -44,3 +44,17 @@ def test_http_provider_encodes_parameters(monkeypatch):
     params = urllib.parse.parse_qs(urllib.parse.urlsplit(seen["url"]).query)
     assert (status, body) == (200, '{"ok": true}')
     assert params["q"] == ["São Paulo & co"] and params["aqi"] == ["no"] and seen["timeout"] == 3.0
+
+
+def test_lookups_are_published(spark, tmp_path):
+    from windvane.plans.ingest import publish
+
+    def fetch(query):  # a provider made up for the test
+        if query == "Nowhere":
+            raise TimeoutError
+        return 200, ('{"location": {"name": "Oslo", "region": "", "country": "Norway"}, "current": {"temp_c": 3.5, '
+                     '"condition": {"text": "Sunny"}, "humidity": 60, "wind_kph": 9.0}}')
+
+    locations = spark.createDataFrame([(1, "oslo"), (2, "Nowhere")], "location_id bigint, query string")
+    kept = publish(lookup.lookup_locations(locations, fetch), str(tmp_path / "out")).collect()
+    assert [(r.key, r.city) for r in kept] == [("weather-oslo", "Oslo")]

@@ -12,7 +12,7 @@ from windvane.functions.observation import select_parsed
 from windvane.functions.payloads import key_text
 from windvane.operators.records import RECORD_ID, distinct_records, of_topic, topic_matches
 from windvane.functions.clock import utc_day
-from windvane.schemas import ENVELOPE_COLUMNS, OBSERVATION_FIELDS, RAW_TOPIC, RELAY_TOPIC
+from windvane.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, OBSERVATION_FIELDS, RAW_TOPIC, RELAY_TOPIC
 from windvane.session import bounded_broadcast, checkpoint_root, job_folder, use_utc
 from windvane.sources import tables
 from windvane.sources.keyed import insert_missing
@@ -60,7 +60,7 @@ def apply_retention(spark: SparkSession, folder: str, hours: int = 168, now=None
     use_utc(spark)
     out = job_folder(spark, "retention")
     retained(tables.envelopes(spark, folder), hours, now).write.partitionBy("topic").parquet(out)
-    return spark.read.parquet(out).select(*ENVELOPE_COLUMNS)
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(out).select(*ENVELOPE_COLUMNS)
 
 
 def archive_topic_by_hour(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def archive_topic_by_hour(spark: SparkSession, folder: str, out: str | None = No
         "record_date", utc_day(F.col("timestamp"))).withColumn("record_hour", F.hour("timestamp"))
     part = ["topic", "record_date", "record_hour"]
     insert_missing(records, out, [*part, "partition", "offset"], part)
-    return spark.read.parquet(out).select(*ENVELOPE_COLUMNS, "record_date", "record_hour")
+    return spark.read.schema(records.schema).parquet(out).select(*ENVELOPE_COLUMNS, "record_date", "record_hour")
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def backfill_parsed_observations(spark: SparkSession, folder: str, out: str | No
     typed = parsed_records(distinct_records(tables.envelopes(spark, folder)))
     insert_missing(typed, out, ["topic", "record_date", "partition", "offset"], ["topic", "record_date"])
     cols = ["topic", "partition", "offset", "record_time", "record_date", "key", *OBSERVATION_FIELDS]
-    return spark.read.parquet(out).select(*cols)
+    return spark.read.schema(typed.schema).parquet(out).select(*cols)
 
 
 def topic_read(spark: SparkSession, folder: str, topic: str = RAW_TOPIC) -> DataFrame:

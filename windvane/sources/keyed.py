@@ -12,12 +12,13 @@ other partitions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to ``path``, be it by a job that did not end or left no success marker."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath.suffix("/_SUCCESS"))
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def insert_missing(rows: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
@@ -31,4 +32,5 @@ def insert_missing(rows: DataFrame, path: str, keys: list[str], partition_by: li
         touched = rows.select(*partition_by).distinct()
         existing = existing.join(touched, partition_by, "left_semi")
         rows = rows.join(existing, keys, "left_anti")
-    rows.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    # A rebalance gathers each table partition's rows, but splits large ones over several tasks.
+    rows.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("append").partitionBy(*partition_by).parquet(path)

@@ -2,8 +2,8 @@
 
 Each location is one request; a failed request gives a row with a null
 status and the error class, and never stops the others. Requests run inside
-``mapInPandas`` tasks, so concurrency is bounded by the number of partitions
-the location table is spread over. Task retries repeat requests, so callers
+``mapInPandas`` tasks, a few at once in each, so concurrency is bounded by
+that number times the running tasks. Task retries repeat requests, so callers
 write the responses once before using them.
 """
 
@@ -13,9 +13,11 @@ import datetime as dt
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
@@ -49,24 +51,31 @@ class HttpProvider:
             return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def _lookup_batches(fetch: Fetch) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _lookup_batches(fetch: Fetch, at_once: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def look_up(location_id: int, query: str) -> tuple:
+        status, body, error = None, None, None
+        try:
+            status, body = fetch(query)
+        except Exception as err:  # one failed lookup must not stop the others
+            error = type(err).__name__
+        return location_id, query, dt.datetime.now(dt.timezone.utc), status, body, error
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for location_id, query in zip(batch["location_id"], batch["query"]):
-                status, body, error = None, None, None
-                try:
-                    status, body = fetch(query)
-                except Exception as err:  # one failed lookup must not stop the others
-                    error = type(err).__name__
-                rows.append((location_id, query, dt.datetime.now(dt.timezone.utc), status, body, error))
-            yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
+        with ThreadPoolExecutor(at_once) as pool:
+            for batch in batches:
+                rows = list(pool.map(look_up, batch["location_id"], batch["query"]))
+                yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
     return run
 
 
-def lookup_locations(locations: DataFrame, fetch: Fetch, partitions: int | None = None) -> DataFrame:
-    """One response row per location: ``location_id, query, fetched_at, status, body, error``."""
+def lookup_locations(locations: DataFrame, fetch: Fetch, partitions: int | None = None, at_once: int = 4) -> DataFrame:
+    """One response row per location: ``location_id, query, fetched_at, status, body, error, response_id``.
+
+    Each task has up to ``at_once`` requests open. The rows can be given to
+    ``plans.ingest.publish`` as they are.
+    """
     rows = locations.select("location_id", "query")
     if partitions:
         rows = rows.repartition(partitions)
-    return rows.mapInPandas(_lookup_batches(fetch), RESPONSE_SCHEMA)
+    return rows.mapInPandas(_lookup_batches(fetch, at_once), RESPONSE_SCHEMA).withColumn(
+        "response_id", F.xxhash64("location_id", "query", "fetched_at"))
