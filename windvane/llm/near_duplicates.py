@@ -108,20 +108,28 @@ def changed_alike(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     shingles. Linked nodes of different components therefore share
     differences, and the first shared one, in an order common to all nodes of
     a ``first``, stands early in both lists and has enough others behind it.
-    Added shingles come first in that order, being rarer than missing ones.
+    The rarest differences come first in that order, those that no other
+    component has before all, so few nodes meet at each of the early ones.
     """
     groups = members.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    changes = F.concat(F.array_sort(F.array_except("shingles", "of_first")), F.array_sort(F.array_except("of_first", "shingles")))
-    changed = (members.join(groups.select("first"), "first").join(sets.toDF("first", "of_first"), "first")
-               .join(sets.toDF("node", "shingles"), "node")
-               .select("first", "node", "component", F.size("shingles").alias("n"), changes.alias("changes")))
-    early = F.slice("changes", 1, F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1)
-    listed = materialize(
-        changed.select("first", "node", "component", "n", F.size("changes").alias("d"), F.posexplode(early).alias("at", "change"))
-        .select("first", "change", F.struct("node", "component", "n", "d", (F.col("d") - F.col("at")).alias("left")).alias("x")))
-    shared = listed.groupBy("first", "change").agg(
-        F.min("x.component").alias("low"), F.max("x.component").alias("high")).filter("low < high").select("first", "change")
-    some = materialize(listed.join(shared, ["first", "change"]))
+    changes = F.concat(F.array_except("shingles", "of_first"), F.array_except("of_first", "shingles"))
+    changed = materialize(
+        members.join(groups.select("first"), "first").join(sets.toDF("first", "of_first"), "first")
+        .join(sets.toDF("node", "shingles"), "node")
+        .select("first", "node", "component", F.size("shingles").alias("n"), changes.alias("changes")))
+    each = changed.select("first", "node", "component", "n", F.size("changes").alias("d"), F.explode("changes").alias("change"))
+    shared = materialize(
+        each.groupBy("first", "change").agg(F.count("*").alias("often"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .filter("low < high").select("first", "change", "often"))
+    ordered = each.join(shared, ["first", "change"]).groupBy("first", "node", "component", "n", "d").agg(
+        F.array_sort(F.collect_list(F.struct("often", "change"))).alias("shared"))
+    # Of a linked node's differences, at most this many are not shared; the list's own start counts those of no other component.
+    unshared = F.floor(F.col("n") * (100 - percent) / percent).cast("int")
+    some = materialize(
+        ordered.select("first", "node", "component", "n", "d", unshared.alias("most"), F.posexplode("shared").alias("at", "change"),
+                       F.size("shared").alias("size"))
+        .filter("d - size + at <= most")
+        .select("first", "change.change", F.struct("node", "component", "n", "d", (F.col("size") - F.col("at")).alias("left")).alias("x")))
     return some.join(some.withColumnRenamed("x", "y"), ["first", "change"]).filter(
         "x.node < y.node and x.component <> y.component and "
         f"{100 + percent} * (x.d + y.d - 2 * least(x.left, y.left)) <= {100 - percent} * (x.n + y.n)").select("x", "y")
