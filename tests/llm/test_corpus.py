@@ -95,6 +95,56 @@ def test_licences(spark):
     assert {r.doc_id: r.licenses for r in got.collect()} == {1: ["Apache-2.0"], 2: [], 3: [], 4: ["MIT"], 5: []}
 
 
+#: Standard notices, by the licence they declare.
+NOTICES = [
+    ("MIT", """MIT License
+
+Copyright (c) 2020 X
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""),
+    ("Apache-2.0", """Copyright 2020 X
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""),
+    ("GPL-3.0-or-later", """Copyright (C) 2020 X
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""),
+]
+
+
+def test_standard_notices(spark):
+    """Every notice is found as it stands and in the comments of several languages; so is every rule's own text."""
+    cases = [(name, "\n".join(mark + line for line in text.split("\n"))) for name, text in NOTICES
+             for mark in ("", "# ", " * ", "// ", "dnl ", "    ;; ")]
+    cases += [(name, "X\n" + " ".join(licenses.SENTENCES[step] for step in steps)) for name, steps in licenses.RULES]
+    # Broken after every word, a sentence is still one.
+    cases += [(name, "\n".join(text.split())) for name, text in cases[-len(licenses.RULES):]]
+    rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in licenses.scan_licenses(rows).collect()}
+    assert [(text, got[i]) for i, (name, text) in enumerate(cases) if got[i] != [name]] == []
+
+
 def test_urls(spark):
     rows = [(1, "https://A.example.ORG/es/1?x"), (2, "http://a.org/x"), (3, "http://b.com/de/#f"), (4, None), (5, "nothing"),
             (6, "http://example.org/en/12"), (7, "http://notexample.org/es/1")]

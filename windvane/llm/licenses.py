@@ -54,12 +54,30 @@ RULES = [
 
 #: A sentence ends at a full stop, colon or semicolon before white space, or at an empty line. Other line breaks are spaces.
 SENTENCE_END = r"(?<=[.:;!?])\s+|\n\s*\n"
+#: What comments, quotes and lists put before the first letter or digit of a line.
+LINE_MARKS = r"(?m)^[^\p{L}\p{N}\n]+(?:(?:dnl|REM)\b[^\p{L}\p{N}\n]*)?|^(?:dnl|REM)\b[^\p{L}\p{N}\n]*"
 
 
 def sentence_end(sentences: dict[str, str]) -> str:
-    """The pattern between sentences; one also ends where the next line opens like a known sentence."""
-    openings = sorted({" ".join(text.split()[:2]) for text in sentences.values()})
-    return SENTENCE_END + r"|\n\s*(?=(?i:" + "|".join(re.escape(o) for o in openings) + r")\b)"
+    """The pattern between sentences; one also ends where a known sentence begins the next line."""
+    known = sorted({r"\W+".join(re.findall(r"\w+", text)) for text in sentences.values()})
+    return SENTENCE_END + r"|\n\s*(?=(?i:" + "|".join(known) + r")\b)"
+
+
+def sentence_parts(sentences: dict[str, str]) -> tuple[dict[str, str], dict[str, list[str]]]:
+    """Identifiers by normalized text, and for each known sentence the identifiers it is made of.
+
+    Known sentences are cut like the texts. One with a colon or semicolon
+    inside has several parts, numbered from 1; equal parts share the first
+    identifier.
+    """
+    known, parts = {}, {}
+    for name, text in sentences.items():
+        cut = [" ".join(re.findall(r"[^\W_]+", part.lower())) for part in re.split(sentence_end(sentences), text)]
+        cut = [part for part in cut if part]
+        parts[name] = [known.setdefault(part, name if len(cut) == 1 else f"{name}-{number}")
+                       for number, part in enumerate(cut, 1)]
+    return known, parts
 
 
 def normalized(text: str | Column) -> Column:
@@ -75,19 +93,21 @@ def scan_licenses(documents: DataFrame, sentences: dict[str, str] | None = None,
     ``sentences`` the recognized licence sentences in text order, each with
     its number in the text, as evidence. Both are empty for null and empty
     texts and for texts without such sentences. A notice split over lines is
-    recognized; one that starts in the middle of a sentence is not. Repeated
-    rows come back repeated.
+    recognized, also in source comments; one that starts in the middle of a
+    sentence is not. Repeated rows come back repeated.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
-    known = F.create_map(*[x for name, text in sentences.items() for x in (normalized(F.lit(text)), F.lit(name))])
+    names, parts = sentence_parts(sentences)
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
     # Longer sentences cannot be known ones, and are not normalized.
-    longest = 2 * max(map(len, sentences.values()))
-    numbered = F.transform(F.split("text", sentence_end(sentences)), lambda s, i: F.struct(
+    longest = 2 * max(map(len, names))
+    numbered = F.transform(F.split(F.regexp_replace("text", LINE_MARKS, ""), sentence_end(sentences)), lambda s, i: F.struct(
         i.alias("number"), F.when(F.length(s) <= longest, F.element_at(known, normalized(s))).alias("sentence")))
     found = F.coalesce(F.filter(numbered, lambda s: s["sentence"].isNotNull()), F.array().cast(
         "array<struct<number:int,sentence:string>>"))
     order = F.concat(F.lit("|"), F.array_join(F.col("sentences")["sentence"], "|"), F.lit("|"))
-    applied = [F.when(F.contains(order, F.lit("|" + "|".join(steps) + "|")), F.lit(name)) for name, steps in rules]
+    applied = [F.when(F.contains(order, F.lit("|" + "|".join(part for step in steps for part in parts[step]) + "|")), F.lit(name))
+               for name, steps in rules]
     return documents.select("doc_id", found.alias("sentences")).select(
         "doc_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*applied)))).alias("licenses"), "sentences")
 
