@@ -130,6 +130,76 @@ This program is distributed in the hope that it will be useful,
 but WITHOUT ANY WARRANTY; without even the implied warranty of
 MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
 GNU General Public License for more details."""),
+    ("GPL-2.0-or-later", """X is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""),
+    ("LGPL-2.1-or-later", """X is free software; you can redistribute it and/or modify
+it under the terms of the GNU Lesser General Public License as published by
+the Free Software Foundation; either version 2.1 of the License, or
+(at your option) any later version."""),
+    ("LGPL-3.0-or-later", """X is free software: you can redistribute it and/or modify
+it under the terms of the GNU Lesser General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""),
+    ("AGPL-3.0-or-later", """X is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""),
+    ("GPL-2.0-only", """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; version 2."""),
+    ("BSD-2-Clause", """Copyright (c) 2020, X
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""),
+    ("BSD-3-Clause", """Copyright (c) 2020, X Inc.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of X Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ("ISC", """Copyright (c) 2020 X
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("EPL-2.0", """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/
+
+SPDX-License-Identifier: EPL-2.0"""),
+    ("Unlicense", """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any
+means."""),
+    ("CC0-1.0", """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain
+worldwide. This software is distributed without any warranty."""),
 ]
 
 
@@ -137,9 +207,11 @@ def test_standard_notices(spark):
     """Every notice is found as it stands and in the comments of several languages; so is every rule's own text."""
     cases = [(name, "\n".join(mark + line for line in text.split("\n"))) for name, text in NOTICES
              for mark in ("", "# ", " * ", "// ", "dnl ", "    ;; ")]
-    cases += [(name, "X\n" + " ".join(licenses.SENTENCES[step] for step in steps)) for name, steps in licenses.RULES]
-    # Broken after every word, a sentence is still one.
-    cases += [(name, "\n".join(text.split())) for name, text in cases[-len(licenses.RULES):]]
+    # Titles, which have no full stop, stand in a paragraph of their own.
+    cases += [(name, "X\n" + "".join(text + (" " if text[-1] in ".:;" else "\n\n") for text in
+                                     (licenses.SENTENCES[step] for step in steps if step[0] != "!"))) for name, steps in licenses.RULES]
+    # Broken before every word, a sentence is still one.
+    cases += [(name, re.sub(r" (?=\w)", "\n", text)) for name, text in cases[-len(licenses.RULES):]]
     rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
     got = {r.doc_id: r.licenses for r in licenses.scan_licenses(rows).collect()}
     assert [(text, got[i]) for i, (name, text) in enumerate(cases) if got[i] != [name]] == []
