@@ -95,6 +95,12 @@ def test_licences(spark):
     assert {r.doc_id: r.licenses for r in got.collect()} == {1: ["Apache-2.0"], 2: [], 3: [], 4: ["MIT"], 5: []}
 
 
+def test_mix_keeps_all_rows_without_an_id(spark):
+    rows = spark.range(150_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("a b c").alias("text"), F.lit("s").alias("source"))
+    got = mixing.mix_sources(rows).agg(F.count("*").alias("n"), F.sum("taken").alias("taken"), F.max("taken").alias("most")).first()
+    assert (got.n, got.taken, got.most) == (150_000, 675_000, 6)
+
+
 #: Standard notices, by the licence they declare.
 NOTICES = [
     ("MIT", """MIT License

@@ -78,7 +78,7 @@ def _trade(state: Column, new: Column) -> Column:
                         F.when(old_whole, other).otherwise(old).alias("left"))
 
     left = state["left"]
-    chance = F.shiftrightunsigned(F.xxhash64(left["doc_id"], new["doc_id"], F.lit("mix")), 11) / F.lit(float(1 << 53))
+    chance = F.shiftrightunsigned(F.xxhash64(left["row"], new["row"], F.lit("mix")), 11) / F.lit(float(1 << 53))
     gain = F.least((1 - left["p"]) * left["size"], new["p"] * new["size"])
     loss = F.least(left["p"] * left["size"], (1 - new["p"]) * new["size"])
     return _let(F.struct(gain.alias("gain"), loss.alias("loss"), chance.alias("chance")), lambda t: _let(
@@ -86,21 +86,22 @@ def _trade(state: Column, new: Column) -> Column:
 
 
 def round_together(fractions: DataFrame) -> DataFrame:
-    """Rounds ``p`` of every row (``source, n, x``: struct of doc_id, size and p) to 0 or 1, but for one row per source.
+    """Rounds ``p`` of every row (``source, n, x``: struct of row, doc_id, size and p) to 0 or 1, but for one row per source.
 
-    ``n`` is the number of rows of the source. The sum of ``size * p`` over a
-    source stays as it is.
+    ``n`` is the number of rows of the source and ``row`` is unique, so blocks
+    stay small whatever the ids are. The sum of ``size * p`` over a source
+    stays as it is.
     """
     most = fractions.agg(F.max("n")).first()[0] or 0
     settled = []
     while True:
         blocks = F.ceil(F.col("n") / BLOCK)
-        gathered = fractions.groupBy("source", blocks.alias("n"), F.pmod(F.xxhash64("x.doc_id"), blocks).alias("block")).agg(
-            F.array_sort(F.collect_list(F.struct(F.xxhash64("x.doc_id", F.lit("order")).alias("order"), "x"))).alias("all"))
+        gathered = fractions.groupBy("source", blocks.alias("n"), F.pmod(F.xxhash64("x.row"), blocks).alias("block")).agg(
+            F.array_sort(F.collect_list(F.struct(F.xxhash64("x.row", F.lit("order")).alias("order"), "x"))).alias("all"))
         rows = F.col("all")["x"]
         start = F.struct(F.slice(rows, 1, 0).alias("settled"), rows[0].alias("left"))
         level = materialize(gathered.select("source", "n", F.aggregate(
-            F.slice(rows, 2, BLOCK * 1000), start, _trade).alias("done")))
+            F.slice(rows, F.lit(2), F.size(rows)), start, _trade).alias("done")))
         settled.append(level.select("source", F.explode("done.settled").alias("x")))
         fractions = level.select("source", "n", F.col("done.left").alias("x"))
         if most <= BLOCK:
@@ -122,16 +123,17 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     own.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = materialize(documents.select("doc_id", "source", size.alias("size")))
+    # Written with the rows, the numbers stay the same for every later step.
+    sized = materialize(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", size.alias("size")))
     targets = materialize(source_targets(sized, weights, share, most)).withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     each = sized.join(F.broadcast(targets) if targets.count() <= 100_000 else targets,
                       F.col("source").eqNullSafe(F.col("_source"))).withColumn("rate", rate)
     fraction = F.col("rate") - F.floor("rate")
     rounded = round_together(each.filter((F.col("size") > 0) & (fraction > 0)).select(
-        "source", F.col("documents").alias("n"), F.struct("doc_id", "size", fraction.alias("p")).alias("x")))
+        "source", F.col("documents").alias("n"), F.struct("row", "doc_id", "size", fraction.alias("p")).alias("x")))
     whole = each.filter((F.col("size") == 0) | (fraction == 0)).select(
-        "source", F.struct("doc_id", "size", F.lit(0.0).alias("p")).alias("x"))
+        "source", F.struct("row", "doc_id", "size", F.lit(0.0).alias("p")).alias("x"))
     taken = F.col("size") * F.floor("rate") + F.round(F.col("size") * F.col("x.p")).cast("long")
     return (rounded.union(whole).select("source", "x", F.col("x.size").alias("size"))
             .join(F.broadcast(targets) if targets.count() <= 100_000 else targets,
