@@ -4,7 +4,9 @@ Documents of poor quality go, repeated lines are removed, one document of each
 group of near-duplicates stays, documents with benchmark passages go, and the
 sources are mixed to their target weights. Every stage is written as Parquet
 below the shared checkpoint folder and read again, so a lost executor or a
-restarted job costs one stage at most.
+restarted job costs one stage at most. The first stage numbers the rows
+(``row_id``), and later ones remove and mix documents by that number, so rows
+without an id and rows that share one are documents like all others.
 """
 
 from __future__ import annotations
@@ -20,19 +22,25 @@ from windvane.llm.lines import drop_repeated_lines
 from windvane.llm.mixing import WORD, mix_sources
 from windvane.llm.near_duplicates import near_duplicates
 from windvane.llm.quality import GOOD, fit_quality, score_quality
-from windvane.session import bounded_broadcast, job_folder
+from windvane.session import bounded_broadcast, job_folder, materialize
 from windvane.sources.tables import read_table
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the unique row number as ``doc_id``."""
+    return docs.withColumn("doc_id", F.col("row_id")).drop("row_id")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``; documents without an id stay."""
-    return docs.join(bounded_broadcast(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` but for the rows whose ``row_id`` is in ``dropped``."""
+    return docs.join(bounded_broadcast(dropped.select("row_id").distinct()), "row_id", "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier, fitted on four fifths of the labelled ones, does not reject."""
+    """Documents that the quality classifier, fitted on four fifths of the labelled ones, does not reject, with ``row_id``."""
     network = fit_quality(docs, read_table(spark, folder, "labels"), fold("doc_id", 5) != 0)
-    return score_quality(docs, network).filter(F.col("score") >= GOOD).select(docs.columns)
+    return score_quality(docs, network).filter(F.col("score") >= GOOD).select(
+        *docs.columns, F.monotonically_increasing_id().alias("row_id"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,13 +51,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id."""
-    return without(docs, near_duplicates(docs).filter("doc_id <> component_id"))
+    """Of each group of near-duplicates the document with the smallest id; one without an id only if none has one."""
+    found = materialize(near_duplicates(by_row(docs)).filter("doc_id <> component_id").select("doc_id", "component_id"))
+    members = found.union(found.select("component_id", "component_id").distinct()).toDF("row_id", "component")
+    named = materialize(docs.select("row_id", "doc_id").join(members, "row_id"))
+    kept = named.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first")).select("first.row_id")
+    return without(docs, named.join(kept, "row_id", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth are benchmark passages."""
-    return without(docs, contamination(docs, read_table(spark, folder, "benchmark")).filter(is_contaminated()))
+    found = contamination(by_row(docs), read_table(spark, folder, "benchmark")).filter(is_contaminated())
+    return without(docs, found.withColumnRenamed("doc_id", "row_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,12 +72,13 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     One document per source is taken in part; its last copy ends after its
     ``words``.
     """
-    taken = mix_sources(docs).filter("taken > 0").select("doc_id", "size", "taken")
-    copies = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
+    taken = mix_sources(by_row(docs)).filter("taken > 0").select(F.col("doc_id").alias("row_id"), "size", "taken")
+    copies = docs.join(taken, "row_id").drop("row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
     words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
     start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), 1, words.cast("int")), " ")
     return copies.withColumn("words", words).withColumn(
-        "text", F.when(F.col("words") < F.col("size"), start).otherwise(F.col("text"))).select(*docs.columns, "copy", "words")
+        "text", F.when(F.col("words") < F.col("size"), start).otherwise(F.col("text"))).select(
+            *docs.drop("row_id").columns, "copy", "words")
 
 
 STAGES = [
