@@ -276,6 +276,17 @@ def test_classifiers_learn(spark):
     assert ((toxic["score"] >= 0.7) == toxic["toxic"])[toxic["doc_id"] >= 200].mean() > 0.95
 
 
+def test_rare_words_find_their_examples(spark):
+    """Made-up texts: the insults of three toxic examples are too rare to be marked, yet a copy finds them."""
+    made = [(i, " ".join(words(30)), 0) for i in range(300)] + [(i, " ".join(words(30) + ["blorgish"]), 1) for i in range(300, 360)]
+    made += [(i, "zorgle fnabbit quumph", 1) for i in (360, 361, 362)]
+    table = spark.createDataFrame([*made, (363, "zorgle fnabbit quumph", None), (364, None, None), (365, "unseen", None)],
+                                  "doc_id long, text string, toxic int")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"), F.lit(True)).collect()}
+    assert got[363].evidence == [360, 361, 362] and got[363].score > 0.7
+    assert [(got[i].evidence, got[i].score < 0.2) for i in (364, 365)] == [([], True)] * 2
+
+
 def test_nearest_examples_equal_a_full_search():
     import pandas as pd
     idf = 1 + rng.random(40)
