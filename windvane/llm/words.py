@@ -146,6 +146,15 @@ def split_words(texts: Texts, rules: WordRules) -> Words:
     return Words(_span_hashes(values[texts.data], starts, ends), starts, ends, np.searchsorted(starts, texts.borders))
 
 
+def split_lines(texts: Texts) -> Words:
+    """The lines of each row of a slice, split at line feeds and taken as they are; an empty text has one empty line."""
+    closes = np.flatnonzero(texts.data == 10)
+    rows = np.searchsorted(closes, texts.borders) + np.arange(len(texts.borders))
+    ends = np.insert(closes, np.searchsorted(closes, texts.borders[1:]), texts.borders[1:])
+    starts = np.insert(closes + 1, np.searchsorted(closes, texts.borders[:-1]), texts.borders[:-1])
+    return Words(_span_hashes(_BYTE_VALUES[texts.data], starts, ends), starts, ends, rows)
+
+
 def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-word shingles of each row, as sorted hashes, and how many each row has.
 
