@@ -63,10 +63,14 @@ def _json_kind(obj) -> str:
     return "object"
 
 
+# Spark's parser reads a number beyond the range of doubles as infinite.
+_BEYOND_DOUBLES = 10 ** 400
+
+
 def _finite(obj):
-    """Replace non-finite numbers so that Spark's parser accepts the text; types stay the same."""
+    """Replace non-finite numbers so that Spark's parser accepts the text and still reads them as non-finite numbers."""
     if isinstance(obj, float) and not math.isfinite(obj):
-        return 0
+        return _BEYOND_DOUBLES
     if isinstance(obj, dict):
         return {k: _finite(v) for k, v in obj.items()}
     if isinstance(obj, list):
@@ -133,7 +137,7 @@ def with_payload_check(df: DataFrame, value: str = "value", with_variant: bool =
 
     ``json_type`` is object, array, string, number or boolean for valid values
     and null otherwise. ``variant`` is the parsed value of valid payloads
-    (non-finite numbers read as 0, repeated names keep the last value) and
+    (non-finite numbers read as infinite, repeated names keep the last value) and
     ``json_text`` a standard JSON text of it.
     """
     text = F.col("_pc_text")

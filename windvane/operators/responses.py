@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from windvane.functions.payloads import strict_parse, with_payload_check
+from windvane.operators.records import finite
 from windvane.schemas import RESPONSE_PATHS
 
 TRANSPORT_ERROR, HTTP_ERROR, NOT_JSON, MISSING_PATH = (
@@ -136,17 +137,22 @@ def flatten(responses: DataFrame) -> DataFrame:
                          for name, _, _ in RESPONSE_PATHS])
 
 
-def with_body_number(df: DataFrame, path: tuple[str, ...], name: str, body: str = "body") -> DataFrame:
-    """Add ``name``: the JSON number at ``path`` of a body that is exactly one JSON object, as double.
+def with_body_numbers(df: DataFrame, paths: dict[str, tuple[str, ...]], body: str = "body") -> DataFrame:
+    """Add, under each name, the finite JSON number at its path of a body that is exactly one JSON object, as double.
 
-    Bodies Spark's strict parser rejects are re-read by Python's ``json``
-    (NaN, repeated names) through the shared payload check.
+    The body is parsed once for all of them. ``is_object`` tells whether it
+    was such an object. Bodies Spark's strict parser rejects are re-read by
+    Python's ``json`` (NaN, repeated names) through the shared payload check.
     """
     staged = with_payload_check(df.withColumn("_bn_bytes", F.col(body).cast("binary")), "_bn_bytes",
-                                with_variant=True)
-    leaf = F.try_variant_get(F.col("variant"), _json_path(path), "variant")
-    is_obj = F.col("json_type") == "object"
-    staged = staged.withColumn("_bn_leaf", F.when(is_obj, leaf))
-    return staged.withColumn(name, F.when(_is_json_number(F.col("_bn_leaf")),
-                                          F.try_variant_get(F.col("_bn_leaf"), "$", "double"))).drop(
-        "_bn_bytes", "_bn_leaf", "value_class", "json_type", "variant")
+                                with_variant=True).withColumn("is_object", F.coalesce(F.col("json_type") == "object", F.lit(False)))
+    leaf = lambda path: F.when(F.col("is_object"), F.try_variant_get(F.col("variant"), _json_path(path), "variant"))
+    staged = staged.withColumns({f"_bn_{name}": leaf(path) for name, path in paths.items()})
+    numbers = {name: finite(F.when(_is_json_number(F.col(f"_bn_{name}")), F.try_variant_get(F.col(f"_bn_{name}"), "$", "double")))
+               for name in paths}
+    return staged.withColumns(numbers).drop("_bn_bytes", "value_class", "json_type", "variant", "json_text", *[f"_bn_{n}" for n in paths])
+
+
+def with_body_number(df: DataFrame, path: tuple[str, ...], name: str, body: str = "body") -> DataFrame:
+    """Add ``name``: the finite JSON number at ``path`` of a body that is exactly one JSON object, as double."""
+    return with_body_numbers(df, {name: path}, body).drop("is_object")

@@ -13,7 +13,8 @@ from windvane.operators.responses import flatten, with_body_number
 from windvane.schemas import OBSERVATION_FIELDS, RAW_TOPIC, RESPONSE_PATHS
 from windvane.session import job_folder, use_utc
 from windvane.sources import tables
-from windvane.sources.topics import append_messages
+from windvane.sources.lookup import Provider, stored_provider
+from windvane.sources.topics import append_messages, send_to_kafka
 
 FIELDS7 = [name for name, _, _ in RESPONSE_PATHS]
 
@@ -80,13 +81,14 @@ def observation_rows(responses: DataFrame) -> DataFrame:
         minute_stamp(F.col("fetched_at")).alias("timestamp"))
 
 
-def publish(responses: DataFrame, out: str, topic: str = RAW_TOPIC) -> DataFrame:
+def publish(responses: DataFrame, out: str, topic: str = RAW_TOPIC, servers: str | None = None) -> DataFrame:
     """Publish kept lookups as keyed JSON messages; returns the kept rows.
 
     The flattened lookups are written once and read back before being split,
     so that kept and dropped rows come from one evaluation of the input.
-    Messages go to ``<out>/topics/<topic>``; dropped lookups with their
-    reasons to ``<out>/dropped``.
+    Messages go to ``<out>/topics/<topic>``, or to the topic of a broker if
+    ``servers`` names one; dropped lookups with their reasons to
+    ``<out>/dropped``.
     """
     spark = responses.sparkSession
     lookups_path = posixpath.join(out, "lookups")
@@ -97,7 +99,10 @@ def publish(responses: DataFrame, out: str, topic: str = RAW_TOPIC) -> DataFrame
         F.col("key").cast("binary").alias("key"),
         encode_observation(*[F.col(f) for f in OBSERVATION_FIELDS]).alias("value"),
         F.col("fetched_at").alias("timestamp"), "response_id")
-    append_messages(messages, posixpath.join(out, "topics", topic), topic)
+    if servers:
+        send_to_kafka(messages, servers, topic)
+    else:
+        append_messages(messages, posixpath.join(out, "topics", topic), topic)
     lookups.filter(F.col("reason").isNotNull()).select(
         "response_id", "location_id", "query", "fetched_at", "status", "reason"
     ).write.parquet(posixpath.join(out, "dropped"))
@@ -110,6 +115,35 @@ def publish_observations(spark: SparkSession, folder: str) -> DataFrame:
     return publish(tables.provider_responses(spark, folder), job_folder(spark, "publish"))
 
 
+def ingest(locations: DataFrame, provider: Provider, out: str, topic: str = RAW_TOPIC, servers: str | None = None) -> DataFrame:
+    """Look up every location, publish each answer and report each failure, in one run.
+
+    One row per row of ``locations``: ``location_id``, the ``reason`` if its
+    lookup failed, else the ``key`` and fields of its message. The provider is
+    asked once; its answers are written below ``out`` before they are used
+    (see ``publish``, which also says where messages and failures go).
+    """
+    publish(provider(locations.select("location_id", "query")), out, topic, servers)
+    kept = F.col("reason").isNull()
+    return locations.sparkSession.read.parquet(posixpath.join(out, "lookups")).select(
+        "location_id", "reason", *[F.when(kept, F.col(c)).alias(c) for c in ["key", *OBSERVATION_FIELDS]])
+
+
+def ingest_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole ingest of the stored location list, answered from the stored provider responses."""
+    use_utc(spark)
+    provider = stored_provider(tables.provider_responses(spark, folder))
+    return ingest(tables.locations(spark, folder), provider, job_folder(spark, "ingest"))
+
+
+def location_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored location with the conditions of its latest stored response, or why there are none."""
+    use_utc(spark)
+    locations = tables.locations(spark, folder)
+    answers = stored_provider(tables.provider_responses(spark, folder))(locations)
+    return observation_rows(answers).drop("response_id", "key", "timestamp")
+
+
 def location_queries_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """The location list collapsed to one row per normalized query text."""
     from windvane.functions.text import normalize_name

@@ -47,3 +47,13 @@ ENVELOPE_SCHEMA = StructType([
     StructField("timestampType", IntegerType(), True),
 ])
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
+
+# Columns of the log that a relay keeps of what it appended to its target topic.
+RELAY_LOG_SCHEMA = StructType([
+    StructField("partition", IntegerType(), True),
+    StructField("offset", LongType(), True),
+    StructField("timestamp", TimestampType(), True),
+    StructField("key", BinaryType(), True),
+    StructField("source_partition", IntegerType(), True),
+    StructField("source_offset", LongType(), True),
+])

@@ -1,6 +1,10 @@
-"""Current-conditions lookups for a table of locations, run on the executors.
+"""Current-conditions lookups for a table of locations.
 
-Each location is one request; a failed request gives a row with a null
+A provider is a function from locations (``location_id, query``) to one
+response row for each of them. ``live_provider`` asks a service over the
+network, ``stored_provider`` answers from responses that were kept.
+
+Live lookups run on the executors. Each location is one request; a failed request gives a row with a null
 status and the error class, and never stops the others. Requests run inside
 ``mapInPandas`` tasks, a few at once in each, so concurrency is bounded by
 that number times the running tasks. Task retries repeat requests, so callers
@@ -29,6 +33,7 @@ RESPONSE_SCHEMA = StructType([
 
 # A fetch function takes the requested text and returns (HTTP status, body text).
 Fetch = Callable[[str], tuple[int, str]]
+Provider = Callable[[DataFrame], DataFrame]
 
 
 class HttpProvider:
@@ -79,3 +84,21 @@ def lookup_locations(locations: DataFrame, fetch: Fetch, partitions: int | None
         rows = rows.repartition(partitions)
     return rows.mapInPandas(_lookup_batches(fetch, at_once), RESPONSE_SCHEMA).withColumn(
         "response_id", F.xxhash64("location_id", "query", "fetched_at"))
+
+
+def live_provider(fetch: Fetch, partitions: int | None = None, at_once: int = 4) -> Provider:
+    """A provider that sends one request for each location."""
+    return lambda locations: lookup_locations(locations, fetch, partitions, at_once)
+
+
+def stored_provider(responses: DataFrame) -> Provider:
+    """A provider that answers each location with its latest stored response, by fetch time and then response id.
+
+    A location without one gets what a failed request gives: a null status.
+    Of each location's responses only the latest is shuffled on from a task.
+    """
+    answer = ["response_id", "fetched_at", "status", "body"]
+    latest = responses.groupBy("location_id").agg(
+        F.max_by(F.struct(*answer), F.struct("fetched_at", "response_id")).alias("_answer"))
+    return lambda locations: locations.select("location_id", "query").join(latest, "location_id", "left").select(
+        "location_id", "query", *[F.col(f"_answer.{c}").alias(c) for c in answer])

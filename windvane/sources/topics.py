@@ -69,13 +69,13 @@ def read_records_stream(spark: SparkSession, path: str, file_name: str | None =
     return reader.parquet(path)
 
 
-def read_stored_stream(spark: SparkSession, folder: str, name: str = "envelopes") -> DataFrame:
+def read_stored_stream(spark: SparkSession, folder: str, name: str = "envelopes", schema=ENVELOPE_SCHEMA) -> DataFrame:
     """The stored table ``<folder>/<name>.parquet`` as a stream, whether it is one file or a folder of part files."""
     path = posixpath.join(folder, f"{name}.parquet")
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     if hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
-        return read_records_stream(spark, path)
-    return read_records_stream(spark, folder, file_name=f"{name}.parquet")
+        return read_records_stream(spark, path, schema=schema)
+    return read_records_stream(spark, folder, file_name=f"{name}.parquet", schema=schema)
 
 
 def read_records(spark: SparkSession, path: str, schema=ENVELOPE_SCHEMA) -> DataFrame:
@@ -88,6 +88,11 @@ def append_messages(df: DataFrame, path: str, topic: str) -> None:
     df.withColumn("topic", F.lit(topic)).write.mode("append").parquet(path)
 
 
+def send_to_kafka(df: DataFrame, servers: str, topic: str) -> None:
+    """Send the binary ``key`` and ``value`` of each row to a topic of a broker (needs the Kafka connector)."""
+    df.select("key", "value").write.format("kafka").options(**kafka_write_options(servers, topic)).mode("append").save()
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
     hpath = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
