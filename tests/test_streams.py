@@ -245,7 +245,7 @@ def test_relay_can_stop_on_malformed_payloads(spark, tmp_path, folder):
 def test_first_copies_against_pairwise_rule(spark):
     import random
     from datetime import datetime
-    from windvane.operators.streams import first_copies
+    from windvane.operators.streams import first_copies, message_digest
     # Made-up records: a few keys and values re-sent at chosen gaps, some exactly on the horizon.
     rnd = random.Random(3)
     base = datetime(2026, 3, 5, 11, 55)
@@ -264,5 +264,6 @@ def test_first_copies_against_pairwise_rule(spark):
                      and abs((o[5] - r[5]).total_seconds()) <= 600 for o in rows)
         if not copied:
             want.add((r[3], r[4]))
-    got = {(r.partition, r.offset) for r in first_copies(df, 10).collect()}
+    got = {(r.partition, r.offset) for r in first_copies(df.select(
+        "partition", "offset", "timestamp", message_digest(F.col("key"), F.col("value")).alias("digest")), 10).collect()}
     assert got == want

@@ -7,7 +7,7 @@ steps go through the bucketed helpers of ``ordered``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windvane.operators.ordered import offset_bucket, with_running_max
@@ -15,35 +15,36 @@ from windvane.operators.ordered import offset_bucket, with_running_max
 WINDOW_US = 600_000_000
 
 
-def first_copies(records: DataFrame, horizon_minutes: int = 10) -> DataFrame:
-    """The distinct records that are not re-sent copies.
+def message_digest(key: Column, value: Column) -> Column:
+    """128 bits that stand for the bytes of a message; null and empty bytes differ."""
+    parts = [key.isNull(), F.coalesce(key, F.lit(b"")), value.isNull(), F.coalesce(value, F.lit(b""))]
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
 
-    A record is a re-sent copy when an earlier-offset record of its partition
-    carries the same key and value bytes (null equals null) with a record time
-    at most the horizon apart. Records are placed in horizon-wide time slots.
-    Within one (partition, key, value, slot) every record but the one with the
-    smallest offset is a copy, since any two times in a slot are closer than
-    the horizon; a hash aggregate with a map-side step finds that record, so a
-    message re-sent any number of times collapses before the shuffle. Only
-    those representatives are then checked against the records of the two
-    neighbouring slots: each record is offered to at most two of them, so the
-    work stays linear, and a hot group is a skewed join that AQE splits.
+
+def first_copies(messages: DataFrame, horizon_minutes: int = 10) -> DataFrame:
+    """The messages (``partition, offset, digest, timestamp``) that are not re-sent copies.
+
+    A message is a re-sent copy when one at a smaller offset of its partition
+    has the same digest and a record time at most the horizon apart. Messages
+    are placed in horizon-wide time slots. Within one (partition, digest,
+    slot) every message but the one with the smallest offset is a copy, since
+    any two times in a slot are closer than the horizon; a hash aggregate with
+    a map-side step finds that one, so a message re-sent any number of times
+    collapses before the shuffle. Only those representatives are then checked
+    against the messages of the two neighbouring slots: each message is
+    offered to at most two of them, so the work stays linear, and a hot group
+    is a skewed join that AQE splits.
     """
     width = F.lit(horizon_minutes * 60_000_000)
-    cols = records.columns
-    group = ["partition", "_kn", "_k", "_vn", "_v"]
-    base = records.select("*", F.col("key").isNull().alias("_kn"), F.coalesce("key", F.lit(b"")).alias("_k"),
-                          F.col("value").isNull().alias("_vn"), F.coalesce("value", F.lit(b"")).alias("_v"),
-                          F.unix_micros("timestamp").alias("_us")).withColumn("_slot", F.floor(F.col("_us") / width))
-    reps = base.groupBy(*group, "_slot").agg(F.min_by(F.struct(*cols, "_us"), F.col("offset")).alias("_r")) \
-        .select(*[c for c in group if c != "partition"], "_slot", "_r.*")
-    offered = base.select(*group, F.col("offset").alias("_o"), "_us",
+    group = ["partition", "digest", "_slot"]
+    base = messages.withColumn("_us", F.unix_micros("timestamp")).withColumn("_slot", F.floor(F.col("_us") / width))
+    rest = [c for c in messages.columns if c not in group]
+    reps = base.groupBy(*group).agg(F.min_by(F.struct(*rest, "_us"), F.col("offset")).alias("_r")).select(*group, "_r.*")
+    offered = base.select("partition", "digest", F.col("offset").alias("_o"), F.col("_us").alias("_at"),
                           F.explode(F.array(F.col("_slot") + 1, F.col("_slot") - 1)).alias("_slot"))
-    probes = reps.select(*group, "_slot", F.col("offset").alias("_rep_offset"), F.col("_us").alias("_rep_us"))
-    hits = offered.join(probes, [*group, "_slot"]).filter(
-        (F.col("_o") < F.col("_rep_offset")) & (F.abs(F.col("_us") - F.col("_rep_us")) <= width)
-    ).select(*group, "_slot").distinct()
-    return reps.join(hits, [*group, "_slot"], "left_anti").select(*cols)
+    hits = offered.join(reps.select(*group, "offset", "_us"), group).filter(
+        (F.col("_o") < F.col("offset")) & (F.abs(F.col("_at") - F.col("_us")) <= width)).select(*group).distinct()
+    return reps.join(hits, group, "left_anti").select(*messages.columns)
 
 
 def drop_late(obs: DataFrame, lateness_minutes: int = 30, carried: DataFrame | None = None) -> DataFrame:

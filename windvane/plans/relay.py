@@ -16,17 +16,17 @@ import logging
 import posixpath
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from windvane.functions.payloads import MALFORMED, VALID, key_text, malformed_reason, with_payload_check
+from windvane.functions.payloads import EMPTY, MALFORMED, VALID, key_text, malformed_reason, with_payload_check
 from windvane.operators.records import RECORD_ID, distinct_records, of_topic
 from windvane.schemas import DLQ_TOPIC, RAW_TOPIC, RELAY_TOPIC
-from windvane.session import job_folder, use_utc
+from windvane.session import job_folder, stable_folder, use_utc
 from windvane.sources import tables
-from windvane.sources.topics import read_epochs, read_stored_stream, write_epoch
+from windvane.sources.topics import read_epochs, read_stored_stream, send_to_kafka, write_epoch
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,8 @@ AUDIT_SCHEMA = StructType([
     StructField("target", StringType()), StructField("value_class", StringType()),
     StructField("value_text", StringType()),
 ])
+TOTALS_SCHEMA = StructType([
+    StructField(name, LongType()) for name in ("records", "forwarded", "dropped_empty", "quarantined", "value_bytes")])
 QUARANTINE_SCHEMA = StructType([
     StructField("topic", StringType()), StructField("partition", IntegerType()),
     StructField("offset", LongType()), StructField("key", BinaryType()),
@@ -67,7 +69,10 @@ def classify(records: DataFrame) -> DataFrame:
 
 
 def audit_rows(checked: DataFrame, target: str | None) -> DataFrame:
-    """One audit row per record read: coordinates, key, size and what the relay did."""
+    """One audit row per record read: coordinates, key, size and what the relay did.
+
+    Only a relay that forwards nothing keeps the payload as text; otherwise it stands on the target topic.
+    """
     action = F.create_map(*[F.lit(x) for kv in _ACTIONS.items() for x in kv])[F.col("value_class")]
     forwarded = F.lit(target is not None) & (F.col("value_class") == VALID)
     return checked.select(
@@ -76,7 +81,15 @@ def audit_rows(checked: DataFrame, target: str | None) -> DataFrame:
         F.when(forwarded | (F.col("value_class") != VALID), action)
         .otherwise(F.lit("not_forwarded")).alias("action"),
         F.when(forwarded, F.lit(target)).alias("target"),
-        "value_class", F.col("value").cast("string").alias("value_text"))
+        "value_class", *([] if target else [F.col("value").cast("string").alias("value_text")]))
+
+
+def _totals(target: str | None) -> list[Column]:
+    """What the relay counts of the records that pass it."""
+    count = lambda test: F.count(F.when(test, 1))
+    return [F.count(F.lit(1)).alias("records"), count(F.lit(target is not None) & (F.col("value_class") == VALID)).alias("forwarded"),
+            count(F.col("value_class") == EMPTY).alias("dropped_empty"), count(F.col("value_class") == MALFORMED).alias("quarantined"),
+            F.coalesce(F.sum(F.length("value").cast("long")), F.lit(0)).alias("value_bytes")]
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:
@@ -96,11 +109,14 @@ def forwarded_rows(checked: DataFrame, target: str) -> DataFrame:
 
 def start_relay(source: DataFrame, out: str, source_topic: str = RAW_TOPIC,
                 target_topic: str | None = RELAY_TOPIC, group: str = "weather-group",
-                available_now: bool = True, on_malformed: str = "quarantine"):
+                available_now: bool = True, on_malformed: str = "quarantine", servers: str | None = None):
     """Start the relay over a stream of records; returns the StreamingQuery.
 
     Outputs below ``out``: ``topics/<target>`` (forwarded messages), ``audit``,
-    ``quarantine``; the group's position is ``checkpoints/<group>``. With
+    ``quarantine`` and ``totals``, which are counted while the audit is
+    written; the group's position is ``checkpoints/<group>``. If ``servers``
+    names a broker, the messages go to its topic instead, where a batch that is
+    repeated after a failure can send them twice. With
     ``on_malformed="fail"`` a malformed payload stops the query instead of
     being quarantined; the failed batch is not committed, so a restart reads
     it again.
@@ -126,10 +142,16 @@ def start_relay(source: DataFrame, out: str, source_topic: str = RAW_TOPIC,
             ).otherwise(F.col("value_class")).cast("string"))
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_epoch(audit_rows(checked, target), paths["audit"], epoch_id)
+            counted = Observation()
+            written = write_epoch(audit_rows(checked.observe(counted, *_totals(target)), target), paths["audit"], epoch_id)
             write_epoch(quarantine_rows(checked), paths["quarantine"], epoch_id)
-            if target is not None:
+            if target is not None and servers:
+                send_to_kafka(forwarded_rows(checked, target), servers, target)
+            elif target is not None:
                 write_epoch(forwarded_rows(checked, target), paths["target"], epoch_id)
+            # A repeated batch whose audit was complete has to be counted anew.
+            totals = counted.get if written else checked.agg(*_totals(target)).first().asDict()
+            write_epoch(checked.sparkSession.createDataFrame([totals], TOTALS_SCHEMA), paths["totals"], epoch_id)
         finally:
             checked.unpersist()
 
@@ -141,10 +163,17 @@ def start_relay(source: DataFrame, out: str, source_topic: str = RAW_TOPIC,
 
 def relay_paths(out: str, target: str | None) -> dict[str, str]:
     return {"audit": posixpath.join(out, "audit"), "quarantine": posixpath.join(out, "quarantine"),
+            "totals": posixpath.join(out, "totals"),
             "target": posixpath.join(out, "topics", target or "_none"),
             "forwarding_off": posixpath.join(out, "forwarding_off")}
 
 
+def read_relay_totals(spark: SparkSession, out: str) -> DataFrame:
+    """One row: what a relay read, forwarded, dropped as empty and quarantined so far, and the payload bytes read."""
+    totals = read_epochs(spark, relay_paths(out, None)["totals"], TOTALS_SCHEMA)
+    return totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in TOTALS_SCHEMA.fieldNames()])
+
+
 def _envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored_stream(spark, folder)
 
@@ -223,19 +252,19 @@ def relay_reconciliation(spark: SparkSession, folder: str, source_topic: str = R
         .otherwise(F.lit("extra_in_target")))
 
 
-def dlq_replay(spark: SparkSession, folder: str, dlq_topic: str = DLQ_TOPIC,
-               target_topic: str = RAW_TOPIC, run: str | None = None) -> DataFrame:
-    """Send valid JSON-object records of the dead-letter topic back to the raw topic.
+def start_dlq_replay(source: DataFrame, out: str, dlq_topic: str = DLQ_TOPIC, target_topic: str = RAW_TOPIC,
+                     available_now: bool = True):
+    """Send valid JSON-object records of the dead-letter topic to ``<out>/topics/<target_topic>``.
 
-    Runs as a checkpointed stream, so the replayed positions are saved and a
-    rerun with the same ``run`` replays nothing twice. Returns what was sent.
+    The checkpoint below ``out`` holds what was read, and a position that was
+    sent before is not sent again, in whatever batch it is delivered.
     """
-    use_utc(spark)
-    out = job_folder(spark, "dlq_replay", run)
     target_path = posixpath.join(out, "topics", target_topic)
 
     def replay_batch(batch: DataFrame, epoch_id: int) -> None:
-        records = distinct_records(of_topic(batch, dlq_topic))
+        sent = read_epochs(batch.sparkSession, target_path, FORWARDED_SCHEMA, before=epoch_id).select(
+            F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"))
+        records = distinct_records(of_topic(batch, dlq_topic)).join(sent, ["partition", "offset"], "left_anti")
         checked = with_payload_check(records, "value")
         replay = checked.filter((F.col("value_class") == VALID) & (F.col("json_type") == "object"))
         rows = replay.select("key", "value", F.lit(target_topic).alias("topic"),
@@ -243,8 +272,17 @@ def dlq_replay(spark: SparkSession, folder: str, dlq_topic: str = DLQ_TOPIC,
                              F.col("offset").alias("source_offset"), "timestamp")
         write_epoch(rows.sortWithinPartitions("source_partition", "source_offset"), target_path, epoch_id)
 
-    (_envelope_stream(spark, folder).writeStream.foreachBatch(replay_batch)
-     .option("checkpointLocation", posixpath.join(out, "checkpoint"))
-     .trigger(availableNow=True).start().awaitTermination())
-    sent = read_epochs(spark, target_path, FORWARDED_SCHEMA)
+    writer = source.writeStream.foreachBatch(replay_batch).option("checkpointLocation", posixpath.join(out, "checkpoint"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def dlq_replay(spark: SparkSession, folder: str, dlq_topic: str = DLQ_TOPIC, target_topic: str = RAW_TOPIC) -> DataFrame:
+    """Send the decodable records of the dead-letter topic back to the raw topic; returns all that was ever sent.
+
+    Every run over the same folder resumes from the same checkpoint, so a rerun replays nothing twice.
+    """
+    use_utc(spark)
+    out = stable_folder(spark, "dlq_replay", folder)
+    start_dlq_replay(_envelope_stream(spark, folder), out, dlq_topic, target_topic).awaitTermination()
+    sent = read_epochs(spark, posixpath.join(out, "topics", target_topic), FORWARDED_SCHEMA)
     return sent.select("topic", "key", "value", "source_partition", "source_offset")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +10,10 @@ from windvane.functions.payloads import key_text
 from windvane.operators.records import RECORD_ID, distinct_records, of_topic, topic_matches
 from windvane.functions.clock import utc_day
 from windvane.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, OBSERVATION_FIELDS, RAW_TOPIC, RELAY_TOPIC
-from windvane.session import bounded_broadcast, checkpoint_root, job_folder, use_utc
+from windvane.session import bounded_broadcast, job_folder, stable_folder, use_utc
 from windvane.sources import tables
-from windvane.sources.keyed import insert_missing
-
-
-def _stable_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A folder for ``job`` that is the same on every run over the same input folder."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return posixpath.join(checkpoint_root(spark), "windvane", job, tag)
+from windvane.sources.keyed import gathered
+from windvane.sources.versions import replace_table
 
 
 def dedupe_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,16 +58,13 @@ def apply_retention(spark: SparkSession, folder: str, hours: int = 168, now=None
 def archive_topic_by_hour(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Archive every distinct record into folders by topic, UTC date and hour.
 
-    Only records the archive does not hold yet are added, so a rerun on the
-    same input leaves the same content instead of doubling rows.
+    A rerun replaces the archive by what the input holds then.
     """
     use_utc(spark)
-    out = out or _stable_folder(spark, "archive", folder)
     records = distinct_records(tables.envelopes(spark, folder)).withColumn(
         "record_date", utc_day(F.col("timestamp"))).withColumn("record_hour", F.hour("timestamp"))
-    part = ["topic", "record_date", "record_hour"]
-    insert_missing(records, out, [*part, "partition", "offset"], part)
-    return spark.read.schema(records.schema).parquet(out).select(*ENVELOPE_COLUMNS, "record_date", "record_hour")
+    part = ("topic", "record_date", "record_hour")
+    return replace_table(gathered(records, part), out or stable_folder(spark, "archive", folder), part)
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
@@ -88,14 +77,13 @@ def parsed_records(records: DataFrame) -> DataFrame:
 def backfill_parsed_observations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse every distinct stored record into a typed table partitioned by topic and day.
 
-    Records already in the table are not added again, so a rerun leaves it unchanged.
+    A rerun replaces the table, so it also corrects what an earlier parser got wrong.
     """
     use_utc(spark)
-    out = out or _stable_folder(spark, "backfill", folder)
-    typed = parsed_records(distinct_records(tables.envelopes(spark, folder)))
-    insert_missing(typed, out, ["topic", "record_date", "partition", "offset"], ["topic", "record_date"])
-    cols = ["topic", "partition", "offset", "record_time", "record_date", "key", *OBSERVATION_FIELDS]
-    return spark.read.schema(typed.schema).parquet(out).select(*cols)
+    typed = parsed_records(distinct_records(tables.envelopes(spark, folder))).select(
+        "topic", "partition", "offset", "record_time", "record_date", "key", *OBSERVATION_FIELDS)
+    part = ("topic", "record_date")
+    return replace_table(gathered(typed, part), out or stable_folder(spark, "backfill", folder), part)
 
 
 def topic_read(spark: SparkSession, folder: str, topic: str = RAW_TOPIC) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +10,9 @@ from windvane.functions.text import normalize_name, squeeze_lower, trim_lower
 from windvane.operators.ordered import time_bucket, top_k, with_previous, with_running_sum
 from windvane.operators.records import RECORD_ID, distinct_records, finite, not_nan, observations, of_topic
 from windvane.schemas import KEY_PREFIX, MEASURES, OBSERVATION_FIELDS, RELAY_TOPIC
-from windvane.session import job_folder, materialize, use_utc
+from windvane.session import job_folder, materialize, stable_folder, use_utc
 from windvane.sources import tables
-from windvane.streaming.state import versions, write_version
+from windvane.sources.versions import read_latest, replace_table
 
 _HOUR = 3600
 
@@ -213,9 +211,14 @@ def location_versions(obs: DataFrame) -> DataFrame:
                       F.col("next_valid_from").isNull().alias("is_current"), "observations")
 
 
-def location_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Versioned history of the resolved city, region and country behind each requested location."""
-    return location_versions(_obs(spark, folder, ["city", "region", "country"]))
+def location_attribute_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Versioned history of the resolved city, region and country behind each requested location.
+
+    The history table of the folder is replaced by what its records tell now:
+    a late record can split or join versions that were written before.
+    """
+    return replace_table(location_versions(_obs(spark, folder, ["city", "region", "country"])),
+                         table or stable_folder(spark, "location_history", folder))
 
 
 def latest_per_location(obs: DataFrame) -> DataFrame:
@@ -244,24 +247,7 @@ def current_conditions_upsert(spark: SparkSession, folder: str, table: str | Non
     """
     use_utc(spark)
     table = table or job_folder(spark, "current_conditions")
-    current = read_current(spark, table)
-    merged = merge_current(current, _obs(spark, folder))
-    return write_current(merged, table)
-
-
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest complete version of a current-conditions table, or None."""
-    found = versions(spark, table)
-    return spark.read.parquet(posixpath.join(table, f"v={found[-1]}")) if found else None
-
-
-def write_current(merged: DataFrame, table: str) -> DataFrame:
-    """Write the next version of the table and return it."""
-    spark = merged.sparkSession
-    found = versions(spark, table)
-    version = found[-1] + 1 if found else 0
-    write_version(merged, table, version)
-    return spark.read.parquet(posixpath.join(table, f"v={version}"))
+    return replace_table(merge_current(read_latest(spark, table), _obs(spark, folder)), table)
 
 
 # The same results stated as DuckDB SQL over the stored tables (registered as views under

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import tempfile
 import uuid
@@ -58,6 +59,11 @@ def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     return posixpath.join(checkpoint_root(spark), "windvane", job, run or uuid.uuid4().hex)
 
 
+def stable_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A folder for ``job`` that is the same on every run over the same input folder."""
+    return job_folder(spark, job, hashlib.sha1(source.encode("utf-8")).hexdigest()[:16])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and continue from the written copy.
 

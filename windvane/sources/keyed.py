@@ -11,6 +11,8 @@ other partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def has_table(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``rows`` dealt out so that each table partition's rows are together, but large ones over several tasks."""
+    return rows.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def insert_missing(rows: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
     """Append the rows of ``rows`` whose ``keys`` are not in the table at ``path`` yet.
 
@@ -32,5 +39,4 @@ def insert_missing(rows: DataFrame, path: str, keys: list[str], partition_by: li
         touched = rows.select(*partition_by).distinct()
         existing = existing.join(touched, partition_by, "left_semi")
         rows = rows.join(existing, keys, "left_anti")
-    # A rebalance gathers each table partition's rows, but splits large ones over several tasks.
-    rows.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("append").partitionBy(*partition_by).parquet(path)
+    gathered(rows, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from windvane.schemas import ENVELOPE_SCHEMA
 
 
+#: Spark's data source for a broker's topics.
+KAFKA = "kafka"
+
+
 def kafka_read_options(servers: str, topic_pattern: str | None = None, topic: str | None = None,
                        starting: str = "latest", fail_on_data_loss: bool = False,
                        max_offsets_per_trigger: int | None = None) -> dict[str, str]:
@@ -45,7 +49,7 @@ def kafka_write_options(servers: str, topic: str) -> dict[str, str]:
 
 def read_kafka_stream(spark: SparkSession, **options) -> DataFrame:
     """A Kafka subscription as a stream of envelopes (needs the Kafka connector on the class path)."""
-    return spark.readStream.format("kafka").options(**kafka_read_options(**options)).load()
+    return spark.readStream.format(KAFKA).options(**kafka_read_options(**options)).load()
 
 
 def topic_path(root: str, topic: str) -> str:
@@ -90,7 +94,7 @@ def append_messages(df: DataFrame, path: str, topic: str) -> None:
 
 def send_to_kafka(df: DataFrame, servers: str, topic: str) -> None:
     """Send the binary ``key`` and ``value`` of each row to a topic of a broker (needs the Kafka connector)."""
-    df.select("key", "value").write.format("kafka").options(**kafka_write_options(servers, topic)).mode("append").save()
+    df.select("key", "value").write.format(KAFKA).options(**kafka_write_options(servers, topic)).mode("append").save()
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
@@ -98,21 +102,27 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+def write_epoch(df: DataFrame, path: str, epoch_id: int) -> bool:
     """Write one micro-batch's rows once: a replayed batch whose output is committed writes nothing.
 
-    Only an uncommitted attempt of the same batch (no ``_SUCCESS``) is replaced.
+    Only an uncommitted attempt of the same batch (no ``_SUCCESS``) is
+    replaced. Tells whether anything was written.
     """
     target = posixpath.join(path, f"epoch={epoch_id}")
-    if not _committed(df.sparkSession, target):
-        df.write.mode("overwrite").parquet(target)
+    if _committed(df.sparkSession, target):
+        return False
+    df.write.mode("overwrite").parquet(target)
+    return True
 
 
-def read_epochs(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Everything written by ``write_epoch`` below ``path``; empty if nothing was written."""
+def read_epochs(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """Everything written by ``write_epoch`` below ``path``, or only by batches ``before`` one; empty if nothing was written."""
     try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        found = spark.read.schema(schema).parquet(path)
     except Exception as err:  # an output that no batch wrote to yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
+    if before is not None:
+        found = found.filter(F.col("epoch") < before)
+    return found.select(*schema.fieldNames())

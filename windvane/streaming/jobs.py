@@ -2,13 +2,16 @@
 
 Each job has two halves. ``start_<job>(records, out)`` starts a streaming
 query over any stream of envelope records (a topic folder through the file
-source, or a Kafka subscription) and returns the ``StreamingQuery``; its
-state lives in versioned tables below ``out`` beside the checkpoint
-(``windvane.streaming.state``), and each micro-batch applies the exact batch
-rule of ``windvane.operators.streams`` to the batch together with the
-carried state. ``read_<job>(spark, out)`` reads the job's output. The
-``<job>(spark, folder)`` functions run a job over a stored envelope table to
-the end of its input (``availableNow``) and return that output.
+source, or a Kafka subscription) and returns the ``StreamingQuery``.
+``read_<job>(spark, out)`` reads the job's output. The ``<job>(spark,
+folder)`` functions run a job over a stored envelope table to the end of its
+input (``availableNow``) and return that output.
+
+A micro-batch appends only what it adds or changes, once per batch id, to
+tables below ``out`` beside the checkpoint. The rows of a key merge to its
+result in any order, so nothing is rewritten, and a replayed batch changes
+nothing. Where a batch depends on earlier ones, it looks up only the hours of
+record time that it touches itself.
 """
 
 from __future__ import annotations
@@ -27,14 +30,13 @@ from windvane.functions.observation import select_parsed
 from windvane.functions.payloads import key_text
 from windvane.operators.records import of_topic
 from windvane.operators.streams import (drop_late, finish_windows, first_copies, merge_partials, merge_stretches,
-                                        silence_alerts, window_partials)
-from windvane.plans.weather import merge_current
+                                        message_digest, silence_alerts, window_partials)
+from windvane.plans.weather import latest_per_location
 from windvane.schemas import (ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, OBSERVATION_FIELDS, OBSERVATION_SCHEMA,
                               RAW_TOPIC, RELAY_TOPIC)
 from windvane.session import job_folder, use_utc
 from windvane.sources.keyed import has_table, insert_missing
 from windvane.sources.topics import read_epochs, read_stored_stream, write_epoch
-from windvane.streaming.state import read_latest, write_version
 
 
 def envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,24 +72,22 @@ def start_current_conditions(records: DataFrame, out: str, available_now: bool =
     """Keep each location's latest observation (record time, then offset) in a table below ``out``.
 
     A streaming aggregation holds the latest observation per location in the
-    checkpointed state store; each micro-batch's updated rows are merged into
-    the versioned table, where an older row never replaces a newer one.
+    checkpointed state store and hands on the locations that a micro-batch
+    updated.
     """
-    spark = records.sparkSession
     table = posixpath.join(out, "table")
     obs = observation_stream(records)
     cols = ["record_time", "partition", "offset", *OBSERVATION_FIELDS]
     latest = obs.groupBy("location").agg(F.max_by(F.struct(*cols), F.struct("record_time", "offset")).alias("o"))
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        current = read_latest(spark, table, _CURRENT, before=epoch_id)
-        write_version(merge_current(current, batch.select("location", "o.*")), table, epoch_id)
+        write_epoch(batch.select("location", "o.*"), table, epoch_id)
 
     return _start(latest, upsert, out, "update", available_now)
 
 
 def read_current_conditions(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, posixpath.join(out, "table"), _CURRENT).select(
+    return latest_per_location(read_epochs(spark, posixpath.join(out, "table"), _CURRENT)).select(
         "location", "record_time", *OBSERVATION_FIELDS)
 
 
@@ -109,28 +109,21 @@ _THROUGHPUT = StructType([StructField("topic", StringType()), StructField("minut
 def start_topic_throughput(records: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
     """Per topic and UTC minute of record time: records, value bytes and null values, every row counted.
 
-    Each micro-batch counts its own rows and adds them to the table, so a
-    row arriving long after its minute still counts and no per-minute state
-    has to be kept in the stream's state store.
+    Each micro-batch adds the counts of its own rows, so a row arriving long
+    after its minute still counts and no per-minute state has to be kept.
     """
-    spark = records.sparkSession
-    table = posixpath.join(out, "table")
-    measures = ["records", "value_bytes", "null_values"]
-
     def add(batch: DataFrame, epoch_id: int) -> None:
         counts = batch.groupBy("topic", utc_minute(F.col("timestamp")).alias("minute")).agg(
             F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("long")
             .alias("value_bytes"), F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"))
-        current = read_latest(spark, table, _THROUGHPUT, before=epoch_id)
-        merged = current.unionByName(counts).groupBy("topic", "minute").agg(
-            *[F.sum(m).cast("long").alias(m) for m in measures])
-        write_version(merged, table, epoch_id)
+        write_epoch(counts, posixpath.join(out, "counts"), epoch_id)
 
     return _start(records, add, out, "append", available_now)
 
 
 def read_topic_throughput(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, posixpath.join(out, "table"), _THROUGHPUT)
+    return read_epochs(spark, posixpath.join(out, "counts"), _THROUGHPUT).groupBy("topic", "minute").agg(
+        *[F.sum(m).cast("long").alias(m) for m in ("records", "value_bytes", "null_values")])
 
 
 def stream_topic_throughput(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,23 +134,44 @@ def stream_topic_throughput(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic_throughput(spark, out)
 
 
+# Seen positions -------------------------------------------------------------
+
+_SEEN = StructType([StructField("partition", IntegerType()), StructField("offset", LongType()),
+                    StructField("timestamp", TimestampType()),
+                    StructField("digest", StructType([StructField("a", LongType()), StructField("b", LongType())])),
+                    StructField("hour", LongType())])
+_HOUR_US = 3_600_000_000
+
+
+def _seen_near(spark: SparkSession, path: str, batch: DataFrame, epoch_id: int, minutes: int = 0) -> DataFrame:
+    """Positions that earlier batches noted, of the hours that lie within ``minutes`` of the batch's record times.
+
+    Deliveries of one position are equal, record time included, so no other
+    hour can hold it.
+    """
+    reach = F.lit(minutes * 60_000_000)
+    hour = lambda us: F.floor(us / F.lit(_HOUR_US)).cast("long")
+    us = F.unix_micros("timestamp")
+    hours = batch.select(F.explode(F.sequence(hour(us - reach), hour(us + reach))).alias("hour")).distinct()
+    return read_epochs(spark, path, _SEEN, before=epoch_id).join(hours, "hour", "left_semi")
+
+
+def _note_seen(rows: DataFrame, path: str, epoch_id: int) -> None:
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(_HOUR_US)).cast("long")
+    write_epoch(rows.withColumn("hour", hour).select(*_SEEN.fieldNames()).sort("hour"), path, epoch_id)
+
+
 # Windowed averages --------------------------------------------------------
 
-_PARTMAX = StructType([StructField("partition", IntegerType()), StructField("max_time", TimestampType())])
-_RECENT = StructType([StructField("partition", IntegerType()), StructField("offset", LongType()),
-                      StructField("record_time", TimestampType())])
-_OPEN = StructType([StructField("location", StringType()), StructField("window_start", TimestampType()),
-                    StructField("n", LongType()), StructField("sum_t", DoubleType()), StructField("n_t", LongType()),
-                    StructField("sum_h", DoubleType()), StructField("n_h", LongType()),
-                    StructField("max_w", DoubleType()), StructField("partition", IntegerType())])
-_WINDOWS = StructType([StructField("location", StringType()), StructField("window_start", TimestampType()),
-                       StructField("window_end", TimestampType()), StructField("observations", LongType()),
-                       StructField("avg_temperature_c", DoubleType()), StructField("avg_humidity", DoubleType()),
-                       StructField("max_wind_kph", DoubleType())])
+_ENDS = StructType([StructField("partition", IntegerType()), StructField("max_time", TimestampType())])
+_PARTIALS = StructType([StructField("location", StringType()), StructField("window_start", TimestampType()),
+                        StructField("n", LongType()), StructField("sum_t", DoubleType()), StructField("n_t", LongType()),
+                        StructField("sum_h", DoubleType()), StructField("n_h", LongType()),
+                        StructField("max_w", DoubleType()), StructField("partition", IntegerType())])
 
 
 def _window_paths(out: str) -> dict[str, str]:
-    return {k: posixpath.join(out, k) for k in ("open", "partmax", "recent", "emitted")}
+    return {k: posixpath.join(out, k) for k in ("partials", "ends", "seen", "emitted")}
 
 
 def start_windowed_averages(records: DataFrame, out: str, window_minutes: int = 10, lateness_minutes: int = 30,
@@ -165,47 +179,49 @@ def start_windowed_averages(records: DataFrame, out: str, window_minutes: int =
     """Tumbling windows per location with average measures; records too late for their partition left out.
 
     A record is late when it is more than the lateness behind the largest
-    record time at smaller offsets of its partition. A window is emitted
-    once, when its partition's largest record time passes the window's end
-    plus the lateness. Positions are remembered for as long as a record of
-    their time is not late, so one delivered again never counts twice.
+    record time at smaller offsets of its partition. Each micro-batch adds
+    what it puts into a window. A window is emitted once, when its
+    partition's largest record time passes the window's end plus the
+    lateness. A position delivered again never counts twice.
     """
     spark = records.sparkSession
     paths = _window_paths(out)
-    lateness = F.make_dt_interval(mins=F.lit(lateness_minutes))
     close_after = F.make_dt_interval(mins=F.lit(window_minutes + lateness_minutes))
 
+    def ends(before: int) -> DataFrame:
+        return read_epochs(spark, paths["ends"], _ENDS, before).groupBy("partition").agg(F.max("max_time").alias("max_time"))
+
     def step(batch: DataFrame, epoch_id: int) -> None:
-        recent = read_latest(spark, paths["recent"], _RECENT, before=epoch_id)
-        rows = batch.distinct().join(recent.select("partition", "offset"), ["partition", "offset"], "left_anti") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.distinct().withColumn("timestamp", F.col("record_time"))
+        seen = _seen_near(spark, paths["seen"], batch, epoch_id)
+        rows = batch.join(seen, ["partition", "offset"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            carried = read_latest(spark, paths["partmax"], _PARTMAX, before=epoch_id)
-            kept = drop_late(rows, lateness_minutes, carried)
-            previous = read_latest(spark, paths["open"], _OPEN, before=epoch_id)
-            partials = merge_partials(previous.unionByName(window_partials(kept, window_minutes)))
-            new_max = carried.unionByName(rows.groupBy("partition").agg(F.max("record_time").alias("max_time"))) \
-                .groupBy("partition").agg(F.max("max_time").alias("max_time"))
-            write_version(new_max, paths["partmax"], epoch_id)
-            ends = read_latest(spark, paths["partmax"], _PARTMAX)
-            write_version(recent.unionByName(rows.select(*_RECENT.fieldNames())).join(ends, "partition")
-                          .filter(F.col("record_time") >= F.col("max_time") - lateness).drop("max_time"),
-                          paths["recent"], epoch_id)
-            marked = partials.join(ends, "partition", "left") \
-                .withColumn("_closed", F.col("max_time") >= F.col("window_start") + close_after).drop("max_time")
-            write_epoch(finish_windows(marked.filter("_closed"), window_minutes), paths["emitted"], epoch_id)
-            write_version(marked.filter(~F.col("_closed")).drop("_closed"), paths["open"], epoch_id)
+            kept = drop_late(rows.drop("timestamp"), lateness_minutes, ends(epoch_id))
+            write_epoch(window_partials(kept, window_minutes), paths["partials"], epoch_id)
+            write_epoch(rows.groupBy("partition").agg(F.max("record_time").alias("max_time")), paths["ends"], epoch_id)
+            _emit(epoch_id)
+            # Written last: a batch whose positions are known has written all else.
+            _note_seen(rows.withColumn("digest", F.lit(None).cast(_SEEN["digest"].dataType)), paths["seen"], epoch_id)
         finally:
             rows.unpersist()
 
+    def _emit(epoch_id: int) -> None:
+        moved = ends(epoch_id + 1).join(ends(epoch_id).withColumnRenamed("max_time", "before"), "partition", "left")
+        least = moved.agg(F.when(F.count("*") == F.count("before"), F.min("before")).alias("least")).first()["least"]
+        partials = read_epochs(spark, paths["partials"], _PARTIALS, epoch_id + 1)
+        if least is not None:  # windows that had closed before are not read again
+            partials = partials.filter(F.col("window_start") > F.lit(least) - close_after)
+        closes = F.col("window_start") + close_after
+        closed = merge_partials(partials).join(moved, "partition").filter(
+            (closes <= F.col("max_time")) & (F.col("before").isNull() | (closes > F.col("before"))))
+        write_epoch(finish_windows(closed, window_minutes), paths["emitted"], epoch_id)
+
     return _start(observation_stream(records), step, out, "append", available_now)
 
 
 def read_windowed_averages(spark: SparkSession, out: str, window_minutes: int = 10) -> DataFrame:
-    """The emitted windows, and those still open with what they hold so far."""
-    paths = _window_paths(out)
-    still_open = finish_windows(read_latest(spark, paths["open"], _OPEN), window_minutes)
-    return read_epochs(spark, paths["emitted"], _WINDOWS).unionByName(still_open)
+    """All windows: those that were emitted, and those still open with what they hold so far."""
+    return finish_windows(merge_partials(read_epochs(spark, _window_paths(out)["partials"], _PARTIALS)), window_minutes)
 
 
 def stream_windowed_averages(spark: SparkSession, folder: str, window_minutes: int = 10,
@@ -219,39 +235,32 @@ def stream_windowed_averages(spark: SparkSession, folder: str, window_minutes: i
 
 # Re-sent copies -----------------------------------------------------------
 
-_POSITIONS = StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])
-
-
 def start_dedupe_messages(records: DataFrame, out: str, topic: str = RAW_TOPIC, horizon_minutes: int = 10,
                           available_now: bool = True) -> StreamingQuery:
     """The topic's records without re-sent copies, appended per micro-batch below ``out``.
 
     A record is dropped when its (partition, offset) was seen before, or when
     a record at a smaller offset of its partition carries the same key and
-    value bytes within the horizon of its record time. The seen records of
-    the last horizon (per partition, by record time) are the checkpointed
-    state; of older ones only the position is remembered.
+    value bytes within the horizon of its record time. Of every record its
+    position, time and a digest of its bytes are remembered for good, so a
+    copy is found however late it comes.
     """
     spark = records.sparkSession
-    state, emitted, positions = (posixpath.join(out, name) for name in ("recent", "emitted", "positions"))
-    horizon = F.make_dt_interval(mins=F.lit(horizon_minutes))
+    emitted, positions = posixpath.join(out, "emitted"), posixpath.join(out, "positions")
+    place = ["partition", "offset"]
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        recent = read_latest(spark, state, ENVELOPE_SCHEMA, before=epoch_id)
-        fresh = of_topic(batch, topic).select(*ENVELOPE_COLUMNS).distinct().join(
-            read_epochs(spark, positions, _POSITIONS), ["partition", "offset"], "left_anti")
-        both = recent.withColumn("_new", F.lit(False)).unionByName(fresh.withColumn("_new", F.lit(True))) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        rows = of_topic(batch, topic).select(*ENVELOPE_COLUMNS).distinct().withColumn("digest", message_digest(F.col("key"), F.col("value")))
+        near = _seen_near(spark, positions, rows, epoch_id, horizon_minutes).select(*place, "timestamp", "digest")
+        fresh = rows.join(near, place, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            kept = first_copies(both, horizon_minutes).filter(F.col("_new"))
-            write_epoch(kept.select(*ENVELOPE_COLUMNS), emitted, epoch_id)
-            ends = both.groupBy("partition").agg(F.max("timestamp").alias("_end"))
-            keep = both.join(ends, "partition").filter(F.col("timestamp") >= F.col("_end") - horizon)
-            write_version(keep.select(*ENVELOPE_COLUMNS), state, epoch_id)
+            messages = fresh.select(*near.columns, F.lit(True).alias("new")).unionByName(near.withColumn("new", F.lit(False)))
+            kept = first_copies(messages, horizon_minutes).filter("new")
+            write_epoch(fresh.join(kept, place, "left_semi").select(*ENVELOPE_COLUMNS), emitted, epoch_id)
             # Written last: a batch whose positions are known has written all else.
-            write_epoch(both.filter("_new").select("partition", "offset"), positions, epoch_id)
+            _note_seen(fresh, positions, epoch_id)
         finally:
-            both.unpersist()
+            fresh.unpersist()
 
     return _start(records, step, out, "append", available_now)
 
@@ -279,25 +288,24 @@ def start_stale_alerts(records: DataFrame, out: str, gap_hours: int = 2, topic:
                        available_now: bool = True) -> StreamingQuery:
     """An alert whenever a location goes ``gap_hours`` of record time without an observation.
 
-    State per location are its stretches without such a gap, and the latest
-    record time overall is the clock that alerts fire on. Alerts are read off
-    the stretches, so a late observation that fills a gap withdraws its alert.
+    Each micro-batch adds its locations' stretches without such a gap, and the
+    latest record time overall is the clock that alerts fire on. Alerts are
+    read off the merged stretches, so a late observation that fills a gap
+    withdraws its alert.
     """
-    spark = records.sparkSession
-    table = posixpath.join(out, "stretches")
     keyed = of_topic(records, topic).filter(F.col("key").isNotNull() & (F.length("key") > 0)).select(
         key_text(F.col("key")).alias("location"), F.col("timestamp").alias("first_seen"),
         F.col("timestamp").alias("last_seen")).filter(F.col("first_seen").isNotNull())
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        known = read_latest(spark, table, _STRETCHES, before=epoch_id)
-        write_version(merge_stretches(known.unionByName(batch), gap_hours), table, epoch_id)
+        write_epoch(merge_stretches(batch, gap_hours), posixpath.join(out, "stretches"), epoch_id)
 
     return _start(keyed, step, out, "append", available_now)
 
 
 def read_stale_alerts(spark: SparkSession, out: str, gap_hours: int = 2) -> DataFrame:
-    return silence_alerts(read_latest(spark, posixpath.join(out, "stretches"), _STRETCHES), gap_hours)
+    stretches = read_epochs(spark, posixpath.join(out, "stretches"), _STRETCHES)
+    return silence_alerts(merge_stretches(stretches, gap_hours), gap_hours)
 
 
 def stream_stale_alerts(spark: SparkSession, folder: str, gap_hours: int = 2) -> DataFrame:
