@@ -68,8 +68,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``n_hit`` counts the words inside any occurrence of a benchmark window and
     ``items`` lists the ids of the items those windows belong to, in order of
     their text. Null and empty texts have no words, null and empty items no
-    windows; a repeated item counts under each of its ids. Rows equal in id
-    and word count come back as one.
+    windows; a repeated item counts under each of its ids. Rows without an id
+    and rows that share one are documents of their own.
     """
     known = bounded_broadcast(benchmark_windows(benchmark))
     # At most one row for each slot and window length, however large the benchmark is.
@@ -103,10 +103,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     scanned = documents.select("doc_id", "text").mapInArrow(
         scan, f"doc_id {kind}, n_words bigint, windows array<struct<start:int,n:int,hash:bigint>>")
-    windows = scanned.select("doc_id", "n_words", F.explode_outer("windows").alias("w")).select(
-        "doc_id", "n_words", "w.start", "w.n", "w.hash")
+    windows = scanned.withColumn("row", F.monotonically_increasing_id()).select(
+        "row", "doc_id", "n_words", F.explode_outer("windows").alias("w")).select("row", "doc_id", "n_words", "w.start", "w.n", "w.hash")
     hits = (windows.join(known.select("n", "hash", "item_id"), ["n", "hash"], "left")
-            .groupBy("doc_id", "n_words").agg(
+            .groupBy("row", "doc_id", "n_words").agg(
                 F.sort_array(F.collect_set(F.when(F.col("item_id").isNotNull(), F.struct("start", "n")))).alias("spans"),
                 F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
     # Spans come in order of their start, so each adds what reaches beyond the words counted so far.

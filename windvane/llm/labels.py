@@ -1,4 +1,4 @@
-"""Labelled documents to learn from, and the held-out rest."""
+"""What rows of documents are known by, labelled documents to learn from, and the held-out rest."""
 
 from __future__ import annotations
 
@@ -11,6 +11,15 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds
 
 
+def row_key() -> Column:
+    """What a row of documents is known by: its id and a hash of its text.
+
+    Rows without an id, and rows that share one, are thus told apart. Rows
+    equal in both are the same document repeated, and fare alike.
+    """
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, training: Column, most: int) -> DataFrame:
     """``doc_id, text, label`` of at most ``most`` labelled documents for which ``training`` holds.
 

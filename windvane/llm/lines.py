@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windvane.llm.labels import row_key
 from windvane.session import checkpoint_root
 from windvane.sources.tables import read_table
 
@@ -19,7 +20,7 @@ WINDOW = 3
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id, covered``: for each document with later occurrences, the numbers of its lines to remove, from 0.
+    """``key, covered``: for each document with later occurrences, the numbers of its lines to remove, from 0.
 
     Each window is a row of two 64-bit hashes and a place. The first place of
     a window is a minimum, which tasks take before the shuffle, so a window
@@ -31,17 +32,17 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(0), F.size("lines") - WINDOW)
     inside = lambda i, name: [F.col("lines")[i + k][name] for k in range(WINDOW)]
     windows = (
-        documents.filter(F.col("doc_id").isNotNull()).select("doc_id", hashes.alias("lines"))
+        documents.select(row_key().alias("key"), hashes.alias("lines"))
         .filter(F.size("lines") >= WINDOW)
-        .select("doc_id", F.explode(F.transform(starts, lambda i: F.struct(
+        .select("key", F.explode(F.transform(starts, lambda i: F.struct(
             i.alias("line"), F.xxhash64(*inside(i, "a")).alias("a"), F.xxhash64(*inside(i, "b")).alias("b"),
             (inside(i, "blank")[0] & inside(i, "blank")[1] & inside(i, "blank")[2]).alias("blank")))).alias("w"))
-        .filter(~F.col("w.blank")).select("doc_id", "w.line", "w.a", "w.b").checkpoint())
-    place = F.struct("doc_id", "line")
+        .filter(~F.col("w.blank")).select("key", "w.line", "w.a", "w.b").checkpoint())
+    place = F.struct("key", "line")
     first = (windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .filter("first < last").select("a", "b", "first"))
     later = windows.join(first, ["a", "b"]).filter(place > F.col("first"))
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(
+    return later.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list(
         F.sequence("line", F.col("line") + WINDOW - 1)))).alias("covered"))
 
 
@@ -50,18 +51,20 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Columns of those two names are replaced. Null texts have no lines and
     stay null; texts of fewer than three lines and windows of blank lines
-    stay. Rows that share a ``doc_id`` are taken as one place: they lose the
-    same lines. Rows without an id are left as they are.
+    stay. Rows without an id, which come first, and rows that share one are
+    documents of their own. Rows equal in id and text are one document,
+    listed more than once: they lose the same lines.
     """
-    covered = repeated_lines(documents).withColumnRenamed("doc_id", "_doc")
+    covered = repeated_lines(documents).withColumnRenamed("key", "_key")
     kept = documents.drop("n_lines", "n_removed")
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda line, i: ~F.array_contains("covered", i))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines))
-    return kept.join(covered, kept["doc_id"] == covered["_doc"], "left").select(
-        *[F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))
+    left = F.array_except(F.sequence(F.lit(0), n_lines - 1), "covered")
+    # The lines are split once, not for each one that is kept.
+    text = F.transform(F.array(F.split("text", "\n")), lambda lines: F.array_join(F.transform(left, lambda i: lines[i]), "\n"))[0]
+    return kept.withColumn("_own", row_key()).join(covered, F.col("_own") == F.col("_key"), "left").select(
+        *[F.when(F.col("covered").isNull(), F.col("text")).otherwise(text).alias("text")
           if c == "text" else kept[c] for c in kept.columns],
-        n_lines.alias("n_lines"), F.when(F.col("covered").isNull(), 0).otherwise(n_lines - F.size(left)).alias("n_removed"))
+        n_lines.alias("n_lines"), F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered")).alias("n_removed"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

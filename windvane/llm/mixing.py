@@ -86,10 +86,10 @@ def _trade(state: Column, new: Column) -> Column:
 
 
 def round_together(fractions: DataFrame) -> DataFrame:
-    """Rounds ``p`` of every row (``source, n, x``: struct of row, doc_id, size and p) to 0 or 1, but for one row per source.
+    """Rounds ``p`` of every row (``source, n, x``: struct of row, size, p and more) to 0 or 1, but for one row per source.
 
-    ``n`` is the number of rows of the source and ``row`` is unique, so blocks
-    stay small whatever the ids are. The sum of ``size * p`` over a source
+    ``n`` is the number of rows of the source at most and ``row`` tells them
+    apart, so blocks stay small whatever the ids are. The sum of ``size * p`` over a source
     stays as it is.
     """
     most = fractions.agg(F.max("n")).first()[0] or 0
@@ -112,6 +112,10 @@ def round_together(fractions: DataFrame) -> DataFrame:
     return fractions.select("source", "x")
 
 
+#: Equal rows that are spelled out at once.
+EQUAL_ROWS = 1 << 16
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5,
                 most: float = 2.0) -> DataFrame:
     """How much of each document the mix takes: ``doc_id, source, size, source_size, target, taken``.
@@ -120,26 +124,34 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     repeats included: a multiple of the size, except for one document per
     source. Null and empty texts have size 0 and nothing is taken of them. A
     null source is a source of its own. Repeated rows are documents of their
-    own.
+    own. What is taken depends on the rows alone, not on their order or how
+    they are stored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    # Written with the rows, the numbers stay the same for every later step.
-    sized = materialize(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", size.alias("size")))
-    targets = materialize(source_targets(sized, weights, share, most)).withColumnRenamed("source", "_source")
+    # Equal rows are one unit: the whole documents of their joint share are dealt out at once, one fraction is left to round.
+    sized = materialize(documents.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), size.alias("size"))
+                        .groupBy("doc_id", "source", "text_hash", "size").agg(F.count("*").alias("rows")))
+    totals = sized.select("source", (F.col("size") * F.col("rows")).alias("size"))
+    targets = materialize(source_targets(totals, weights, share, most)).withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    each = sized.join(F.broadcast(targets) if targets.count() <= 100_000 else targets,
-                      F.col("source").eqNullSafe(F.col("_source"))).withColumn("rate", rate)
-    fraction = F.col("rate") - F.floor("rate")
-    rounded = round_together(each.filter((F.col("size") > 0) & (fraction > 0)).select(
-        "source", F.col("documents").alias("n"), F.struct("row", "doc_id", "size", fraction.alias("p")).alias("x")))
-    whole = each.filter((F.col("size") == 0) | (fraction == 0)).select(
-        "source", F.struct("row", "doc_id", "size", F.lit(0.0).alias("p")).alias("x"))
-    taken = F.col("size") * F.floor("rate") + F.round(F.col("size") * F.col("x.p")).cast("long")
-    return (rounded.union(whole).select("source", "x", F.col("x.size").alias("size"))
-            .join(F.broadcast(targets) if targets.count() <= 100_000 else targets,
-                  F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("rate", rate)
-            .select("x.doc_id", "source", "size", "source_size", "target", taken.alias("taken")))
+    targets = targets.withColumn("rate", rate)
+    targets = F.broadcast(targets) if targets.count() <= 100_000 else targets
+    of_source = F.col("source").eqNullSafe(F.col("_source"))
+    more = F.col("rows") * (F.col("rate") - F.floor("rate"))
+    units = sized.join(targets, of_source).select("source", F.col("documents").alias("n"), F.struct(
+        F.xxhash64("doc_id", "source", "text_hash", "size").alias("row"), "doc_id", "size", (more - F.floor(more)).alias("p"),
+        F.floor(more).alias("whole"), "rows").alias("x"))
+    open_ = (F.col("x.size") > 0) & (F.col("x.p") > 0)
+    rounded = round_together(units.filter(open_)).withColumn("open", F.lit(1))
+    every = rounded.unionByName(units.filter(~open_).select("source", "x", F.lit(0).alias("open")))
+    shares = F.array(F.struct(F.col("x.whole").alias("rows"), F.col("x.size").alias("extra")),
+                     F.struct(F.col("open").cast("long").alias("rows"), F.round(F.col("x.size") * F.col("x.p")).cast("long").alias("extra")),
+                     F.struct((F.col("x.rows") - F.col("x.whole") - F.col("open")).alias("rows"), F.lit(0).cast("long").alias("extra")))
+    dealt = every.select("source", "x.doc_id", "x.size", F.explode(F.filter(shares, lambda s: s["rows"] > 0)).alias("s"))
+    parts = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.col("s.rows") - 1) / EQUAL_ROWS))))
+    each = parts.withColumn("row", F.explode(F.sequence(F.lit(1), F.least(F.lit(EQUAL_ROWS), F.col("s.rows") - F.col("part") * EQUAL_ROWS))))
+    return each.join(targets, of_source).select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.floor("rate") + F.col("s.extra")).alias("taken"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windvane.llm.labels import row_key
 from windvane.llm.words import SPACED_LOWER, lists, mix, shingle_sets, slices, split_words
 from windvane.operators.graph import connected_components
 from windvane.session import bounded_broadcast, materialize
@@ -80,11 +81,11 @@ def _sketched(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 sketch = sketches(shingles, counts)
                 bands = band_hashes(sketch)[counts > 0]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][texts.first:texts.last], pa.array(counts.astype(np.int64)),
+                    [batch["key"][texts.first:texts.last], pa.array(counts.astype(np.int64)),
                      pa.array((sums[ends] - sums[ends - counts]).view(np.int64)),
                      lists(bands.ravel().view(np.int64), np.where(counts > 0, BANDS, 0)),
                      lists(sketch_bits(sketch).ravel(), np.full(len(counts), BIT_WORDS))],
-                    ["doc_id", "n_shingles", "set_hash", "bands", "bits"])
+                    ["key", "n_shingles", "set_hash", "bands", "bits"])
     return run
 
 
@@ -93,8 +94,8 @@ def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
         for batch in batches:
             for texts in slices(batch["text"]):
                 shingles, counts = shingle_sets(split_words(texts, SPACED_LOWER), size)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][texts.first:texts.last],
-                                                  lists(shingles.view(np.int64), counts)], ["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch["node"][texts.first:texts.last],
+                                                  lists(shingles.view(np.int64), counts)], ["node", "shingles"])
     return run
 
 
@@ -135,6 +136,18 @@ def changed_alike(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         f"{100 + percent} * (x.d + y.d - 2 * least(x.left, y.left)) <= {100 - percent} * (x.n + y.n)").select("x", "y")
 
 
+def labels_after(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, component`` of all nodes, named by the smallest node two steps of smallest neighbours away.
+
+    Nodes of one name are connected; connected nodes may still differ in
+    name, which costs comparisons later, but no link.
+    """
+    both = links.union(links.select("b", "a")).union(links.select("a", "a")).union(links.select("b", "b")).toDF("node", "to")
+    least = materialize(both.groupBy("node").agg(F.min("to").alias("to")))
+    further = least.select(F.col("node").alias("to"), F.col("to").alias("component"))
+    return materialize(nodes.join(least.join(further, "to"), "node", "left").select("node", F.coalesce("component", "node").alias("component")))
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate documents: ``doc_id, n_shingles, component_id``.
 
@@ -142,23 +155,26 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     ``size``-word shingles (white-space words, A-Z in lower case) is at least
     ``percent`` hundredths of their union; ``component_id`` is the smallest
     id reachable over links. Null and empty texts have no shingles and are
-    linked with nothing. Repeated ids come back as often as they stand in
-    ``documents``; rows without an id are left out.
+    linked with nothing. Rows without an id, and rows that share one, are
+    documents of their own; a group without any id has none either.
     """
-    texts = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    sketched = materialize(texts.mapInArrow(
-        _sketched(size), f"doc_id {kind}, n_shingles bigint, set_hash bigint, bands array<bigint>, bits array<bigint>"))
+    texts = documents.select("doc_id", "text").withColumn("key", row_key())
+    kind = texts.schema["key"].dataType.simpleString()
+    sketched = materialize(texts.select("key", "text").mapInArrow(
+        _sketched(size), f"key {kind}, n_shingles bigint, set_hash bigint, bands array<bigint>, bits array<bigint>"))
+    # A node is a distinct set. Written with the sets, its number stays the same for every later step.
     groups = materialize(sketched.filter("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(
-        F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits")))
-    one = F.struct(F.col("first").alias("node"), "n_shingles", *[F.col("bits")[k].alias(f"bits{k}") for k in range(BIT_WORDS)])
+        F.min("key").alias("first"), F.min("key.doc_id").alias("least"), F.any_value("bands").alias("bands"),
+        F.any_value("bits").alias("bits")).withColumn("node", F.monotonically_increasing_id()))
+    one = F.struct("node", "n_shingles", *[F.col("bits")[k].alias(f"bits{k}") for k in range(BIT_WORDS)])
     banded = groups.select(F.explode("bands").alias("band"), one.alias("x"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     members = materialize(banded.join(shared, "band"))
 
-    involved = bounded_broadcast(members.select(F.col("x.node").alias("doc_id")).distinct())
-    sets = materialize(texts.join(involved, "doc_id", "left_semi").mapInArrow(
-        _sets(size), f"doc_id {kind}, shingles array<bigint>").dropDuplicates(["doc_id"]))
+    nodes = materialize(members.select("x.node").distinct())
+    involved = bounded_broadcast(groups.join(nodes, "node").select(F.col("first").alias("key"), "node"))
+    sets = materialize(texts.join(involved, "key").select("node", "text").mapInArrow(
+        _sets(size), "node bigint, shingles array<bigint>").dropDuplicates(["node"]))
 
     # Sizes and sketches rule out most pairs that share a band by chance: of the linked ones, three in a million.
     share, bins = (1 - percent / 100) / 2, BANDS * BAND_BINS
@@ -173,8 +189,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         return (ids.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
                 .filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
-    links = None
-    labels = materialize(members.select("x.node").distinct().withColumn("component", F.col("node")))
+    links, labels = None, nodes.withColumn("component", F.col("node"))
     first, other = F.col("x.node"), F.xxhash64("x.node", "band")
     # A band's members meet its first document, then one that differs from band to band, then those changed alike.
     for order, last in ((first, False), (other, False), (first, True)):
@@ -194,13 +209,17 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         if found.isEmpty():
             continue
         links = found if links is None else links.union(found)
-        labels = materialize(labels.select("node").join(connected_components(links), "node", "left").select(
-            "node", F.coalesce("component", "node").alias("component")))
-
-    named = groups.join(labels, groups["first"] == labels["node"], "left").select(
-        "n_shingles", "set_hash", F.coalesce("component", "first").alias("component_id"))
-    return sketched.join(named, ["n_shingles", "set_hash"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        if not last:
+            labels = labels_after(links, nodes)
+
+    named = groups.select("n_shingles", "set_hash", "node", "least")
+    if links is not None:
+        linked = materialize(named.select("node", "least").join(connected_components(links), "node"))
+        least = linked.groupBy("component").agg(F.min("least").alias("of_all"))
+        named = named.join(linked.join(least, "component").select("node", "of_all"), "node", "left").withColumn(
+            "least", F.coalesce("of_all", "least"))
+    return sketched.join(named.select("n_shingles", "set_hash", "least"), ["n_shingles", "set_hash"], "left").select(
+        "key.doc_id", "n_shingles", F.coalesce("least", "key.doc_id").alias("component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

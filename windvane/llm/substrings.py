@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windvane.llm.labels import row_key
 from windvane.llm.words import SPACED, Texts, Words, lists, slices, split_words
 from windvane.session import materialize
 from windvane.sources.tables import read_table
@@ -42,7 +43,7 @@ def _numbers(words: Words, at: np.ndarray) -> np.ndarray:
 
 
 def _once_per_row(batch: pa.RecordBatch, texts: Texts, row: np.ndarray, numbers: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """Rows hash, doc_id, number, n: each hash once per row, with the number of its first window; n = 2 if there are more."""
+    """Rows hash, key, number, n: each hash once per row, with the number of its first window; n = 2 if there are more."""
     order = np.lexsort((numbers, hashes, row))
     row, numbers, hashes = row[order], numbers[order], hashes[order]
     new = np.ones(len(row), dtype=bool)
@@ -50,9 +51,9 @@ def _once_per_row(batch: pa.RecordBatch, texts: Texts, row: np.ndarray, numbers:
     again = np.zeros(len(row), dtype=np.int32)
     again[:-1] = new[:-1] & ~new[1:]
     return pa.RecordBatch.from_arrays(
-        [pa.array(hashes[new].view(np.int64)), batch["doc_id"].take(pa.array(texts.first + row[new])),
+        [pa.array(hashes[new].view(np.int64)), batch["key"].take(pa.array(texts.first + row[new])),
          pa.array(numbers[new].astype(np.int32)), pa.array(1 + again[new], pa.int32())],
-        ["hash", "doc_id", "number", "n"])
+        ["hash", "key", "number", "n"])
 
 
 def marked(runs: pa.Array, words: Words) -> np.ndarray:
@@ -113,8 +114,8 @@ def _runs(batches: Batches) -> Batches:
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(flat)) - 1 if len(first) else first
         runs = pa.StructArray.from_arrays([pa.array(flat[first]), pa.array(flat[last])], ["first", "last"])
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], lists(runs, np.bincount(row[first], minlength=len(counts)))],
-                                         ["doc_id", "runs"])
+        yield pa.RecordBatch.from_arrays([batch["key"], lists(runs, np.bincount(row[first], minlength=len(counts)))],
+                                         ["key", "runs"])
 
 
 def _joinable(runs: DataFrame, most: int = 1_000_000) -> DataFrame:
@@ -125,11 +126,12 @@ def _joinable(runs: DataFrame, most: int = 1_000_000) -> DataFrame:
 
 
 def _repeated(found: DataFrame) -> DataFrame:
-    """``doc_id, runs``: where the hashes that occur more than once stand, as runs of window numbers."""
-    kind = found.schema["doc_id"].dataType.simpleString()
+    """``key, runs``: where the hashes that occur more than once stand, as runs of window numbers."""
+    kind = found.schema["key"].dataType.simpleString()
     many = found.groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1").select("hash")
-    return (found.join(many, "hash").groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
-            .mapInArrow(_runs, f"doc_id {kind}, runs {RUNS}"))
+    # A repeated row lists its numbers more than once.
+    return (found.join(many, "hash").groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+            .mapInArrow(_runs, f"key {kind}, runs {RUNS}"))
 
 
 def _without(schema_names: list[str]) -> Callable[[Batches], Batches]:
@@ -172,18 +174,18 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     Every word goes that lies in a window of 35 words which also starts
     anywhere else, in the same document or another; all occurrences are
     judged on the input and removed alike. ``kept`` holds the other words,
-    joined by single spaces. Null and empty texts have no words. Ids are
-    taken as unique: rows that share one lose words at the places of either.
-    Rows without an id keep all their words.
+    joined by single spaces. Null and empty texts have no words. Rows without
+    an id, rows that share one and repeated rows are documents like all
+    others.
     """
-    texts = documents.select("doc_id", "text")
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    found = f"hash bigint, doc_id {kind}, number int, n int"
-    known = texts.filter(F.col("doc_id").isNotNull())
-    anchors = _joinable(_repeated(known.mapInArrow(_anchors, found)))
-    windows = _joinable(_repeated(known.join(anchors, "doc_id").mapInArrow(_extended, found)))
-    return texts.join(windows, "doc_id", "left").mapInArrow(
-        _without(["doc_id"]), f"doc_id {kind}, n_words bigint, n_removed bigint, kept string")
+    texts = documents.select(row_key().alias("key"), "text")
+    kind = texts.schema["key"].dataType.simpleString()
+    found = f"hash bigint, key {kind}, number int, n int"
+    anchors = _joinable(_repeated(texts.mapInArrow(_anchors, found)))
+    windows = _joinable(_repeated(texts.join(anchors, "key").mapInArrow(_extended, found)))
+    return texts.join(windows, "key", "left").mapInArrow(
+        _without(["key"]), f"key {kind}, n_words bigint, n_removed bigint, kept string").select(
+            "key.doc_id", "n_words", "n_removed", "kept")
 
 
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
