@@ -5,8 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from windvane.llm import decontaminate, lines, mixing, near_duplicates, substrings
+from windvane.llm import decontaminate, licenses, lines, mixing, near_duplicates, quality, substrings
 
 rng = np.random.default_rng(21)
 WORDS = [f"v{i}" for i in range(500)]
@@ -112,3 +113,23 @@ def test_mix_depends_on_the_rows_alone(spark, documents):
         mine = [(row, n) for row, n in mixes[0].items() if row[1] == source]
         assert abs(sum(row[5] * n for row, n in mine) - mine[0][0][4]) <= 1
         assert all(row[5] <= 2 * row[2] for row, _ in mine)
+
+
+def test_spacing_does_not_hide_a_licence(spark):
+    wide = licenses.SENTENCES["mit-grant"].replace(" ", " " * 30)
+    text = wide + "\n\n" + licenses.SENTENCES["mit-condition"].replace(" ", "\n *      ")
+    got = licenses.scan_licenses(spark.createDataFrame([(1, text), (1, text), (None, "x" * 200_000)], "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.licenses) for r in got.collect()) == [(0, []), (1, ["MIT"]), (1, ["MIT"])]
+
+
+def test_quality_learns_from_all_of_a_text(spark):
+    """Invented texts that differ in the middle only, far from what a few fixed places would show."""
+    middle = lambda bad: "%%$$ ## " * 40 if bad else some(70)
+    texts = [some(400) + " " + middle(i % 2) + " " + some(400) for i in range(300)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(300)], "doc_id long, quality int")
+    network = quality.fit_quality(frame, labels, F.col("doc_id") < 200)
+    scored = quality.score_quality(frame.union(spark.createDataFrame([(900, None), (901, "")], frame.schema)), network).collect()
+    score = {r.doc_id: r.score for r in scored}
+    good, bad = ([score[i] for i in range(200, 300) if i % 2 == k] for k in (0, 1))
+    assert np.mean([g > b for g in good for b in bad]) > 0.95 and score[900] == score[901] and 0 <= score[900] <= 1

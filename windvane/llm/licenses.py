@@ -198,10 +198,8 @@ def scan_licenses(documents: DataFrame, sentences: dict[str, str] | None = None,
     sentences, rules = sentences or SENTENCES, rules or RULES
     names, parts = sentence_parts(sentences)
     known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
-    # Longer sentences cannot be known ones, and are not normalized.
-    longest = 2 * max(map(len, names))
     numbered = F.transform(F.split(F.regexp_replace("text", LINE_MARKS, ""), sentence_end(sentences)), lambda s, i: F.struct(
-        i.alias("number"), F.when(F.length(s) <= longest, F.element_at(known, normalized(s))).alias("sentence")))
+        i.alias("number"), F.element_at(known, normalized(s)).alias("sentence")))
     found = F.coalesce(F.filter(numbered, lambda s: s["sentence"].isNotNull()), F.array().cast(
         "array<struct<number:int,sentence:string>>"))
     order = F.concat(F.lit("|"), F.array_join(F.col("sentences")["sentence"], "|"), F.lit("|"))

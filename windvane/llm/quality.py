@@ -29,8 +29,8 @@ WINDOWS = (CHUNK - WIDTH) // STRIDE + 1
 EMBEDDING, FILTERS = 4, 16
 #: Distances, in bytes, at which a repeated sequence is looked for, and windows over which the share is taken.
 LOOKBACK, SMOOTH = range(3, 25), 8
-#: Labelled documents, and chunks of each, that the network is fitted on.
-TRAINING_DOCUMENTS, TRAINING_CHUNKS = 4000, 6
+#: Labelled documents that the network is fitted on, and chunks that each training step draws from one of them.
+TRAINING_DOCUMENTS, DRAWN_CHUNKS = 4000, 6
 
 
 def cut(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -119,16 +119,20 @@ class ByteNetwork:
 
 def train(documents: list[np.ndarray], labels: np.ndarray, steps: int = 1000, batch: int = 48,
           rate: float = 0.01, seed: int = 5) -> ByteNetwork:
-    """Fit the network to documents given as arrays of chunks, with Adam; the same input gives the same network."""
+    """Fit the network to documents given as arrays of chunks, with Adam; the same input gives the same network.
+
+    Each step draws some documents, and of each a few of all its chunks.
+    """
     network, rng = ByteNetwork.fresh(), np.random.default_rng(seed)
     repeats = [repeated_share(d) for d in documents]
     first = [np.zeros_like(p) for p in network.parameters()]
     second = [np.zeros_like(p) for p in network.parameters()]
     for step in range(1, steps + 1):
         picked = rng.choice(len(documents), min(batch, len(documents)), replace=False)
-        counts = np.array([len(documents[i]) for i in picked])
-        gradients = network.gradients(np.concatenate([documents[i] for i in picked]),
-                                      np.concatenate([repeats[i] for i in picked]),
+        drawn = [rng.permutation(len(documents[i]))[:DRAWN_CHUNKS] for i in picked]
+        counts = np.array([len(chunks) for chunks in drawn])
+        gradients = network.gradients(np.concatenate([documents[i][chunks] for i, chunks in zip(picked, drawn, strict=True)]),
+                                      np.concatenate([repeats[i][chunks] for i, chunks in zip(picked, drawn, strict=True)]),
                                       np.repeat(np.arange(len(picked)), counts), counts, labels[picked])
         for p, g, m, v in zip(network.parameters(), gradients, first, second, strict=True):
             m += 0.1 * (g - m)
@@ -142,9 +146,7 @@ def _training_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for texts in slices(batch["text"]):
             chunks, counts = cut(texts)
-            first = np.cumsum(counts) - counts
-            kept = [chunks[f + np.unique(np.linspace(0, n - 1, TRAINING_CHUNKS).astype(int))].tobytes()
-                    for f, n in zip(first, counts, strict=True)]
+            kept = [part.tobytes() for part in np.split(chunks, np.cumsum(counts)[:-1])]
             yield pa.RecordBatch.from_arrays([batch["label"][texts.first:texts.last], pa.array(kept, pa.binary())],
                                              ["label", "chunks"])
 
@@ -153,9 +155,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, training, label: str =
                 most: int = TRAINING_DOCUMENTS) -> ByteNetwork | None:
     """The network fitted to at most ``most`` labelled documents for which ``training`` holds.
 
-    Up to ``TRAINING_CHUNKS`` chunks of each, spread over the whole text,
-    reach the driver: some six megabytes, however large the corpus is. None
-    if there is nothing to learn from.
+    Their whole texts reach the driver, some 15 megabytes at 3,500 bytes a
+    text, however large the corpus is. None if there is nothing to learn from.
     """
     sample = labelled_sample(documents, labels, label, training, most)
     rows = sample.select("label", "text").mapInArrow(_training_chunks, "label int, chunks binary").toPandas()
