@@ -1,12 +1,13 @@
 """Near-duplicate vectors by p-stable hashing, confirmed by their exact cosine.
 
 Unit vectors are projected on random directions and the projections rounded
-to a grid; six of them together name a bucket. Vectors a small Euclidean
-distance apart share most projections, and 24 independent tables of buckets
-miss a pair at the threshold less than once in 50,000. Inside a bucket all
-vectors meet in one matrix product; a large bucket is split into blocks that
-meet two by two, so no task holds more than two blocks. Pairs are counted and
-summed up on the spot, never listed.
+to a grid; twelve of them together name a bucket. Vectors a small Euclidean
+distance apart share most projections: 50 independent tables of buckets miss a
+pair at the threshold once in 2,000 times, and closer pairs hardly ever, while
+one in 100 pairs of unrelated vectors meets at all. The pairs of small buckets
+are compared together. In a large bucket all vectors meet in one matrix
+product; it is split into blocks that meet two by two, so no task holds more
+than two blocks, and its links are summed up on the spot, never listed.
 """
 
 from __future__ import annotations
@@ -23,19 +24,21 @@ from windvane.operators.graph import connected_components
 from windvane.session import materialize
 from windvane.sources.tables import read_table
 
-TABLES, PROJECTIONS, GRID = 24, 6, 2.0
-#: Vectors of a bucket that are compared at once.
-BLOCK = 512
+TABLES, PROJECTIONS, GRID = 50, 12, 2.0
+#: Vectors of a bucket that are compared at once, and those up to which a bucket's pairs are spelled out.
+BLOCK, SMALL = 512, 16
+#: Steps that components are rounded to before they are projected, so that sums are exact in any order.
+STEPS = float(1 << 20)
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def bucket_numbers(vectors: np.ndarray) -> np.ndarray:
-    """Vectors x tables: the bucket of each vector in each table."""
+    """Vectors x tables: the bucket of each vector in each table. It depends on the vector alone, not on its neighbours here."""
     rng = np.random.default_rng(vectors.shape[1])
-    directions = rng.normal(size=(vectors.shape[1], TABLES * PROJECTIONS))
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    cells = np.floor(unit @ directions / GRID + rng.random(TABLES * PROJECTIONS)).astype(np.int64).astype(np.uint64)
+    directions = np.round(rng.normal(size=(vectors.shape[1], TABLES * PROJECTIONS)) * STEPS)
+    unit = np.round(vectors / np.linalg.norm(vectors, axis=1, keepdims=True) * STEPS)
+    cells = np.floor(unit @ directions / (STEPS * STEPS * GRID) + rng.random(TABLES * PROJECTIONS)).astype(np.int64).astype(np.uint64)
     cells = cells.reshape(len(vectors), TABLES, PROJECTIONS)
     hashed = np.repeat(np.arange(TABLES, dtype=np.uint64)[None], len(vectors), axis=0)
     for k in range(PROJECTIONS):
@@ -53,8 +56,20 @@ def _bucketed(batches: Batches) -> Batches:
         for length in np.unique(lengths):
             part = batch.filter(pa.array(lengths == length))
             buckets = bucket_numbers(_matrix(part["embedding"], length).astype(np.float64))
-            yield pa.RecordBatch.from_arrays([*part.columns, lists(buckets.ravel().view(np.int64), np.full(len(part), TABLES))],
-                                             [*part.schema.names, "buckets"])
+            yield pa.RecordBatch.from_arrays(
+                [part["node"], part["label"], pa.array(np.full(len(part), length, np.int32)),
+                 lists(buckets.ravel().view(np.int64), np.full(len(part), TABLES))], ["node", "label", "length", "buckets"])
+
+
+def _met_before(one: np.ndarray, other: np.ndarray, vectors: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether the pairs (one, other) of rows of ``vectors`` also share a bucket of a table before the given one."""
+    used, at = np.unique(np.concatenate([one, other]), return_inverse=True)
+    buckets = bucket_numbers(vectors[used]) if len(used) else np.zeros((0, TABLES), np.uint64)
+    first, second = at[:len(one)], at[len(one):]
+    met = np.zeros(len(one), dtype=bool)
+    for t in range(int(table.max(initial=0))):
+        met |= (buckets[first, t] == buckets[second, t]) & (t < table)
+    return met
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
@@ -70,19 +85,16 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 
 def _links_of(group: pa.RecordBatch, threshold: float) -> pa.RecordBatch | None:
     """Links inside one block or between two: per vector its linked copies and one vector it is connected with."""
-    width = len(group["embedding"][0])
-    vectors, buckets = _matrix(group["embedding"], width).astype(np.float64), _matrix(group["buckets"], TABLES)
+    vectors = _matrix(group["embedding"], len(group["embedding"][0])).astype(np.float64)
     norms = np.linalg.norm(vectors, axis=1)
     linked = (vectors @ vectors.T) / (norms[:, None] * norms) >= threshold
     np.fill_diagonal(linked, False)
     block = group["block"].to_numpy()
-    if block.min() < block.max():
+    if group["two"][0].as_py():  # pairs within a block meet elsewhere
         linked &= block[:, None] != block
     # A pair counts in the first table that brings it together.
     one, other = np.nonzero(linked)
-    earlier = np.zeros(len(one), dtype=bool)
-    for table in range(group["table"][0].as_py()):
-        earlier |= buckets[one, table] == buckets[other, table]
+    earlier = _met_before(one, other, vectors, np.full(len(one), group["table"][0].as_py()))
     linked[one[earlier], other[earlier]] = False
     found = linked.any(axis=1)
     if not found.any():
@@ -92,6 +104,51 @@ def _links_of(group: pa.RecordBatch, threshold: float) -> pa.RecordBatch | None:
                                        node.take(pa.array(_roots(linked)[found]))], ["node", "links", "to"])
 
 
+def _links_of_small(rows: pa.RecordBatch, ends: np.ndarray, threshold: float) -> Batches:
+    """The same for many small groups of one vector length, one behind the other; ``ends`` has the end of each row's group."""
+    vectors = _matrix(rows["embedding"], len(rows["embedding"][0])).astype(np.float64)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    later = ends - 1 - np.arange(len(rows))
+    one = np.repeat(np.arange(len(rows)), later)
+    other = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(later) - later, later)
+    linked = np.concatenate([np.zeros(0, bool), *[np.einsum("ij,ij->i", unit[one[i:i + (1 << 15)]], unit[other[i:i + (1 << 15)]]) >= threshold
+                                                 for i in range(0, len(one), 1 << 15)]])
+    one, other = one[linked], other[linked]
+    new = ~_met_before(one, other, vectors, rows["table"].to_numpy()[one])
+    a, b = np.concatenate([one[new], other[new]]), np.concatenate([other[new], one[new]])
+    yield pa.RecordBatch.from_arrays([rows["node"].take(pa.array(a)), pa.array(rows["copies"].to_numpy()[b]), rows["node"].take(pa.array(b))],
+                                     ["node", "links", "to"])
+
+
+def _compared(threshold: float):
+    """Rows sorted by ``meeting`` to the links inside each meeting."""
+    def links(rows: pa.RecordBatch) -> Batches:
+        ids, lengths = rows["meeting"].to_numpy(), rows["embedding"].value_lengths().to_numpy()
+        borders = np.append(np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])), len(rows))
+        sizes = np.diff(borders)
+        small = np.repeat((sizes <= SMALL) & (rows["blocks"].to_numpy()[borders[:-1]] == 1), sizes)
+        for length in np.unique(lengths[small]):
+            chosen = small & (lengths == length)
+            ends = np.cumsum(chosen)[np.repeat(borders[1:], sizes) - 1]
+            yield from _links_of_small(rows.filter(pa.array(chosen)), ends[chosen], threshold)
+        for first, last in zip(borders[:-1], borders[1:], strict=True):
+            if not small[first] and last - first > 1 and (found := _links_of(rows.slice(first, last - first), threshold)):
+                yield found
+
+    def run(batches: Batches) -> Batches:
+        rest = None
+        for batch in batches:
+            rest = batch if rest is None else pa.concat_batches([rest, batch])
+            ids = rest["meeting"].to_numpy()
+            last = int(np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))[-1]) if len(rest) else 0
+            if last:  # the last meeting may go on in the next batch
+                yield from links(rest.slice(0, last))
+                rest = rest.slice(last)
+        if rest is not None and len(rest):
+            yield from links(rest)
+    return run
+
+
 def near_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
     """Links between vectors of one label: ``vec_id, n_links, component_id``.
 
@@ -100,7 +157,8 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
     reachable. Vectors that are null, empty or zero, hold a null, NaN or
     infinite component, or have a null label are linked with nothing; vectors
     of different lengths are not compared. Equal vectors are compared once
-    and counted as often as they occur.
+    and counted as often as they occur. Rows without an id and rows that share
+    one are vectors of their own.
     """
     vector = F.col("embedding")
     usable = F.col("label").isNotNull() & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & \
@@ -108,12 +166,13 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
     key = F.when(usable, F.struct("label", F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b")))
     keyed = embeddings.select("vec_id", key.alias("key"), "embedding")
     distinct = keyed.filter("key is not null").groupBy("key").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding"))
-    distinct = materialize(distinct)
-    kinds = {c: t for c, t in distinct.dtypes}
-    hashed = materialize(distinct.mapInArrow(_bucketed, ", ".join(f"{c} {t}" for c, t in kinds.items()) + ", buckets array<bigint>"))
-
-    placed = hashed.select("key.label", F.size("embedding").alias("length"), "node", F.posexplode("buckets").alias("table", "bucket"))
+        F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding"))
+    # Written with the vectors, their numbers stay the same for every later step.
+    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    label = embeddings.schema["label"].dataType.simpleString()
+    placed = materialize(distinct.select("node", "key.label", "embedding").mapInArrow(
+        _bucketed, f"node bigint, label {label}, length int, buckets array<bigint>")).select(
+            "label", "length", "node", F.posexplode("buckets").alias("table", "bucket"))
     place = ["label", "length", "table", "bucket"]
     shared = placed.groupBy(place).agg(F.count("*").alias("n")).filter("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
     # Each vector goes to every pair of blocks that its own block is part of.
@@ -121,30 +180,18 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
     meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(
         F.least(i, "block").alias("low"), F.greatest(i, "block").alias("high")))
     groups = (placed.join(shared, place).withColumn("block", mine).withColumn("meeting", F.explode(meetings))
-              .select("node", "table", "block", F.xxhash64(*place, "meeting").alias("meeting"))
-              .join(hashed.select("node", "copies", "embedding", "buckets"), "node"))
-
-    def compare(batches: Batches) -> Batches:
-        rest = None
-        for batch in batches:
-            rest = batch if rest is None else pa.concat_batches([rest, batch])
-            ids = rest["meeting"].to_numpy()
-            borders = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-            for first, last in zip(borders[:-1], borders[1:], strict=True):
-                if last - first > 1 and (found := _links_of(rest.slice(first, last - first), threshold)):
-                    yield found
-            rest = rest.slice(borders[-1])
-        if rest is not None and len(rest) > 1 and (found := _links_of(rest, threshold)):
-            yield found
-
-    kind = kinds["node"]
+              .select("node", "table", "block", "blocks", (F.col("meeting.low") < F.col("meeting.high")).alias("two"),
+                      F.xxhash64(*place, "meeting").alias("meeting"))
+              .join(distinct.select("node", "copies", "embedding"), "node"))
     found = materialize(groups.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
-        compare, f"node {kind}, links bigint, to {kind}"))
+        _compared(threshold), "node bigint, links bigint, to bigint"))
     counted = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("to").alias("b")))
-    named = distinct.select("key", "node", "copies").join(counted, "node", "left").join(components, "node", "left").select(
+    linked = materialize(distinct.select("node", "least").join(components, "node"))
+    linked = linked.join(linked.groupBy("component").agg(F.min("least").alias("of_all")), "component").select("node", "of_all")
+    named = distinct.select("key", "node", "copies", "least").join(counted, "node", "left").join(linked, "node", "left").select(
         "key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "node").alias("component_id"))
+        F.coalesce("of_all", "least").alias("component_id"))
     return keyed.select("vec_id", "key").join(named, "key", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"))
