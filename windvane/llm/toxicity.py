@@ -24,12 +24,12 @@ from windvane.llm.words import ALPHANUMERIC_LOWER, Texts, lists, prefixed_words,
 from windvane.session import materialize
 from windvane.sources.tables import read_table
 
-#: Labelled examples in the index and marked terms, at most.
-EXAMPLES, TERMS = 20_000, 4096
+#: Labelled examples in the index, at most.
+EXAMPLES = 20_000
 #: How much more frequent a marked term must be in toxic examples, the z-score of the difference, and how much more it weighs.
 LIFT, SIGNIFICANCE, MARKED = 3.0, 5.0, 3.0
 #: A term is frequent if one in so many examples holds it. Texts compared together.
-FREQUENT, TOGETHER = 16, 64
+FREQUENT, TOGETHER = 16, 512
 NEIGHBOURS = 15
 #: Votes, at the base rate, that every document starts with, and the distance at which a vote counts half.
 PRIOR_VOTES, HALF_DISTANCE = 0.5, 0.2
@@ -65,7 +65,7 @@ def _term_labels(batches: Batches) -> Batches:
 
 
 def toxic_terms(examples: DataFrame) -> np.ndarray:
-    """Sorted hashes of the terms, ``TERMS`` at most, that mark toxic examples."""
+    """Sorted hashes of the terms that mark toxic examples."""
     counts = examples.select("label", "text").mapInArrow(_term_labels, "term bigint, n bigint, toxic bigint").groupBy(
         "term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     total = materialize(counts)
@@ -78,7 +78,7 @@ def toxic_terms(examples: DataFrame) -> np.ndarray:
     z = (in_toxic - in_clean) / F.sqrt(share * (1 - share) * (1 / toxic_n + 1 / clean_n))
     chosen = (total.filter((F.col("term") != 0) & (F.col("n") < examples_n)).withColumn("z", z)
               .filter((F.col("z") >= SIGNIFICANCE) & (in_toxic >= LIFT * in_clean))
-              .orderBy(F.desc("z"), "term").limit(TERMS).select("term").toPandas())
+              .select("term").toPandas())
     return np.sort(chosen["term"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
@@ -161,6 +161,7 @@ class ExampleIndex:
         frequent = np.flatnonzero(np.diff(self.borders) * FREQUENT > len(self.ids))
         self.column = np.full(len(self.idf), -1, np.int32)
         self.column[frequent] = np.arange(len(frequent))
+        self.example = self.example.astype(np.intp)  # as sums by example need it
         self.matrix = np.zeros((len(frequent), len(self.ids)), np.float32)
         for row, first, last in zip(self.matrix, self.borders[frequent], self.borders[frequent + 1], strict=True):
             row[self.example[first:last]] = self.weight[first:last]
