@@ -1,11 +1,13 @@
 """Plan shape: the properties the jobs rely on for large inputs."""
 
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from windvane.operators.records import observations
-from windvane.plans import health
+from windvane.plans import health, ingest, relay
 from windvane.sources import tables
 from windvane.streaming.parse import parse_records
 
@@ -47,3 +49,13 @@ def test_payload_check_parses_each_wrapper_once(spark, sf001):
     plan = _plan(df.filter(F.col("value_class") == "valid"))
     assert plan.count("parseJson(concat([") == 1
     assert plan.count("EvalPython") == 1
+
+
+@pytest.mark.parametrize("job", [
+    health.message_size_profile, health.approx_value_size_quantiles, relay.classify_payloads, ingest.flatten_responses,
+    ingest.lookup_failure_reasons, ingest.lookup_success_rate, ingest.retry_failed_lookups, ingest.provider_observation_lag,
+    ingest.ingest_funnel])
+def test_payloads_are_reduced_before_they_are_shuffled(spark, sf001, job, capsys):
+    job(spark, sf001).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(value|body)#", columns) for columns in shuffled)

@@ -19,30 +19,33 @@ from windvane.sources.topics import append_messages, send_to_kafka
 FIELDS7 = [name for name, _, _ in RESPONSE_PATHS]
 
 
-def _distinct_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per response id: rows written twice are equal in every column."""
-    return tables.provider_responses(spark, folder).distinct()
+def _flat(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``response_id``, the ``columns`` and the drop ``reason`` of each response, once if it was written twice.
+
+    Bodies are reduced to what is asked of them before copies are removed, so
+    none is shuffled.
+    """
+    known = [c for c in ("location_id", "query", "fetched_at") if c in columns]
+    responses = tables.provider_responses(spark, folder).select("response_id", *known, "status", "body")
+    return flatten(responses).select("response_id", *columns, "reason").distinct()
 
 
 def flatten_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct response flattened into the seven fields, with the reason it would be dropped."""
-    return flatten(_distinct_responses(spark, folder)).select(
+    return _flat(spark, folder, "location_id", "query", "fetched_at", "status", *FIELDS7).select(
         "response_id", "location_id", "query", "fetched_at", "status", "reason", *FIELDS7)
 
 
 def lookup_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Lookups per UTC day and outcome ('kept' or the drop reason)."""
-    flat = flatten(_distinct_responses(spark, folder).select("response_id", "fetched_at", "status", "body"))
-    return (flat.groupBy(utc_day(F.col("fetched_at")).alias("day"),
-                         F.coalesce("reason", F.lit("kept")).alias("outcome"))
+    return (_flat(spark, folder, "fetched_at").groupBy(utc_day(F.col("fetched_at")).alias("day"),
+                                                       F.coalesce("reason", F.lit("kept")).alias("outcome"))
             .agg(F.count(F.lit(1)).alias("lookups")))
 
 
 def lookup_success_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per location and UTC day: lookups, kept lookups and their ratio."""
-    flat = flatten(_distinct_responses(spark, folder).select(
-        "response_id", "location_id", "fetched_at", "status", "body"))
-    agg = (flat.groupBy("location_id", utc_day(F.col("fetched_at")).alias("day"))
+    agg = (_flat(spark, folder, "location_id", "fetched_at").groupBy("location_id", utc_day(F.col("fetched_at")).alias("day"))
            .agg(F.count(F.lit(1)).alias("lookups"),
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("kept")))
     return agg.withColumn("success_rate", F.col("kept") / F.col("lookups"))
@@ -50,9 +53,7 @@ def lookup_success_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Locations whose latest lookup (by fetch time, then response id) was dropped."""
-    flat = flatten(_distinct_responses(spark, folder).select(
-        "response_id", "location_id", "fetched_at", "status", "body"))
-    latest = flat.groupBy("location_id").agg(F.max_by(
+    latest = _flat(spark, folder, "location_id", "fetched_at", "status").groupBy("location_id").agg(F.max_by(
         F.struct("fetched_at", "status", "reason"), F.struct("fetched_at", "response_id")).alias("last"))
     failed = latest.filter(F.col("last.reason").isNotNull())
     locs = tables.locations(spark, folder).select("location_id", "query")
@@ -63,9 +64,9 @@ def retry_failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_observation_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How old the provider's reading is when fetched, per location and UTC day."""
-    resp = _distinct_responses(spark, folder).filter(F.col("status") < 400)
-    epoch = with_body_number(resp.select("location_id", "fetched_at", "body"), ("current", "last_updated_epoch"),
-                             "epoch")
+    resp = tables.provider_responses(spark, folder).filter(F.col("status") < 400)
+    epoch = with_body_number(resp.select("response_id", "location_id", "fetched_at", "body"), ("current", "last_updated_epoch"),
+                             "epoch").select("response_id", "location_id", "fetched_at", "epoch").distinct()
     lag = epoch.filter(F.col("epoch").isNotNull()) \
         .withColumn("lag", F.unix_micros("fetched_at") / F.lit(1e6) - F.col("epoch"))
     return (lag.groupBy("location_id", utc_day(F.col("fetched_at")).alias("day"))
@@ -166,8 +167,7 @@ def ingest_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """
     from windvane.operators.records import RECORD_ID, distinct_records
     from windvane.schemas import KEY_PREFIX, RELAY_TOPIC
-    flat = flatten(_distinct_responses(spark, folder).select("response_id", "location_id", "status", "body"))
-    lookups = flat.groupBy("location_id").agg(F.count(F.lit(1)).alias("lookups"),
+    lookups = _flat(spark, folder, "location_id").groupBy("location_id").agg(F.count(F.lit(1)).alias("lookups"),
                                               F.count(F.when(F.col("reason").isNull(), 1)).alias("kept_lookups"))
     env = tables.envelopes(spark, folder).filter(F.col("topic").isin(RAW_TOPIC, RELAY_TOPIC)
                                                  & F.col("key").isNotNull())

@@ -23,8 +23,9 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
 
 from windvane.functions.payloads import EMPTY, MALFORMED, VALID, key_text, malformed_reason, with_payload_check
 from windvane.operators.records import RECORD_ID, distinct_records, of_topic
+from windvane.operators.streams import message_digest
 from windvane.schemas import DLQ_TOPIC, RAW_TOPIC, RELAY_TOPIC
-from windvane.session import job_folder, stable_folder, use_utc
+from windvane.session import bounded_broadcast, job_folder, stable_folder, use_utc
 from windvane.sources import tables
 from windvane.sources.topics import read_epochs, read_stored_stream, send_to_kafka, write_epoch
 
@@ -219,16 +220,15 @@ def envelope_audit(spark: SparkSession, folder: str, source_topic: str = RAW_TOP
 
 def classify_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct stored record's payload class and top-level JSON type."""
-    records = distinct_records(tables.envelopes(spark, folder).select(*RECORD_ID, "value"))
-    return classify(records).select(*RECORD_ID, "value_class", "json_type")
+    return distinct_records(classify(tables.envelopes(spark, folder).select(*RECORD_ID, "value")).select(
+        *RECORD_ID, "value_class", "json_type"))
 
 
 def quarantine_malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every distinct record whose payload cannot be decoded to a quarantine table."""
     use_utc(spark)
     out = job_folder(spark, "quarantine")
-    records = distinct_records(tables.envelopes(spark, folder))
-    quarantine_rows(classify(records)).write.parquet(out)
+    distinct_records(quarantine_rows(classify(tables.envelopes(spark, folder)))).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -236,18 +236,18 @@ def relay_reconciliation(spark: SparkSession, folder: str, source_topic: str = R
                          target_topic: str = RELAY_TOPIC) -> DataFrame:
     """(key, value) pairs whose count differs between the forwardable source and the target.
 
-    Both sides are tagged and grouped together on (key, value), which keeps
-    null keys equal to each other and needs no join.
+    Both sides are tagged and grouped together by a digest of key and value,
+    which keeps null keys equal to each other. Only the bytes of the pairs that
+    differ are looked up again.
     """
-    env = tables.envelopes(spark, folder).filter(F.col("topic").isin(source_topic, target_topic))
-    records = distinct_records(env.select(*RECORD_ID, "key", "value"))
-    src = classify(of_topic(records, source_topic)).filter(F.col("value_class") == VALID)
-    tgt = of_topic(records, target_topic)
-    tagged = src.select("key", "value", F.lit(1).alias("s"), F.lit(0).alias("t")).unionByName(
-        tgt.select("key", "value", F.lit(0).alias("s"), F.lit(1).alias("t")))
-    counts = tagged.groupBy("key", "value").agg(F.sum("s").cast("long").alias("source_records"),
-                                                F.sum("t").cast("long").alias("target_records"))
-    return counts.filter(F.col("source_records") != F.col("target_records")).withColumn(
+    env = tables.envelopes(spark, folder).filter(F.col("topic").isin(source_topic, target_topic)).withColumn(
+        "digest", message_digest(F.col("key"), F.col("value")))
+    in_target, due = F.col("topic") == target_topic, (F.col("topic") == source_topic) & (F.col("value_class") == VALID)
+    records = distinct_records(classify(env.select(*RECORD_ID, "digest", "value")).filter(in_target | due).select(*RECORD_ID, "digest"))
+    count = lambda topic: F.count(F.when(F.col("topic") == topic, 1))
+    differ = bounded_broadcast(records.groupBy("digest").agg(count(source_topic).alias("source_records"), count(target_topic).alias("target_records"))
+                               .filter("source_records <> target_records"))
+    return env.select("digest", "key", "value").join(differ, "digest").dropDuplicates(["digest"]).drop("digest").withColumn(
         "status", F.when(F.col("source_records") > F.col("target_records"), F.lit("missing_in_target"))
         .otherwise(F.lit("extra_in_target")))
 
