@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windvane.llm.labels import row_key
@@ -148,6 +148,12 @@ def labels_after(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(nodes.join(least.join(further, "to"), "node", "left").select("node", F.coalesce("component", "node").alias("component")))
 
 
+def named_by(labels: DataFrame, found: DataFrame) -> DataFrame:
+    """``labels`` with each component renamed to the one that ``found`` (node, component) puts it in."""
+    further = found.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return materialize(labels.join(further, "component", "left").select("node", F.coalesce("whole", "component").alias("component")))
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate documents: ``doc_id, n_shingles, component_id``.
 
@@ -189,32 +195,39 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         return (ids.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
                 .filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
-    links, labels = None, nodes.withColumn("component", F.col("node"))
-    first, other = F.col("x.node"), F.xxhash64("x.node", "band")
-    # A band's members meet its first document, then one that differs from band to band, then those changed alike.
-    for order, last in ((first, False), (other, False), (first, True)):
+    def meeting(labels: DataFrame, order: Column) -> tuple[DataFrame, DataFrame]:
+        """Members of all bands with their components, and one member, the first by ``order``, of each band that has several."""
         apart = members.join(labels, F.col("x.node") == F.col("node")).select("band", "x", "component")
-        mixed = materialize(
+        return apart, materialize(
             apart.groupBy("band").agg(F.min_by(F.struct("x", "component"), order).alias("one"),
                                       F.min("component").alias("low"), F.max("component").alias("high"))
             .filter("low < high").select("band", F.col("one.x").alias("y"), F.col("one.component").alias("other")))
+
+    # A band's members meet its first document, then one that differs from band to band.
+    links, labels = None, nodes.withColumn("component", F.col("node"))
+    first, other = F.col("x.node"), F.xxhash64("x.node", "band")
+    for order in (first, other):
+        apart, mixed = meeting(labels, order)
         if mixed.isEmpty():
             break
-        if last:
-            met = apart.join(mixed, "band").select(F.col("y.node").alias("first"), "x.node", "component")
-            pairs = changed_alike(materialize(met.filter("node <> first").distinct()), sets, percent)
-        else:
-            pairs = apart.join(mixed, "band").filter(f"component <> other and {likely}")
-        found = materialize(confirmed(pairs))
-        if found.isEmpty():
-            continue
+        found = materialize(confirmed(apart.join(mixed, "band").filter(f"component <> other and {likely}")))
         links = found if links is None else links.union(found)
-        if not last:
-            labels = labels_after(links, nodes)
+        labels = labels_after(links, nodes)
+    if links is not None:
+        labels = named_by(nodes.withColumn("component", F.col("node")), connected_components(links))
+        # What is apart even so meets those changed alike; their links join whole components.
+        apart, mixed = meeting(labels, first)
+        met = apart.join(mixed, "band").select(F.col("y.node").alias("first"), "x.node", "component")
+        if not mixed.isEmpty():
+            found = confirmed(changed_alike(materialize(met.filter("node <> first").distinct()), sets, percent))
+            of = lambda side: labels.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+            joined = materialize(found.join(of("a"), "a").join(of("b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct())
+            if not joined.isEmpty():
+                labels = named_by(labels, connected_components(joined))
 
     named = groups.select("n_shingles", "set_hash", "node", "least")
     if links is not None:
-        linked = materialize(named.select("node", "least").join(connected_components(links), "node"))
+        linked = materialize(named.select("node", "least").join(labels, "node"))
         least = linked.groupBy("component").agg(F.min("least").alias("of_all"))
         named = named.join(linked.join(least, "component").select("node", "of_all"), "node", "left").withColumn(
             "least", F.coalesce("of_all", "least"))
