@@ -106,12 +106,13 @@ def test_pipeline_counts_every_row_once(spark, tmp_path):
     """Invented documents: two without an id, and one row that stands there three times."""
     made = [" ".join(words(100)) for _ in range(6)]
     rows = [(7, made[0])] * 3 + [(None, made[1]), (None, made[2]), (None, made[3]), (4, made[3]), (5, made[4]), (6, made[5])]
-    spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, "
-                          "n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, t, "en", "s", len(t), 1, 2, 3, 4, 5, "k") for i, t in rows], "doc_id long, text string, lang string, "
+                          "source string, n_chars long, size int, taken int, row_id int, n_lines int, copy int, component string").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, "nothing of this")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     got = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sum(r.words for r in got) == 900
+    assert {(r.size, r.taken, r.row_id, r.n_lines, r.component) for r in got} == {(1, 2, 3, 4, "k")}
     ids = {r.text: r.doc_id for r in got if r.words == 100}
     assert ids == dict(zip(made, [7, None, None, 4, 5, 6], strict=True))
     assert len({(r.text, r.copy) for r in got}) == len(got)
