@@ -149,6 +149,8 @@ def _seen_near(spark: SparkSession, path: str, batch: DataFrame, epoch_id: int,
     Deliveries of one position are equal, record time included, so no other
     hour can hold it.
     """
+    if epoch_id == 0:
+        return spark.createDataFrame([], _SEEN)
     reach = F.lit(minutes * 60_000_000)
     hour = lambda us: F.floor(us / F.lit(_HOUR_US)).cast("long")
     us = F.unix_micros("timestamp")
@@ -158,7 +160,7 @@ def _seen_near(spark: SparkSession, path: str, batch: DataFrame, epoch_id: int,
 
 def _note_seen(rows: DataFrame, path: str, epoch_id: int) -> None:
     hour = F.floor(F.unix_micros("timestamp") / F.lit(_HOUR_US)).cast("long")
-    write_epoch(rows.withColumn("hour", hour).select(*_SEEN.fieldNames()).sort("hour"), path, epoch_id)
+    write_epoch(rows.withColumn("hour", hour).select(*_SEEN.fieldNames()).sortWithinPartitions("hour"), path, epoch_id)
 
 
 # Windowed averages --------------------------------------------------------
@@ -192,10 +194,9 @@ def start_windowed_averages(records: DataFrame, out: str, window_minutes: int =
         return read_epochs(spark, paths["ends"], _ENDS, before).groupBy("partition").agg(F.max("max_time").alias("max_time"))
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.distinct().withColumn("timestamp", F.col("record_time"))
-        seen = _seen_near(spark, paths["seen"], batch, epoch_id)
-        rows = batch.join(seen, ["partition", "offset"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.distinct().withColumn("timestamp", F.col("record_time")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            rows = batch.join(_seen_near(spark, paths["seen"], batch, epoch_id), ["partition", "offset"], "left_anti")
             kept = drop_late(rows.drop("timestamp"), lateness_minutes, ends(epoch_id))
             write_epoch(window_partials(kept, window_minutes), paths["partials"], epoch_id)
             write_epoch(rows.groupBy("partition").agg(F.max("record_time").alias("max_time")), paths["ends"], epoch_id)
@@ -203,7 +204,7 @@ def start_windowed_averages(records: DataFrame, out: str, window_minutes: int =
             # Written last: a batch whose positions are known has written all else.
             _note_seen(rows.withColumn("digest", F.lit(None).cast(_SEEN["digest"].dataType)), paths["seen"], epoch_id)
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
     def _emit(epoch_id: int) -> None:
         moved = ends(epoch_id + 1).join(ends(epoch_id).withColumnRenamed("max_time", "before"), "partition", "left")
@@ -250,17 +251,18 @@ def start_dedupe_messages(records: DataFrame, out: str, topic: str = RAW_TOPIC,
     place = ["partition", "offset"]
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        rows = of_topic(batch, topic).select(*ENVELOPE_COLUMNS).distinct().withColumn("digest", message_digest(F.col("key"), F.col("value")))
-        near = _seen_near(spark, positions, rows, epoch_id, horizon_minutes).select(*place, "timestamp", "digest")
-        fresh = rows.join(near, place, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        rows = of_topic(batch, topic).select(*ENVELOPE_COLUMNS).distinct().withColumn(
+            "digest", message_digest(F.col("key"), F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            near = _seen_near(spark, positions, rows, epoch_id, horizon_minutes).select(*place, "timestamp", "digest")
+            fresh = rows.join(near, place, "left_anti")
             messages = fresh.select(*near.columns, F.lit(True).alias("new")).unionByName(near.withColumn("new", F.lit(False)))
             kept = first_copies(messages, horizon_minutes).filter("new")
             write_epoch(fresh.join(kept, place, "left_semi").select(*ENVELOPE_COLUMNS), emitted, epoch_id)
             # Written last: a batch whose positions are known has written all else.
             _note_seen(fresh, positions, epoch_id)
         finally:
-            fresh.unpersist()
+            rows.unpersist()
 
     return _start(records, step, out, "append", available_now)
 
