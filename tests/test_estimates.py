@@ -1,15 +1,19 @@
 """Approximate, sampled and learned jobs checked by their acceptance rules."""
 
+import datetime as dt
+import json
 import math
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from brute import load
 from windvane.operators.records import observations
 from windvane.plans import health, models, topics, weather
+from windvane.schemas import ENVELOPE_SCHEMA, RELAY_TOPIC
 from windvane.sources import tables
 
 
@@ -120,6 +124,28 @@ def test_condition_classifier_beats_majority(spark, folder):
     assert len(out) > 0 and acc >= 1.5 * base
 
 
+def test_condition_classifier_with_many_labels(spark, tmp_path, monkeypatch):
+    """A forest of bounded size, whatever the number of labels; those beyond its classes are predicted too."""
+    # Made-up observations: 100 common texts, and in the frost one that comes twice among texts that come once.
+    seen = [(f"sky {i}", 10 + i % 20) for i in range(100) for _ in range(3)]
+    seen += [("hail", -50)] * 2 + [(f"hail. note {i}", -50) for i in range(30)]
+    rows = [(b"weather-oslo", json.dumps({"condition": c, "temperature_c": t, "humidity": 50, "wind_kph": 5}).encode(),
+             RELAY_TOPIC, 0, i, dt.datetime(2026, 3, day, 12, tzinfo=dt.timezone.utc), 0)
+            for i, (c, t, day) in enumerate([(*x, 10) for x in seen] + [("hail", -50, 13), ("sky 1", 11, 13)])]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "envelopes.parquet"))
+    sizes, fit = [], RandomForestClassifier._fit
+
+    def fitted(self, frame):
+        model = fit(self, frame)
+        sizes.append(model.numClasses)
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit", fitted)
+    got = {r["actual"]: r["predicted"] for r in models.condition_classifier(spark, str(tmp_path)).collect()}
+    assert sizes == [models.CLASSES + 1]
+    assert got["hail"] == "hail" and got["sky 1"].startswith("sky ")
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_temperature_forecast_beats_last_hour(spark, scale):
     from folders import data_root

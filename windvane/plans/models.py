@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from windvane.session import materialize
 from windvane.sources import tables
 
 SPLIT = "2026-03-12 00:00:00"
+#: Condition texts that the classifier's forest tells apart.
+CLASSES = 100
 
 
 def _obs(spark: SparkSession, folder: str, fields: list[str]) -> DataFrame:
@@ -86,7 +89,11 @@ def condition_classifier(spark: SparkSession, folder: str, trees: int = 40, dept
                          seed: int = 5) -> DataFrame:
     """Predict the normalized condition text from measures and UTC hour; label later observations.
 
-    A random forest trained on observations before the split instant.
+    A random forest trained on observations before the split instant. Each
+    of its nodes holds a count per class, so it tells the ``CLASSES`` most
+    frequent labels apart and takes the others as one more class. Where that
+    one gets most votes, the likeliest of the others is found by what its
+    leaves hold, and predicted if it is likelier than each frequent label.
     """
     obs = _obs(spark, folder, ["condition", *MEASURES])
     rows = obs.select("partition", "offset", "record_time", trim_lower(F.col("condition")).alias("label"),
@@ -95,15 +102,48 @@ def condition_classifier(spark: SparkSession, folder: str, trees: int = 40, dept
     rows = materialize(rows.dropna(subset=["label", *MEASURES]))
     train = rows.filter(F.col("record_time") < _split_instant())
     test = rows.filter(F.col("record_time") >= _split_instant())
-    indexer = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="keep")
+    # A label is known by its first observation: texts may be long.
+    labels = materialize(train.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("partition", "offset")).alias("first")))
+    common = [r["label"] for r in labels.orderBy(F.desc("n"), "label").select("label").limit(CLASSES).collect()]
+    indexer = StringIndexerModel.from_labels(common, inputCol="label", outputCol="_y", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*MEASURES, "hour"], outputCol="_x")
-    forest = RandomForestClassifier(featuresCol="_x", labelCol="_y", predictionCol="_p", numTrees=trees,
-                                    maxDepth=depth, seed=seed)
+    forest = RandomForestClassifier(featuresCol="_x", labelCol="_y", predictionCol="_p", leafCol="_leaves",
+                                    numTrees=trees, maxDepth=depth, seed=seed)
     model = Pipeline(stages=[indexer, assembler, forest]).fit(train)
-    labels = model.stages[0].labels
-    scored = model.transform(test)
-    back = IndexToString(inputCol="_p", outputCol="predicted", labels=labels)
-    return back.transform(scored).select("partition", "offset", F.col("label").alias("actual"), "predicted")
+    votes = vector_to_array("rawPrediction")
+    known = F.slice(votes, 1, len(common))
+    best = F.when(F.col("_p") < len(common), F.col("_p")).otherwise(F.array_position(known, F.array_max(known)) - 1.0)
+    back = IndexToString(inputCol="_best", outputCol="predicted", labels=common)
+    scored = back.transform(model.transform(test).withColumn("_best", best)).withColumnRenamed("label", "actual")
+    columns = ["partition", "offset", "actual", "predicted"]
+    if labels.count() == len(common):
+        return scored.select(columns)
+    rare = model.transform(train).filter(F.col("_y") == len(common)).join(labels.select("label", "first"), "label")
+    unsure = scored.filter(F.col("_p") == len(common)).select(
+        *columns, "_leaves", F.array_max(known).alias("known"), votes[len(common)].alias("others"))
+    likeliest = _leaf_votes(unsure, rare).join(labels.select("first", "label"), "first")
+    chosen = F.when(F.col("others") * F.col("share") > F.col("known"), F.col("label")).otherwise(F.col("predicted"))
+    return scored.filter(F.col("_p") < len(common)).select(columns).union(
+        unsure.join(likeliest, ["partition", "offset"], "left").select(*columns[:3], chosen.alias("predicted")))
+
+
+def _leaf_votes(scored: DataFrame, seen: DataFrame) -> DataFrame:
+    """``partition, offset, first, share``: for each ``scored`` row the likeliest label of ``seen``, and how likely it is among them.
+
+    A tree votes for the most frequent label among the rows of ``seen`` in
+    the same leaf, with that label's share of them; ties go to the label
+    observed first.
+    """
+    leaves = F.posexplode(vector_to_array("_leaves")).alias("tree", "leaf")
+    # One row per leaf, whatever the number of observations.
+    votes = (seen.select("first", leaves).groupBy("tree", "leaf", "first").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("tree", "leaf").agg(F.min_by("first", F.struct(-F.col("n"), "first")).alias("first"),
+                                          (F.max("n") / F.sum("n")).alias("share")))
+    return (scored.select("partition", "offset", leaves).join(F.broadcast(votes), ["tree", "leaf"])
+            .groupBy("partition", "offset", "first").agg(F.sum("share").alias("share"), F.count(F.lit(1)).alias("trees"))
+            .groupBy("partition", "offset").agg(F.min_by("first", F.struct(-F.col("share"), "first")).alias("first"),
+                                                (F.max("share") / F.sum("trees")).alias("share")))
 
 
 def hourly_means(obs: DataFrame) -> DataFrame:
