@@ -23,7 +23,7 @@ from windvane.llm.lines import drop_repeated_lines
 from windvane.llm.mixing import WORD, mix_sources
 from windvane.llm.near_duplicates import near_duplicates
 from windvane.llm.quality import GOOD, fit_quality, score_quality
-from windvane.session import bounded_broadcast, job_folder, materialize
+from windvane.session import bounded_broadcast, in_few_parts, job_folder, materialize
 from windvane.sources.tables import read_table
 
 
@@ -59,9 +59,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest id; one without an id only if none has one."""
-    found = materialize(near_duplicates(by_row(docs)).filter("doc_id <> component_id").select("doc_id", "component_id"))
+    found = in_few_parts(materialize(near_duplicates(by_row(docs)).filter("doc_id <> component_id").select("doc_id", "component_id")))
     members = found.union(found.select("component_id", "component_id").distinct()).toDF(ROW, "component")
-    named = materialize(docs.select(ROW, "doc_id").join(members, ROW))
+    named = in_few_parts(materialize(docs.select(ROW, "doc_id").join(members, ROW)))
     kept = named.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")).select(f"first.{ROW}")
     return without(docs, named.join(kept, ROW, "left_anti"))

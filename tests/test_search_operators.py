@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from windvane.operators.asof import latest_before
+from windvane.operators.graph import connected_components
 from windvane.operators.ranks import percentiles
 from windvane.operators.sphere import nearest_places
 
@@ -70,3 +71,19 @@ def test_nearest_places(spark):
         least = min(km(q, p) for p in places)
         assert r.distance_km == pytest.approx(least, abs=1e-5) and km(q, places[r.id]) == pytest.approx(least, abs=1e-5)
     assert nearest_places(frame, frame.limit(0)).count() == 0
+
+
+def test_small_links_are_read_in_few_parts(spark):
+    """A chain of links in 64 parts: each round of the search reads them in no more parts than there are cores."""
+    conf = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        found = connected_components(spark.range(20).selectExpr("id a", "id + 1 b"))
+        assert {(r.node, r.component) for r in found.collect()} == {(i, 0) for i in range(21)}
+        # The nodes that hang on others, then the distinct ones they hang on.
+        assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 64
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from windvane.llm.labels import row_key
 from windvane.llm.words import SPACED_LOWER, lists, mix, shingle_sets, slices, split_words
 from windvane.operators.graph import connected_components
-from windvane.session import bounded_broadcast, materialize
+from windvane.session import bounded_broadcast, in_few_parts, materialize
 from windvane.sources.tables import read_table
 
 #: At a similarity of 0.8, one pair in 100,000 shares no band.
@@ -119,18 +119,18 @@ def changed_alike(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         .join(sets.toDF("node", "shingles"), "node")
         .select("first", "node", "component", F.size("shingles").alias("n"), changes.alias("changes")))
     each = changed.select("first", "node", "component", "n", F.size("changes").alias("d"), F.explode("changes").alias("change"))
-    shared = materialize(
+    shared = in_few_parts(materialize(
         each.groupBy("first", "change").agg(F.count("*").alias("often"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .filter("low < high").select("first", "change", "often"))
+        .filter("low < high").select("first", "change", "often")))
     ordered = each.join(shared, ["first", "change"]).groupBy("first", "node", "component", "n", "d").agg(
         F.array_sort(F.collect_list(F.struct("often", "change"))).alias("shared"))
     # Of a linked node's differences, at most this many are not shared; the list's own start counts those of no other component.
     unshared = F.floor(F.col("n") * (100 - percent) / percent).cast("int")
-    some = materialize(
+    some = in_few_parts(materialize(
         ordered.select("first", "node", "component", "n", "d", unshared.alias("most"), F.posexplode("shared").alias("at", "change"),
                        F.size("shared").alias("size"))
         .filter("d - size + at <= most")
-        .select("first", "change.change", F.struct("node", "component", "n", "d", (F.col("size") - F.col("at")).alias("left")).alias("x")))
+        .select("first", "change.change", F.struct("node", "component", "n", "d", (F.col("size") - F.col("at")).alias("left")).alias("x"))))
     return some.join(some.withColumnRenamed("x", "y"), ["first", "change"]).filter(
         "x.node < y.node and x.component <> y.component and "
         f"{100 + percent} * (x.d + y.d - 2 * least(x.left, y.left)) <= {100 - percent} * (x.n + y.n)").select("x", "y")
@@ -143,15 +143,17 @@ def labels_after(links: DataFrame, nodes: DataFrame) -> DataFrame:
     name, which costs comparisons later, but no link.
     """
     both = links.union(links.select("b", "a")).union(links.select("a", "a")).union(links.select("b", "b")).toDF("node", "to")
-    least = materialize(both.groupBy("node").agg(F.min("to").alias("to")))
+    least = in_few_parts(materialize(both.groupBy("node").agg(F.min("to").alias("to"))))
     further = least.select(F.col("node").alias("to"), F.col("to").alias("component"))
-    return materialize(nodes.join(least.join(further, "to"), "node", "left").select("node", F.coalesce("component", "node").alias("component")))
+    return in_few_parts(materialize(
+        nodes.join(least.join(further, "to"), "node", "left").select("node", F.coalesce("component", "node").alias("component"))))
 
 
 def named_by(labels: DataFrame, found: DataFrame) -> DataFrame:
     """``labels`` with each component renamed to the one that ``found`` (node, component) puts it in."""
     further = found.select(F.col("node").alias("component"), F.col("component").alias("whole"))
-    return materialize(labels.join(further, "component", "left").select("node", F.coalesce("whole", "component").alias("component")))
+    return in_few_parts(materialize(
+        labels.join(further, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))))
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -175,9 +177,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     one = F.struct("node", "n_shingles", *[F.col("bits")[k].alias(f"bits{k}") for k in range(BIT_WORDS)])
     banded = groups.select(F.explode("bands").alias("band"), one.alias("x"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    members = materialize(banded.join(shared, "band"))
+    members = in_few_parts(materialize(banded.join(shared, "band")))
 
-    nodes = materialize(members.select("x.node").distinct())
+    nodes = in_few_parts(materialize(members.select("x.node").distinct()))
     involved = bounded_broadcast(groups.join(nodes, "node").select(F.col("first").alias("key"), "node"))
     sets = materialize(texts.join(involved, "key").select("node", "text").mapInArrow(
         _sets(size), "node bigint, shingles array<bigint>").dropDuplicates(["node"]))
@@ -198,10 +200,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     def meeting(labels: DataFrame, order: Column) -> tuple[DataFrame, DataFrame]:
         """Members of all bands with their components, and one member, the first by ``order``, of each band that has several."""
         apart = members.join(labels, F.col("x.node") == F.col("node")).select("band", "x", "component")
-        return apart, materialize(
+        return apart, in_few_parts(materialize(
             apart.groupBy("band").agg(F.min_by(F.struct("x", "component"), order).alias("one"),
                                       F.min("component").alias("low"), F.max("component").alias("high"))
-            .filter("low < high").select("band", F.col("one.x").alias("y"), F.col("one.component").alias("other")))
+            .filter("low < high").select("band", F.col("one.x").alias("y"), F.col("one.component").alias("other"))))
 
     # A band's members meet its first document, then one that differs from band to band.
     links, labels = None, nodes.withColumn("component", F.col("node"))
@@ -210,7 +212,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         apart, mixed = meeting(labels, order)
         if mixed.isEmpty():
             break
-        found = materialize(confirmed(apart.join(mixed, "band").filter(f"component <> other and {likely}")))
+        found = in_few_parts(materialize(confirmed(apart.join(mixed, "band").filter(f"component <> other and {likely}"))))
         links = found if links is None else links.union(found)
         labels = labels_after(links, nodes)
     if links is not None:
@@ -219,15 +221,16 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         apart, mixed = meeting(labels, first)
         met = apart.join(mixed, "band").select(F.col("y.node").alias("first"), "x.node", "component")
         if not mixed.isEmpty():
-            found = confirmed(changed_alike(materialize(met.filter("node <> first").distinct()), sets, percent))
+            found = confirmed(changed_alike(in_few_parts(materialize(met.filter("node <> first").distinct())), sets, percent))
             of = lambda side: labels.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-            joined = materialize(found.join(of("a"), "a").join(of("b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct())
+            joined = in_few_parts(materialize(
+                found.join(of("a"), "a").join(of("b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()))
             if not joined.isEmpty():
                 labels = named_by(labels, connected_components(joined))
 
     named = groups.select("n_shingles", "set_hash", "node", "least")
     if links is not None:
-        linked = materialize(named.select("node", "least").join(labels, "node"))
+        linked = in_few_parts(materialize(named.select("node", "least").join(labels, "node")))
         least = linked.groupBy("component").agg(F.min("least").alias("of_all"))
         named = named.join(linked.join(least, "component").select("node", "of_all"), "node", "left").withColumn(
             "least", F.coalesce("of_all", "least"))

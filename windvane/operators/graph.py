@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windvane.session import checkpoint_root
+from windvane.session import checkpoint_root, in_few_parts
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,8 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     folder, which keeps the lineage one round long. Null nodes are ignored.
     """
     checkpoint_root(links.sparkSession)
-    hung = (links.filter("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
-            .distinct().checkpoint())
+    hung = in_few_parts(links.filter("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
+                        .distinct().checkpoint())
     before = None
     while True:
         both = hung.union(hung.select(F.col("to"), F.col("node"))).toDF("node", "to")
@@ -35,6 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select("link.*").filter("node <> to").distinct().checkpoint())
         # Equal sums over two rounds mean equal links.
         now = hung.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
+        hung = in_few_parts(hung, now[0])
         if now == before:
             break
         before = now
